@@ -11,20 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# CSV options that keep every text value intact: quotes are doubled, white
-# space is never trimmed, an empty string is written as "" and NULL as an
-# empty field, and quoted values may span lines.
-LOSSLESS_CSV = {
+# CSV options that keep every text value intact.  Writing: quotes are
+# doubled, white space is never trimmed, NULL is an empty unquoted field and
+# an empty string is written as "".  Reading: quoted values may span lines
+# and only an empty *unquoted* field reads as NULL (the reader's NULL marker
+# is a text no export ever contains, so a quoted "" stays an empty string).
+CSV_WRITE = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
-    "multiLine": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
-    "quoteAll": "true",
+}
+CSV_READ = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000null\u0000",
+    "emptyValue": "",
+    "multiLine": "true",
+    "encoding": "UTF-8",
 }
 
 
@@ -37,13 +47,13 @@ def text_schema(columns: list[str], long_columns: tuple[str, ...] = ()) -> Struc
 
 def write_header_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as comma-separated files with one header line each."""
-    df.write.mode(mode).options(**LOSSLESS_CSV).option("header", "true").csv(path)
+    df.write.mode(mode).options(**CSV_WRITE).option("header", "true").csv(path)
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read header CSV files with an explicit schema; header lines are dropped."""
     return (
-        spark.read.options(**LOSSLESS_CSV)
+        spark.read.options(**CSV_READ)
         .option("header", "true")
         .option("enforceSchema", "false")
         .schema(schema)
@@ -53,7 +63,7 @@ def read_header_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV files and let the reader infer each column's type."""
-    return spark.read.options(**LOSSLESS_CSV).option("header", "true").option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_READ).option("header", "true").option("inferSchema", "true").csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
@@ -64,3 +74,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     """
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).text(path)
+
+
+def write_delimited_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Headerless comma-separated files; values holding commas, quotes or
+    line breaks are quoted so every row reads back whole."""
+    df.write.mode(mode).options(**CSV_WRITE).option("header", "false").csv(path)
