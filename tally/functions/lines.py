@@ -58,3 +58,9 @@ def capture(text: Column, pattern: str, group: int = 1) -> Column:
 def capture_number(text: Column, pattern: str, group: int = 1, kind: str = "double") -> Column:
     """A captured number cast to ``kind``; NULL when absent or out of range."""
     return capture(text, pattern, group).try_cast(kind)
+
+
+def plain_number(value: Column) -> Column:
+    """A number as plain decimal text (no exponent, no trailing zeros)."""
+    text = value.cast("decimal(38,10)").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
