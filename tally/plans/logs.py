@@ -193,3 +193,296 @@ def rank_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_run_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate medians per host, metric and setting, for very large groups."""
     return summaries.approx_medians(summaries.distinct_results(measurements(spark, data_dir)), _GROUP)
+
+
+# --- reference SQL ----------------------------------------------------------------
+# The same results in plain SQL (DuckDB dialect) over the tables as views.  Lines
+# are unnested and context is carried with window functions, an independent
+# formulation of the array-based parsers above.
+
+_NUM = "[0-9]+(?:\\.[0-9]+)?"
+
+LOG_LINES_SQL = """
+SELECT path, host, CAST(generate_subscripts(parts, 1) AS BIGINT) AS line_no, unnest(parts) AS line FROM (
+  SELECT path, host,
+         CASE WHEN b = '' OR suffix(b, chr(10)) THEN string_split(b, chr(10))[1:len(string_split(b, chr(10))) - 1]
+              ELSE string_split(b, chr(10)) END AS parts
+  FROM (SELECT path, host, replace(body, chr(13) || chr(10), chr(10)) AS b FROM log_files)
+)
+"""
+
+
+def _tool_lines(folders: str) -> str:
+    return f"SELECT * FROM ({LOG_LINES_SQL}) WHERE regexp_matches(path, '/({folders})/')"
+
+
+LOG_SCAN_SQL = f"""
+SELECT path, host, regexp_replace(regexp_extract(path, '[^/]*$'), '\\.[^.]*$', '') AS source, line_no, line
+FROM ({LOG_LINES_SQL})
+"""
+
+FILTER_LINES_SQL = f"SELECT path, line_no, line FROM ({LOG_LINES_SQL}) WHERE contains(line, 'total time:')"
+
+EXTRACT_MATCHES_SQL = f"""
+SELECT path, line_no, CAST(generate_subscripts(m, 1) AS INTEGER) AS match_no, unnest(m) AS match FROM (
+  SELECT path, line_no, regexp_extract_all(line, '[0-9]+(\\.[0-9]+)? MB/s') AS m FROM ({LOG_LINES_SQL})
+) WHERE len(m) > 0
+"""
+
+_TIME_RE = f"^ *total time: +({_NUM})s$"
+
+ELAPSED_TIMES_SQL = f"""
+SELECT path, host, line_no, CAST(regexp_extract(line, '{_TIME_RE}', 1) AS DECIMAL(12,4)) AS seconds
+FROM ({LOG_LINES_SQL}) WHERE regexp_matches(line, '{_TIME_RE}')
+"""
+
+_CPU_MARKED_SQL = f"""
+SELECT path, host, line_no, line,
+       CASE WHEN regexp_matches(line, '^Number of threads: ([0-9]+)$')
+            THEN try_cast(regexp_extract(line, '^Number of threads: ([0-9]+)$', 1) AS INTEGER) END AS t,
+       CASE WHEN regexp_matches(line, '^Maximum prime number checked in CPU test: ([0-9]+)$')
+            THEN try_cast(regexp_extract(line, '^Maximum prime number checked in CPU test: ([0-9]+)$', 1) AS BIGINT)
+            END AS p
+FROM ({_tool_lines('cpu')})
+"""
+
+CARRY_FORWARD_SQL = f"""
+SELECT path, line_no,
+       last_value(p IGNORE NULLS) OVER (PARTITION BY path ORDER BY line_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_prime
+FROM ({_CPU_MARKED_SQL})
+"""
+
+CPU_RUNS_SQL = f"""
+SELECT path, host, line_no, threads, max_prime,
+       CAST(regexp_extract(line, '{_TIME_RE}', 1) AS DECIMAL(12,4)) AS seconds
+FROM (
+  SELECT *,
+         last_value(t IGNORE NULLS) OVER w AS threads,
+         last_value(p IGNORE NULLS) OVER w AS max_prime
+  FROM ({_CPU_MARKED_SQL})
+  WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) WHERE regexp_matches(line, '{_TIME_RE}')
+"""
+
+WRITE_THROUGHPUT_SQL = f"""
+SELECT path, host, line_no, CAST(unnest(regexp_extract_all(line, '({_NUM}) MB/s(?:[^A-Za-z]|$)', 1)) AS DOUBLE)
+       AS mb_per_s
+FROM ({_tool_lines('dd')})
+"""
+
+STRESS_METRICS_SQL = f"""
+SELECT path, host, line_no, f[4] AS stressor, CAST(f[9] AS DOUBLE) AS ops_per_s FROM (
+  SELECT path, host, line_no, regexp_split_to_array(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+') AS f
+  FROM ({_tool_lines('stress')}) WHERE starts_with(line, 'stress-ng: info:')
+) WHERE f[4] IN ('brk', 'bigheap', 'stack') AND regexp_full_match(f[9], '{_NUM}')
+"""
+
+_DISK_FIELDS = [(8, "putc"), (10, "put_block"), (12, "rewrite"), (14, "getc"), (16, "get_block"), (18, "seeks")]
+_DISK_LATENCIES = [
+    (37, "putc_latency"), (38, "put_block_latency"), (39, "rewrite_latency"), (40, "getc_latency"),
+    (41, "get_block_latency"), (42, "seeks_latency"), (43, "seq_create_latency"), (44, "seq_stat_latency"),
+    (45, "seq_del_latency"), (46, "ran_create_latency"), (47, "ran_stat_latency"), (48, "ran_del_latency"),
+]
+
+
+def _disk_value(i: int) -> str:
+    return f"CASE WHEN regexp_full_match(f[{i}], '{_NUM}') THEN CAST(f[{i}] AS DOUBLE) END"
+
+
+def _disk_latency(i: int) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(f[{i}], '({_NUM})us') THEN CAST(regexp_extract(f[{i}], '({_NUM})us', 1) AS DOUBLE) "
+        f"WHEN regexp_full_match(f[{i}], '({_NUM})ms') THEN CAST(regexp_extract(f[{i}], '({_NUM})ms', 1) AS DOUBLE) * 1000 "
+        "END"
+    )
+
+
+DISK_METRICS_SQL = (
+    "SELECT path, host, line_no, m.metric AS metric, m.value AS value FROM (SELECT path, host, line_no, unnest(["
+    + ", ".join(f"{{'metric': '{n}', 'value': {_disk_value(i)}}}" for i, n in _DISK_FIELDS)
+    + ", "
+    + ", ".join(f"{{'metric': '{n}', 'value': {_disk_latency(i)}}}" for i, n in _DISK_LATENCIES)
+    + f"]) AS m FROM (SELECT path, host, line_no, string_split(line, ',') AS f FROM ({_tool_lines('bonnie')})) "
+    "WHERE len(f) = 48 AND regexp_full_match(f[1], '[0-9]+\\.[0-9]+'))"
+)
+
+_READ_RE = f"^ *Timing (cached|buffered disk) reads:.*= *({_NUM}) MB/sec$"
+
+READ_THROUGHPUT_SQL = f"""
+SELECT path, host, line_no, device,
+       CASE WHEN regexp_extract(line, '{_READ_RE}', 1) = 'cached' THEN 'cached' ELSE 'buffered' END AS kind,
+       CAST(regexp_extract(line, '{_READ_RE}', 2) AS DOUBLE) AS mb_per_s
+FROM (
+  SELECT *, last_value(d IGNORE NULLS) OVER (PARTITION BY path ORDER BY line_no
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS device
+  FROM (SELECT *, CASE WHEN regexp_matches(line, '^/dev/.*:$') THEN regexp_extract(line, '^(/dev/.*):$', 1) END AS d
+        FROM ({_tool_lines('disk')}))
+) WHERE regexp_matches(line, '{_READ_RE}')
+"""
+
+
+def _first_value(pattern: str, group: int = 1, kind: str = "DOUBLE") -> str:
+    return (
+        f"arg_min(try_cast(regexp_extract(line, '{pattern}', {group}) AS {kind}), line_no) "
+        f"FILTER (WHERE regexp_matches(line, '{pattern}'))"
+    )
+
+
+NETWORK_SPEEDS_SQL = f"""
+SELECT path, host, CAST(run AS INTEGER) AS run,
+       {_first_value(f'^Hosted by .*: ({_NUM}) ms$')} AS ping_ms,
+       {_first_value(f'^Download: ({_NUM}) Mbit/s$')} AS download_mbit,
+       {_first_value(f'^Upload: ({_NUM}) Mbit/s$')} AS upload_mbit
+FROM (
+  SELECT *, sum(CASE WHEN line = 'Retrieving speedtest.net configuration...' THEN 1 ELSE 0 END)
+            OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM ({_tool_lines('speed|speed2')})
+) WHERE run > 0
+GROUP BY path, host, run
+HAVING download_mbit IS NOT NULL OR upload_mbit IS NOT NULL
+"""
+
+_TX_RE = f"^ *transactions: +([0-9]+) +\\(({_NUM}) per sec\\.\\)$"
+
+OLTP_RUNS_SQL = f"""
+SELECT path, host, CAST(run AS INTEGER) AS run,
+       arg_min(try_cast(regexp_extract(line, '^Number of threads: ([0-9]+)$', 1) AS INTEGER), line_no)
+           FILTER (WHERE regexp_matches(line, '^Number of threads: ([0-9]+)$')) AS threads,
+       {_first_value(_TX_RE, 1, 'BIGINT')} AS transactions,
+       {_first_value(_TX_RE, 2)} AS tps,
+       {_first_value(f'^ *avg: +({_NUM})ms$')} AS avg_ms,
+       {_first_value(f'^ *approx\\. +95 percentile: +({_NUM})ms$')} AS p95_ms
+FROM (
+  SELECT *, sum(CASE WHEN regexp_matches(line, '^Number of threads: ([0-9]+)$') THEN 1 ELSE 0 END)
+            OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM ({_tool_lines('oltp')})
+) WHERE run > 0
+GROUP BY path, host, run
+HAVING transactions IS NOT NULL
+"""
+
+_RTT_RE = f"^rtt min/avg/max/mdev = ({_NUM})/({_NUM})/({_NUM})/({_NUM}) ms$"
+
+PING_RTTS_SQL = f"""
+SELECT path, regexp_replace(path, '/[^/]*$', '') AS round,
+       regexp_replace(regexp_extract(path, '[^/]*$'), '\\.txt$', '') AS node,
+       arg_max(CAST(regexp_extract(line, '{_RTT_RE}', 2) AS DOUBLE), line_no) AS avg_ms
+FROM ({LOG_LINES_SQL})
+WHERE starts_with(path, '/data/probe/') AND regexp_matches(line, '{_RTT_RE}')
+GROUP BY path
+"""
+
+FASTEST_NODE_SQL = f"""
+SELECT round, node, avg_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY round ORDER BY avg_ms, node) AS rn FROM ({PING_RTTS_SQL})
+) WHERE rn = 1
+"""
+
+SORT_MEASUREMENTS_SQL = f"""
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY seconds, line_no) AS INTEGER) AS position,
+       line_no, seconds
+FROM ({ELAPSED_TIMES_SQL})
+"""
+
+NUMBER_RUNS_SQL = f"""
+SELECT path, host, CAST(row_number() OVER (PARTITION BY path ORDER BY line_no) AS INTEGER) AS run,
+       line_no, threads, max_prime, seconds
+FROM ({CPU_RUNS_SQL})
+"""
+
+FIRST_PER_SETTING_SQL = f"""
+SELECT path, max_prime, line_no, threads, seconds FROM (
+  SELECT *, row_number() OVER (PARTITION BY path, max_prime ORDER BY line_no) AS rn FROM ({CPU_RUNS_SQL})
+) WHERE rn = 1
+"""
+
+STRESS_RESULTS_MERGED_SQL = f"""
+SELECT row_number() OVER (ORDER BY host, path, line_no) AS merged_line, host, stressor, ops_per_s
+FROM ({STRESS_METRICS_SQL})
+"""
+
+CPU_HOST_RANKING_SQL = f"""
+SELECT threads, max_prime, host, runs, median_seconds,
+       CAST(rank() OVER (PARTITION BY threads, max_prime ORDER BY median_seconds) AS INTEGER) AS rank
+FROM (
+  SELECT threads, max_prime, host, count(*) AS runs, median(CAST(seconds AS DOUBLE)) AS median_seconds
+  FROM ({CPU_RUNS_SQL}) WHERE threads IS NOT NULL AND max_prime IS NOT NULL
+  GROUP BY threads, max_prime, host
+)
+"""
+
+DISK_READ_RANKING_SQL = f"""
+SELECT kind, host, runs, median_mb_per_s,
+       CAST(rank() OVER (PARTITION BY kind ORDER BY median_mb_per_s DESC) AS INTEGER) AS rank
+FROM (SELECT kind, host, count(*) AS runs, median(mb_per_s) AS median_mb_per_s
+      FROM ({READ_THROUGHPUT_SQL}) GROUP BY kind, host)
+"""
+
+NETWORK_SPEED_MEDIANS_SQL = f"""
+SELECT host, count(*) AS runs, median(download_mbit) AS median_download_mbit,
+       median(upload_mbit) AS median_upload_mbit, median(ping_ms) AS median_ping_ms
+FROM ({NETWORK_SPEEDS_SQL}) GROUP BY host
+"""
+
+OLTP_SUMMARY_BY_THREADS_SQL = f"""
+SELECT host, threads, count(*) AS runs, min(tps) AS min_tps, max(tps) AS max_tps, avg(tps) AS mean_tps,
+       median(tps) AS median_tps, avg(p95_ms) AS mean_p95_ms
+FROM ({OLTP_RUNS_SQL}) GROUP BY host, threads
+"""
+
+LOG_MEASUREMENTS_SQL = f"""
+SELECT host AS source, path, line_no AS item, 'cpu_seconds' AS metric,
+       CASE WHEN threads IS NOT NULL AND max_prime IS NOT NULL
+            THEN 'threads=' || threads || ',max_prime=' || max_prime END AS setting,
+       CAST(seconds AS DOUBLE) AS value FROM ({CPU_RUNS_SQL})
+UNION ALL SELECT host, path, line_no, stressor, NULL, ops_per_s FROM ({STRESS_METRICS_SQL})
+UNION ALL SELECT host, path, line_no, 'read_' || kind || '_mb_s', device, mb_per_s FROM ({READ_THROUGHPUT_SQL})
+UNION ALL SELECT host, path, line_no, 'write_mb_s', NULL, mb_per_s FROM ({WRITE_THROUGHPUT_SQL})
+UNION ALL SELECT host, path, run, 'download_mbit', NULL, download_mbit FROM ({NETWORK_SPEEDS_SQL})
+          WHERE download_mbit IS NOT NULL
+UNION ALL SELECT host, path, run, 'upload_mbit', NULL, upload_mbit FROM ({NETWORK_SPEEDS_SQL})
+          WHERE upload_mbit IS NOT NULL
+UNION ALL SELECT host, path, run, 'oltp_tps', 'threads=' || threads, tps FROM ({OLTP_RUNS_SQL})
+"""
+
+HOST_RANKING_FROM_LOGS_SQL = f"""
+SELECT metric, setting, source, runs, median_value,
+       CAST(rank() OVER (PARTITION BY metric, setting
+                         ORDER BY CASE WHEN metric = 'cpu_seconds' THEN median_value ELSE -median_value END)
+            AS INTEGER) AS rank
+FROM (SELECT metric, setting, source, count(*) AS runs, median(value) AS median_value
+      FROM ({LOG_MEASUREMENTS_SQL}) GROUP BY metric, setting, source)
+"""
+
+DISTINCT_MEASUREMENTS_SQL = """
+SELECT * FROM measurements QUALIFY row_number() OVER (PARTITION BY results_file, line_no) = 1
+"""
+
+MEDIAN_BY_GROUP_SQL = f"""
+SELECT source, metric, setting, count(value) AS runs, median(value) AS median_value
+FROM ({DISTINCT_MEASUREMENTS_SQL}) GROUP BY source, metric, setting
+"""
+
+RUN_ENVELOPE_SQL = f"""
+SELECT source, metric, setting, count(value) AS runs, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS mean_value, (min(value) + max(value)) / 2 AS midrange
+FROM ({DISTINCT_MEASUREMENTS_SQL}) GROUP BY source, metric, setting
+"""
+
+COMPARE_SERIES_SQL = f"""
+SELECT metric, setting,
+       median(value) FILTER (WHERE source = 'c4xl-east-01') AS c4xl_east_01,
+       median(value) FILTER (WHERE source = 'm4dx-east-01') AS m4dx_east_01,
+       median(value) FILTER (WHERE source = 'd5v2-north-01') AS d5v2_north_01
+FROM ({DISTINCT_MEASUREMENTS_SQL}) GROUP BY metric, setting
+"""
+
+RANK_HOSTS_SQL = f"""
+SELECT metric, setting, source, median_value,
+       CAST(rank() OVER (PARTITION BY metric, setting
+                         ORDER BY CASE WHEN metric = 'cpu_seconds' THEN median_value ELSE -median_value END)
+            AS INTEGER) AS rank
+FROM (SELECT metric, setting, source, median(value) AS median_value
+      FROM ({DISTINCT_MEASUREMENTS_SQL}) WHERE value IS NOT NULL GROUP BY metric, setting, source)
+"""
