@@ -2,10 +2,10 @@
 
 Groups are small compared with their input (one per host, metric and
 setting), and every aggregation here has a map-side partial step: counts,
-sums, extremes and ``percentile_approx`` sketches merge across partitions,
-and the exact ``median`` keeps a value -> count map per group and partition.
-Rankings then run over the aggregated rows, partitioned by metric and
-setting, so a window never holds more than one row per host.
+sums, extremes and ``percentile_approx`` sketches merge across partitions.
+Exact medians come from :mod:`tally.operators.quantiles`, which never
+gathers a wide group in one task.  Rankings run over the aggregated rows,
+partitioned by metric and setting, so a window holds one row per host.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tally.functions.lines import has_folder, plain_number
 from tally.operators import logs
 from tally.operators.ordering import number_rows
+from tally.operators.quantiles import aggregate_with_medians
 
 LOWER_IS_BETTER = ("cpu_seconds",)
 """Metrics where a smaller value is better; higher is better for all others."""
@@ -24,18 +25,16 @@ LOWER_IS_BETTER = ("cpu_seconds",)
 def distinct_results(measurements: DataFrame) -> DataFrame:
     """Measurements with files merged twice counted once.
 
-    Copies share ``results_file`` and ``line_no`` and are equal, so one row
-    per pair is kept; the de-duplication is partially aggregated before it
-    shuffles.
+    Rows sharing ``results_file`` and ``line_no`` are exact copies, so a
+    plain ``distinct`` keeps one of each; it is a hash aggregation that
+    de-duplicates on every executor before it shuffles.
     """
-    return measurements.dropDuplicates(["results_file", "line_no"])
+    return measurements.distinct()
 
 
 def median_by_group(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """``keys``, ``runs`` (non-NULL values) and their exact ``median_value``."""
-    return df.groupBy(*keys).agg(
-        F.count(value).alias("runs"), F.median(F.col(value).cast("double")).alias("median_value")
-    )
+    return aggregate_with_medians(df, keys, [F.count(value).alias("runs")], {"median_value": F.col(value)})
 
 
 def run_envelope(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
@@ -69,11 +68,8 @@ def compare_series(df: DataFrame, index: list[str], series: str, names: list[str
     Columns are named after the series with non-alphanumerics replaced by
     ``_``.  Series not chosen only make their index rows appear.
     """
-    columns = [
-        F.median(F.when(F.col(series) == name, F.col(value).cast("double"))).alias(_column_name(name))
-        for name in names
-    ]
-    return df.groupBy(*index).agg(*columns)
+    medians = {_column_name(name): F.when(F.col(series) == name, F.col(value)) for name in names}
+    return aggregate_with_medians(df, index, [], medians)
 
 
 def _column_name(name: str) -> str:
@@ -92,52 +88,57 @@ def rank_within(df: DataFrame, partition: list[str], key: Column, name: str = "r
 
 def rank_hosts(df: DataFrame, value: str = "value", source: str = "source") -> DataFrame:
     """Median per metric, setting and source, ranked within metric and setting."""
-    medians = (
-        df.where(F.col(value).isNotNull())
-        .groupBy("metric", "setting", source)
-        .agg(F.count(value).alias("runs"), F.median(F.col(value).cast("double")).alias("median_value"))
+    medians = aggregate_with_medians(
+        df.where(F.col(value).isNotNull()),
+        ["metric", "setting", source],
+        [F.count(value).alias("runs")],
+        {"median_value": F.col(value)},
     )
     return rank_within(medians, ["metric", "setting"], better_first(F.col("metric"), F.col("median_value")))
 
 
 def cpu_host_ranking(runs: DataFrame) -> DataFrame:
     """Hosts ranked by median CPU time per thread count and prime setting."""
-    medians = (
-        runs.where(F.col("threads").isNotNull() & F.col("max_prime").isNotNull())
-        .groupBy("threads", "max_prime", "host")
-        .agg(F.count(F.lit(1)).alias("runs"), F.median(F.col("seconds").cast("double")).alias("median_seconds"))
+    medians = aggregate_with_medians(
+        runs.where(F.col("threads").isNotNull() & F.col("max_prime").isNotNull()),
+        ["threads", "max_prime", "host"],
+        [F.count(F.lit(1)).alias("runs")],
+        {"median_seconds": F.col("seconds")},
+        materialize=True,
     )
     return rank_within(medians, ["threads", "max_prime"], F.col("median_seconds"))
 
 
 def disk_read_ranking(reads: DataFrame) -> DataFrame:
     """Hosts ranked by median read rate (higher is better) per kind."""
-    medians = reads.groupBy("kind", "host").agg(
-        F.count(F.lit(1)).alias("runs"), F.median(F.col("mb_per_s")).alias("median_mb_per_s")
+    medians = aggregate_with_medians(
+        reads, ["kind", "host"], [F.count(F.lit(1)).alias("runs")], {"median_mb_per_s": F.col("mb_per_s")},
+        materialize=True,
     )
     return rank_within(medians, ["kind"], -F.col("median_mb_per_s"))
 
 
 def network_speed_medians(speeds: DataFrame) -> DataFrame:
     """Median download, upload and ping per host over all runs."""
-    return speeds.groupBy("host").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.median("download_mbit").alias("median_download_mbit"),
-        F.median("upload_mbit").alias("median_upload_mbit"),
-        F.median("ping_ms").alias("median_ping_ms"),
-    )
+    medians = {
+        "median_download_mbit": F.col("download_mbit"),
+        "median_upload_mbit": F.col("upload_mbit"),
+        "median_ping_ms": F.col("ping_ms"),
+    }
+    return aggregate_with_medians(speeds, ["host"], [F.count(F.lit(1)).alias("runs")], medians, materialize=True)
 
 
 def oltp_summary_by_threads(runs: DataFrame) -> DataFrame:
     """Throughput envelope and median per host and thread count."""
-    return runs.groupBy("host", "threads").agg(
+    aggregates = [
         F.count(F.lit(1)).alias("runs"),
         F.min("tps").alias("min_tps"),
         F.max("tps").alias("max_tps"),
         F.avg("tps").alias("mean_tps"),
-        F.median("tps").alias("median_tps"),
         F.avg("p95_ms").alias("mean_p95_ms"),
-    )
+    ]
+    summary = aggregate_with_medians(runs, ["host", "threads"], aggregates, {"median_tps": F.col("tps")}, materialize=True)
+    return summary.select("host", "threads", "runs", "min_tps", "max_tps", "mean_tps", "median_tps", "mean_p95_ms")
 
 
 def stress_results_merged(stress: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import logs as ops
 from tally.operators import summaries
+from tally.operators.quantiles import aggregate_with_medians
 from tally.session import fresh_folder
 from tally.sources.tables import log_files, measurements
 
@@ -154,8 +155,9 @@ def log_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_ranking_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw logs to a host ranking per metric and setting, in one plan."""
     table = summaries.log_measurements(log_files(spark, data_dir))
-    medians = table.groupBy("metric", "setting", "source").agg(
-        F.count(F.lit(1)).alias("runs"), F.median("value").alias("median_value")
+    medians = aggregate_with_medians(
+        table, ["metric", "setting", "source"], [F.count(F.lit(1)).alias("runs")], {"median_value": F.col("value")},
+        materialize=True,
     )
     return summaries.rank_within(
         medians, ["metric", "setting"], summaries.better_first(F.col("metric"), F.col("median_value"))
