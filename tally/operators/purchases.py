@@ -197,3 +197,14 @@ def approx_count_members(df: DataFrame, relative_error: float = 0.01) -> DataFra
     return df.agg(
         F.approx_count_distinct("member_id", rsd=relative_error).cast("double").alias("members_estimate")
     )
+
+
+def repeated_rows(df: DataFrame, fields: list[str], key: str = "line_id") -> DataFrame:
+    """Sets of rows with identical ``fields`` (NULLs equal) and more than one row.
+
+    One row per set: ``first_<key>`` (the lowest key) and ``copies`` (rows in
+    the set).  A single partially aggregated ``groupBy``, so even a set
+    holding a large share of the table is combined on every executor first.
+    """
+    groups = df.groupBy(*fields).agg(F.min(key).alias(f"first_{key}"), F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1).select(f"first_{key}", "copies")

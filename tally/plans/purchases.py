@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import purchases as ops
 from tally.session import fresh_folder
-from tally.sources.tables import purchase_rows
+from tally.sources.tables import PURCHASE_FIELDS, purchase_rows
 
 SEGMENT = {"gender": "Female", "country": "CA", "zone": "zone7"}
 """The customer segment of question 5: female buyers in Canada, zone 7."""
@@ -188,3 +188,14 @@ HAVING count(*) FILTER (WHERE gender = 'Male') > 0 AND count(*) FILTER (WHERE ge
 def approx_count_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members, within a few percent, at sketch cost."""
     return ops.approx_count_members(purchase_rows(spark, data_dir))
+
+
+def duplicate_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that repeat another line's eleven fields, one row per set of copies."""
+    return ops.repeated_rows(purchase_rows(spark, data_dir), list(PURCHASE_FIELDS))
+
+
+DUPLICATE_PURCHASE_GROUPS_SQL = f"""
+SELECT min(line_id) AS first_line_id, count(*) AS copies FROM purchase_rows
+GROUP BY {", ".join(PURCHASE_FIELDS)} HAVING count(*) > 1
+"""

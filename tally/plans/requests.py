@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import requests as ops
-from tally.operators.purchases import count_distinct_values
+from tally.operators.purchases import count_distinct_values, repeated_rows
 from tally.plans.audit import TYPED_SQL, VIOLATIONS_SQL
 from tally.session import fresh_folder
 from tally.sources.tables import PURCHASE_FIELDS, purchase_rows, request_lines, table_path
@@ -154,3 +154,13 @@ TO_REQUESTS_SQL = (
     + ", ".join(f"coalesce({c}, '')" for c in PURCHASE_FIELDS)
     + "), '$', ''), '[ \\t\\n\\r\\x0b\\f]+$', '') AS value FROM purchase_rows"
 )
+
+
+def retransmitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request texts received more than once, one row per text: first line and copies."""
+    return repeated_rows(request_lines(spark, data_dir), ["value"])
+
+
+RETRANSMITTED_REQUESTS_SQL = """
+SELECT min(line_id) AS first_line_id, count(*) AS copies FROM request_lines GROUP BY value HAVING count(*) > 1
+"""
