@@ -68,7 +68,8 @@ SELECT CAST(count(DISTINCT string_split(value, ',')[1]) AS BIGINT) AS distinct_f
 def _ingest(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
     paths = ingest.IngestPaths.under(fresh_folder(spark, "ingest"))
     stream = ingest.request_stream(spark, request_files(data_dir))
-    ingest.run_to_end(ingest.start_ingest(stream, paths))
+    spread_to = spark.sparkContext.defaultParallelism
+    ingest.run_to_end(ingest.start_ingest(stream, paths, spread_to=spread_to))
     return paths
 
 

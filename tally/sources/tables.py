@@ -27,6 +27,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    leaves most cores idle during CPU-heavy per-row work (regular
+    expressions, text splitting).  Such a scan is repartitioned round-robin
+    to the default parallelism; a scan that already has enough partitions
+    is returned unchanged, so large tables never pay an extra shuffle.
+    Column pruning and pushed filters still reach the scan below.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table.  Column pruning and filters reach the parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -38,11 +54,13 @@ def purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_lines")
+    """Request lines, spread: gating and decoding are CPU-heavy per row."""
+    return spread(read_table(spark, data_dir, "request_lines"))
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_files")
+    """Whole log files, spread: each file is parsed by one task."""
+    return spread(read_table(spark, data_dir, "log_files"))
 
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +68,5 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    """Document texts, spread: tokenising is CPU-heavy per row."""
+    return spread(read_table(spark, data_dir, "documents"))

@@ -81,9 +81,19 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_ingest(
-    stream: DataFrame, paths: IngestPaths, available_now: bool = True, interval: str = "30 seconds"
+    stream: DataFrame,
+    paths: IngestPaths,
+    available_now: bool = True,
+    interval: str = "30 seconds",
+    spread_to: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the two sink queries: stored purchases and quarantined lines."""
+    """Start the two sink queries: stored purchases and quarantined lines.
+
+    ``spread_to`` repartitions each micro-batch round-robin before decoding,
+    for feeds whose batches arrive as a few large files.
+    """
+    if spread_to:
+        stream = stream.repartition(spread_to)
     decoded = ops.decode_requests(stream)
     stored = _trigger(
         ops.stored_rows(decoded).writeStream.format("parquet").outputMode("append")

@@ -10,7 +10,7 @@ import pytest
 from tally.operators import logs as log_ops
 from tally.operators import summaries
 from tally.plans import audit, logs, purchases, requests, text
-from tally.sources.tables import log_files
+from tally.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -37,7 +37,7 @@ def test_segment_equalities_reach_the_scan(spark, data_root):
      log_ops.sort_measurements, log_ops.number_runs, log_ops.ping_rtts, summaries.log_measurements],
 )
 def test_log_parsing_never_shuffles(spark, data_root, parser):
-    plan = plan_text(parser(log_files(spark, f"{data_root}/sf0.001")))
+    plan = plan_text(parser(read_table(spark, f"{data_root}/sf0.001", "log_files")))
     assert "Exchange" not in plan
 
 
