@@ -244,23 +244,28 @@ def elapsed_times(files: DataFrame) -> DataFrame:
     )
 
 
-def sort_measurements(files: DataFrame) -> DataFrame:
+def sort_measurements(files: DataFrame, lexical: bool = False) -> DataFrame:
     """Each file's run times in numeric order with their position.
 
     The sort happens inside each file's row (``sort_array`` of
-    ``(seconds, line_no)``), so nothing is shuffled.
+    ``(seconds, line_no)``), so nothing is shuffled.  ``lexical=True`` sorts
+    by the time as written instead (``114.9589`` before ``28.7925``), as a
+    plain text sort does.
     """
+
+    def keyed(x: Column) -> Column:
+        text = capture(x["line"], TOTAL_TIME_LINE)
+        return F.struct(
+            (text if lexical else text.try_cast(SECONDS)).alias("key"),
+            x["line_no"].alias("line_no"),
+            text.try_cast(SECONDS).alias("seconds"),
+        )
+
     with_times = with_lines(files).select(
         "path",
-        F.sort_array(
-            F.transform(
-                F.filter(F.col("lines"), lambda x: x["line"].rlike(TOTAL_TIME_LINE)),
-                lambda x: F.struct(
-                    capture_number(x["line"], TOTAL_TIME_LINE, 1, SECONDS).alias("seconds"),
-                    x["line_no"].alias("line_no"),
-                ),
-            )
-        ).alias("times"),
+        F.sort_array(F.transform(F.filter(F.col("lines"), lambda x: x["line"].rlike(TOTAL_TIME_LINE)), keyed)).alias(
+            "times"
+        ),
     )
     return with_times.select("path", F.posexplode("times").alias("pos", "t")).select(
         "path",

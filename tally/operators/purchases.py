@@ -122,16 +122,19 @@ def vip_lapsed_members(df: DataFrame) -> DataFrame:
     )
 
 
-def most_expensive(df: DataFrame) -> DataFrame:
+def most_expensive(df: DataFrame, lexical: bool = False) -> DataFrame:
     """The row with the highest amount, ties to the lowest ``line_id`` (question 6).
 
     Amounts must be ``$``, digits, ``.`` and two digits, and compare as
-    numbers, so ``$9985.00`` beats ``$999.50``.  ``max_by`` keeps one
-    candidate per partition; nothing is sorted.
+    numbers, so ``$9985.00`` beats ``$999.50``; ``lexical=True`` compares the
+    amount text instead, as a plain sort of the text column does.  ``max_by``
+    keeps one candidate per partition; nothing is sorted.
     """
     amount = F.when(F.col("amount").rlike(r"\A\$[0-9]+\.[0-9]{2}\z"), to_amount(F.col("amount")))
-    counted = df.select("line_id", "product_id", amount.alias("amount")).where(F.col("amount").isNotNull())
-    key = F.struct(F.col("amount"), (-F.col("line_id")).alias("neg_line_id"))
+    counted = df.select("line_id", "product_id", "amount", amount.alias("value")).where(F.col("value").isNotNull())
+    order = F.col("amount") if lexical else F.col("value")
+    counted = counted.select("line_id", "product_id", F.col("value").alias("amount"), order.alias("order"))
+    key = F.struct(F.col("order"), (-F.col("line_id")).alias("neg_line_id"))
     best = counted.agg(F.max_by(F.struct("line_id", "product_id", "amount"), key).alias("best"))
     return best.where(F.col("best").isNotNull()).select(
         F.col("best.line_id").alias("line_id"),

@@ -76,6 +76,18 @@ def _column_name(name: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in name)
 
 
+def union_tagged(frames: dict[str, DataFrame], column: str = "source") -> DataFrame:
+    """Concatenate tables with the same columns, each tagged with its name in front.
+
+    Duplicates are kept.  Columns are matched by name.
+    """
+    tagged = [df.select(F.lit(name).alias(column), *df.columns) for name, df in frames.items()]
+    result = tagged[0]
+    for df in tagged[1:]:
+        result = result.unionByName(df)
+    return result
+
+
 def better_first(metric: Column, value: Column) -> Column:
     """Sort key putting the better value first for the given metric."""
     return F.when(metric.isin(*LOWER_IS_BETTER), value).otherwise(-value)

@@ -178,3 +178,9 @@ def test_log_measurements_combine_every_parser_in_one_scan(files):
     settings = {r["setting"] for r in rows if r["metric"] == "cpu_seconds"}
     assert settings == {None, "threads=8,max_prime=20000", "threads=4,max_prime=10000"}
     assert len([r for r in rows if r["metric"] == "upload_mbit"]) == 2
+
+
+def test_lexical_sort_keeps_text_order(files):
+    first = "/data/bench/h1/r1/cpu/cpu_run1"
+    rows = logs.sort_measurements(files, lexical=True).where(f"path = '{first}'").orderBy("position").collect()
+    assert [r["seconds"] for r in rows] == [Decimal("1.5000"), Decimal("114.9589"), Decimal("28.7925")]

@@ -121,3 +121,8 @@ def test_approx_members_is_close_to_exact(spark):
     df = spark.range(0, 50000).selectExpr("id AS line_id", "CAST(100000 + id % 20000 AS STRING) AS member_id")
     estimate = purchases.approx_count_members(df).first()["members_estimate"]
     assert abs(estimate - 20000) / 20000 < 0.05
+
+
+def test_most_expensive_in_text_order(spark):
+    df = table(spark, [{"product_id": "330001", "amount": "$999.50"}, {"product_id": "330002", "amount": "$9985.00"}])
+    assert purchases.most_expensive(df, lexical=True).first()["product_id"] == "330001"
