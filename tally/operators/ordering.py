@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import shared_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -31,6 +33,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     broadcast.  ``order`` must be total (break ties explicitly) for
     positions to be reproducible.
     """
+    shared_root(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(partitions, *order)

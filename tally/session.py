@@ -8,6 +8,7 @@ touches output it did not create in the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,22 @@ def build_session(master: str | None = None, app_name: str = "tally", **conf: st
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting must point at storage every executor can reach (HDFS, S3,
-    a shared mount); it is never replaced by a machine-local folder here.
+    On a cluster the setting must point at storage every executor can reach
+    (HDFS, S3, a shared mount) and is never replaced by a machine-local
+    folder.  Only a local-mode session without the setting (and without a
+    checkpoint folder set on its context) gets a fresh folder of its own,
+    since there the driver's disk is the only disk.  The same folder serves
+    ``DataFrame.checkpoint``.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster"
-        )
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tally-checkpoints-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

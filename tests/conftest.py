@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from tally.session import build_session
+from tally.session import build_session, shared_root
 
 TABLES = ("purchase_rows", "request_lines", "log_files", "measurements", "documents")
 
@@ -17,10 +16,7 @@ TABLES = ("purchase_rows", "request_lines", "log_files", "measurements", "docume
 def spark():
     session = build_session("local[4]", app_name="tally-tests", spark__sql__shuffle__partitions="8")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tally-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    shared_root(session)
     yield session
     session.stop()
 
