@@ -92,3 +92,12 @@ def rules_agree_with_types(raw: DataFrame, rules: dict[str, Column] | None = Non
     return passing.select("line_id", conform.violations().alias("failed_casts")).where(
         F.size("failed_casts") > 0
     )
+
+
+def anomaly_share_by_member(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Per member: rows, rows breaking at least one rule, and their share."""
+    broken = ~all_rules_hold(rules)
+    per_member = raw.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(broken).cast("bigint").alias("anomalies")
+    )
+    return per_member.withColumn("share", F.col("anomalies") / F.col("rows"))

@@ -211,3 +211,22 @@ def repeated_rows(df: DataFrame, fields: list[str], key: str = "line_id") -> Dat
     """
     groups = df.groupBy(*fields).agg(F.min(key).alias(f"first_{key}"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select(f"first_{key}", "copies")
+
+
+def members_with_several_countries(df: DataFrame) -> DataFrame:
+    """Members recorded in more than one country.
+
+    ``countries`` is the sorted list of distinct non-NULL country texts and
+    ``rows`` the member's rows with a country.  Rows are first counted per
+    (member, country) pair with a partial aggregation, so the lists grow
+    with distinct countries only.
+    """
+    pairs = (
+        df.where(F.col("member_id").isNotNull() & F.col("country").isNotNull())
+        .groupBy("member_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    members = pairs.groupBy("member_id").agg(
+        F.sort_array(F.collect_list("country")).alias("countries"), F.sum("n").cast("bigint").alias("rows")
+    )
+    return members.where(F.size("countries") > 1)

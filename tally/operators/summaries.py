@@ -94,7 +94,11 @@ def better_first(metric: Column, value: Column) -> Column:
 
 
 def rank_within(df: DataFrame, partition: list[str], key: Column, name: str = "rank") -> DataFrame:
-    """Adds ``name``: 1 plus the rows of the same partition with a strictly smaller key."""
+    """Adds ``name``: 1 plus the rows of the same partition with a strictly smaller key.
+
+    Used on aggregated rows (one per host and group), so a window partition
+    holds at most one row per host.
+    """
     return df.withColumn(name, F.rank().over(Window.partitionBy(*partition).orderBy(key)).cast("int"))
 
 
@@ -259,3 +263,11 @@ def log_measurements(files: DataFrame) -> DataFrame:
                      r["run"], F.lit("oltp_tps"), F.concat(F.lit("threads="), r["threads"].cast("string")), r["tps"]))),
     ]
     return parsed.select(F.col("host").alias("source"), "path", F.inline(F.concat(*parts)))
+
+
+def write_rate_ranking(writes: DataFrame) -> DataFrame:
+    """Hosts ranked by median dd write rate (higher is better)."""
+    medians = aggregate_with_medians(
+        writes, ["host"], [F.count(F.lit(1)).alias("runs")], {"median_mb_per_s": F.col("mb_per_s")}, materialize=True
+    )
+    return rank_within(medians, [], -F.col("median_mb_per_s"))

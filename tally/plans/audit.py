@@ -206,6 +206,18 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_csv_inferred(spark, target)
 
 
+def anomaly_share_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, rows and the share of them breaking at least one rule."""
+    return audit.anomaly_share_by_member(purchase_rows(spark, data_dir))
+
+
+ANOMALY_SHARE_BY_MEMBER_SQL = f"""
+SELECT member_id, count(*) AS rows, CAST(count(*) FILTER (WHERE NOT ({ALL_RULES_HOLD_SQL})) AS BIGINT) AS anomalies,
+       count(*) FILTER (WHERE NOT ({ALL_RULES_HOLD_SQL})) / count(*) AS share
+FROM purchase_rows WHERE member_id IS NOT NULL GROUP BY member_id
+"""
+
+
 def _invalid(field: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return audit.invalid_rows(purchase_rows(spark, data_dir), field)

@@ -139,6 +139,11 @@ def network_speed_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.network_speed_medians(ops.network_speeds(log_files(spark, data_dir)))
 
 
+def write_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts ranked by median dd write rate."""
+    return summaries.write_rate_ranking(ops.write_throughput(log_files(spark, data_dir)))
+
+
 def oltp_summary_by_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-test throughput summary per host and thread count."""
     return summaries.oltp_summary_by_threads(ops.oltp_runs(log_files(spark, data_dir)))
@@ -488,3 +493,8 @@ SELECT metric, setting, source, median_value,
 FROM (SELECT metric, setting, source, median(value) AS median_value
       FROM ({DISTINCT_MEASUREMENTS_SQL}) WHERE value IS NOT NULL GROUP BY metric, setting, source)
 """
+
+WRITE_RATE_RANKING_SQL = f"""
+SELECT host, runs, median_mb_per_s, CAST(rank() OVER (ORDER BY median_mb_per_s DESC) AS INTEGER) AS rank
+FROM (SELECT host, count(*) AS runs, median(mb_per_s) AS median_mb_per_s FROM ({WRITE_THROUGHPUT_SQL}) GROUP BY host)
+"""

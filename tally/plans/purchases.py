@@ -199,3 +199,16 @@ DUPLICATE_PURCHASE_GROUPS_SQL = f"""
 SELECT min(line_id) AS first_line_id, count(*) AS copies FROM purchase_rows
 GROUP BY {", ".join(PURCHASE_FIELDS)} HAVING count(*) > 1
 """
+
+
+def members_with_several_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members recorded in more than one country, with their countries."""
+    return ops.members_with_several_countries(purchase_rows(spark, data_dir))
+
+
+MEMBERS_WITH_SEVERAL_COUNTRIES_SQL = """
+SELECT member_id, list_sort(list(country)) AS countries, CAST(sum(n) AS BIGINT) AS rows FROM (
+  SELECT member_id, country, count(*) AS n FROM purchase_rows
+  WHERE member_id IS NOT NULL AND country IS NOT NULL GROUP BY member_id, country
+) GROUP BY member_id HAVING count(*) > 1
+"""
