@@ -1,4 +1,4 @@
-"""Ordering operators: ranked top-k and positions in a global order."""
+"""Ordering operators: ranked top-k, positions and suffix minima in a global order."""
 
 from __future__ import annotations
 
@@ -51,3 +51,29 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
         .withColumn(name, (F.col("_offset") + F.col("_index") + 1).cast("bigint"))
         .drop("_tag", "_part", "_index", "_offset")
     )
+
+
+def min_after(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the minimum of ``value`` over all rows strictly after each
+    row in a total ``order`` (NULL for the last row).
+
+    Rows are range-partitioned on the order and the partition of each row is
+    checkpointed, so recomputation cannot move rows between partitions.
+    Within a partition a window over the following rows gives the local
+    part; the minimum of every later partition comes from a table with one
+    row per partition, which is broadcast.  No task holds more than one
+    range partition.
+    """
+    shared_root(df.sparkSession)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    following = Window.partitionBy("_part").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    within = tagged.withColumn("_in_part", F.min(value).over(following))
+    later_parts = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    part_minimums = tagged.groupBy("_part").agg(F.min(value).alias("_part_min"))
+    later = part_minimums.select("_part", F.min("_part_min").over(later_parts).alias("_in_later"))
+    return (
+        within.join(F.broadcast(later), "_part")
+        .withColumn(name, F.least(F.col("_in_part"), F.col("_in_later")))
+        .drop("_part", "_in_part", "_in_later")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import conform
+from tally.operators.ordering import min_after
 from tally.sources.tables import PURCHASE_FIELDS
 
 INSERT = "INSERT"
@@ -114,3 +115,21 @@ def quarantined_rows(decoded: DataFrame) -> DataFrame:
 def first_fields(lines: DataFrame, column: str = "value") -> DataFrame:
     """The text before the first comma of each line (the whole line if none)."""
     return lines.select(F.get(F.split(F.col(column), ",", 2), 0).alias("first_field"))
+
+
+def late_files(lines: DataFrame) -> DataFrame:
+    """Request files that arrived after a file sent later.
+
+    Files are sent in name order.  One row per late file: ``source_file``,
+    ``received_at``, ``later_file_received_at`` (the earliest arrival of any
+    file whose name sorts after it) and ``late_seconds`` between the two.
+    """
+    files = lines.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    with_later = min_after(files, [F.col("source_file")], "received_at", "later_file_received_at")
+    late = with_later.where(F.col("received_at") > F.col("later_file_received_at"))
+    return late.select(
+        "source_file",
+        "received_at",
+        "later_file_received_at",
+        (F.col("received_at").cast("double") - F.col("later_file_received_at").cast("double")).alias("late_seconds"),
+    )

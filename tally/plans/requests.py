@@ -157,6 +157,23 @@ TO_REQUESTS_SQL = (
 )
 
 
+def late_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request files received after a file that was sent later, and by how much."""
+    return ops.late_files(request_lines(spark, data_dir))
+
+
+LATE_REQUEST_FILES_SQL = """
+SELECT source_file, received_at, later_file_received_at,
+       epoch(received_at) - epoch(later_file_received_at) AS late_seconds
+FROM (
+  SELECT source_file, received_at,
+         min(received_at) OVER (ORDER BY source_file ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+             AS later_file_received_at
+  FROM (SELECT source_file, min(received_at) AS received_at FROM request_lines GROUP BY source_file)
+) WHERE received_at > later_file_received_at
+"""
+
+
 def retransmitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request texts received more than once, one row per text: first line and copies."""
     return repeated_rows(request_lines(spark, data_dir), ["value"])

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tally.operators.ordering import number_rows, top_k
+from tally.operators.ordering import min_after, number_rows, top_k
 from tally.sources import export, store
 from tally.sources.tables import PURCHASE_COLUMNS
 
@@ -64,3 +64,16 @@ def test_stored_table_appends_and_keeps_duplicates(spark, tmp_path):
     store.append_purchases(typed, target)
     back = store.scan_purchases(spark, target)
     assert back.schema == store.PURCHASE_SCHEMA and back.count() == 4
+
+
+def test_min_after_matches_a_suffix_scan(spark):
+    df = spark.range(0, 3000).select(
+        F.format_string("f%05d", F.col("id")).alias("name"), ((F.col("id") * 7919) % 1009).cast("double").alias("v")
+    )
+    got = {r["name"]: r["later"] for r in min_after(df, [F.col("name")], "v", "later").collect()}
+    rows = sorted((r["name"], r["v"]) for r in df.collect())
+    expected, smallest = {}, None
+    for name, v in reversed(rows):
+        expected[name] = smallest
+        smallest = v if smallest is None else min(smallest, v)
+    assert got == expected
