@@ -21,10 +21,10 @@ def words(text: Column) -> Column:
 def space_tokens(text: Column) -> Column:
     """``array<string>`` of the pieces between single spaces and line feeds.
 
-    Empty pieces count (double spaces, blank lines), except one empty piece
-    after a final line feed.  Tabs and carriage returns stay inside tokens.
-    NULL text gives an empty array.
+    Empty pieces count (double spaces, blank lines, an empty text), except
+    one empty piece after a final line feed.  Tabs and carriage returns stay
+    inside tokens.  NULL text gives an empty array.
     """
     pieces = F.split(F.coalesce(text, F.lit("")), "[ \n]", -1)
-    drop_last = text.isNull() | text.endswith("\n") | (text == "")
+    drop_last = text.isNull() | text.endswith("\n")
     return F.when(drop_last, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)

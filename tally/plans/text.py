@@ -31,7 +31,7 @@ def space_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 SPACE_TOKEN_COUNT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY token) AS INTEGER) AS position, token, count FROM (
   SELECT token, CAST(count(*) AS BIGINT) AS count FROM (
-    SELECT unnest(CASE WHEN text = '' OR suffix(text, chr(10)) THEN parts[1:len(parts) - 1] ELSE parts END) AS token
+    SELECT unnest(CASE WHEN suffix(text, chr(10)) THEN parts[1:len(parts) - 1] ELSE parts END) AS token
     FROM (SELECT text, regexp_split_to_array(text, '[ \\n]') AS parts FROM documents WHERE text IS NOT NULL)
   ) GROUP BY token
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from tally.operators import text
@@ -26,7 +27,7 @@ def test_word_count_keeps_case_and_punctuation(spark):
     expected = Counter()
     for t in TEXTS:
         if t:
-            expected.update(w for w in __import__("re").split("[ \t\n\r\f]+", t) if w)
+            expected.update(w for w in re.split("[ \t\n\r\f]+", t) if w)
     assert got == dict(expected)
     assert got["a"] == 1 and got["A"] == 1 and got["a."] == 1 and got["e\x0bf g"] == 1
 
@@ -36,8 +37,8 @@ def test_space_tokens_count_empty_pieces_and_number_tokens_in_order(spark):
     got = [tuple(r) for r in text.space_token_count(docs(spark, texts)).orderBy("position").collect()]
     pieces = Counter()
     for t in texts:
-        if t:
-            parts = __import__("re").split("[ \n]", t)
+        if t is not None:
+            parts = re.split("[ \n]", t)
             if t.endswith("\n"):
                 parts = parts[:-1]
             pieces.update(parts)
