@@ -109,10 +109,16 @@ SELECT line_id, {FAILED_RULES_SQL} AS failed_rules, len({FAILED_RULES_SQL}) = 0
 
 
 def find_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking any rule (question 9), also written as headerless CSV files."""
+    """Rows breaking any rule (question 9), written as headerless CSV files and read back.
+
+    The export is lossless, so reading it back returns the anomalies without
+    scanning and validating the whole table a second time.
+    """
     anomalies = audit.find_anomalies(purchase_rows(spark, data_dir))
-    export.write_delimited_csv(anomalies, fresh_folder(spark, "anomalies"))
-    return anomalies
+    target = fresh_folder(spark, "anomalies")
+    export.write_delimited_csv(anomalies, target)
+    schema = export.text_schema(list(PURCHASE_COLUMNS), long_columns=("line_id",))
+    return export.read_delimited_csv(spark, target, schema)
 
 
 FIND_ANOMALIES_SQL = f"SELECT * FROM purchase_rows WHERE NOT ({ALL_RULES_HOLD_SQL})"

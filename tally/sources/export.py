@@ -80,3 +80,8 @@ def write_delimited_csv(df: DataFrame, path: str, mode: str = "overwrite") -> No
     """Headerless comma-separated files; values holding commas, quotes or
     line breaks are quoted so every row reads back whole."""
     df.write.mode(mode).options(**CSV_WRITE).option("header", "false").csv(path)
+
+
+def read_delimited_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headerless files written by :func:`write_delimited_csv`."""
+    return spark.read.options(**CSV_READ).option("header", "false").schema(schema).csv(path)
