@@ -53,3 +53,20 @@ def test_running_counts_survive_restart(spark, data_root, tmp_path):
     batch = requests.gate_requests(spark.read.parquet(table_path(data_dir, "request_lines")))
     expected = {r["verdict"]: r["count"] for r in batch.groupBy("verdict").count().collect()}
     assert got == expected
+
+
+def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
+    feed = tmp_path / "incoming"
+    feed.mkdir()
+    # Made-up request files; values are invented for the test.
+    (feed / "feed-0001.req").write_text(
+        "INSERT,104217,2012-03-04,CA,Female,1.2.3.4,1234.50,true,330007,visa,123-45-6789,zone7\r\nSELECT\r\n"
+    )
+    (feed / "feed-0002.req").write_text("DELETE,x\nINSERT,104217,2012-03-04,CA,Female,1.2.3.4,1234.50,true,330007,visa,123-45-6789,zone7")
+    paths = ingest.IngestPaths.under(str(tmp_path / "out"))
+    for _ in range(2):
+        ingest.run_to_end(ingest.start_ingest(ingest.request_file_stream(spark, str(feed)), paths))
+    stored = spark.read.parquet(paths.stored)
+    quarantined = spark.read.parquet(paths.quarantine).collect()
+    assert stored.count() == 2 and stored.select("line_id").distinct().count() == 2
+    assert [(r["value"], r["reason"]) for r in quarantined] == [("DELETE,x", "bad_type")]
