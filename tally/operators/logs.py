@@ -201,6 +201,28 @@ def cpu_runs(files: DataFrame) -> DataFrame:
     return cpu.select("path", "host", F.inline(cpu_items(ctx)))
 
 
+def cpu_pairs(runs: DataFrame) -> DataFrame:
+    """``log`` (the source path) and ``value``: ``<max_prime>,<seconds>`` per run.
+
+    NULL is written as empty text, so the two fields never shift.
+    """
+    pair = F.concat_ws(
+        ",",
+        F.coalesce(F.col("max_prime").cast("string"), F.lit("")),
+        F.coalesce(F.col("seconds").cast("string"), F.lit("")),
+    )
+    return runs.select(F.col("path").alias("log"), pair.alias("value"))
+
+
+def write_cpu_pairs(runs: DataFrame, path: str) -> None:
+    """Write the pairs as headerless text, one folder per source log.
+
+    Each log's runs come from one input row, so every log folder is written
+    by a single task without a shuffle.
+    """
+    cpu_pairs(runs).write.mode("overwrite").partitionBy("log").text(path)
+
+
 def number_runs(files: DataFrame) -> DataFrame:
     """CPU results numbered 1..n per file in line order (the slowdown series)."""
     cpu, ctx = _cpu_files(files)

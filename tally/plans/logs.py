@@ -49,14 +49,7 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished CPU runs; ``max_prime,seconds`` pairs are also written per source file."""
     runs = ops.cpu_runs(log_files(spark, data_dir))
-    # NULL is written as empty text so the two fields never shift.
-    pair = F.concat_ws(
-        ",",
-        F.coalesce(F.col("max_prime").cast("string"), F.lit("")),
-        F.coalesce(F.col("seconds").cast("string"), F.lit("")),
-    )
-    pairs = runs.select(F.col("path").alias("log"), pair.alias("value"))
-    pairs.write.mode("overwrite").partitionBy("log").text(fresh_folder(spark, "cpu_pairs"))
+    ops.write_cpu_pairs(runs, fresh_folder(spark, "cpu_pairs"))
     return runs
 
 

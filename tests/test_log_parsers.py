@@ -187,10 +187,6 @@ def test_lexical_sort_keeps_text_order(files):
 
 
 def test_cpu_pair_files_keep_empty_settings(spark, files, tmp_path):
-    from pyspark.sql import functions as F
-
-    runs = logs.cpu_runs(files)
-    pair = F.concat_ws(",", F.coalesce(F.col("max_prime").cast("string"), F.lit("")), F.col("seconds").cast("string"))
-    runs.select(F.col("path").alias("log"), pair.alias("value")).write.partitionBy("log").text(str(tmp_path / "pairs"))
+    logs.write_cpu_pairs(logs.cpu_runs(files), str(tmp_path / "pairs"))
     lines = sorted(r["value"] for r in spark.read.text(str(tmp_path / "pairs")).collect())
     assert lines == [",1.5000", "10000,3.2500", "20000,114.9589", "20000,28.7925"]
