@@ -190,3 +190,29 @@ def test_cpu_pair_files_keep_empty_settings(spark, files, tmp_path):
     logs.write_cpu_pairs(logs.cpu_runs(files), str(tmp_path / "pairs"))
     lines = sorted(r["value"] for r in spark.read.text(str(tmp_path / "pairs")).collect())
     assert lines == [",1.5000", "10000,3.2500", "20000,114.9589", "20000,28.7925"]
+
+
+def test_stress_result_files_keep_merged_order(spark, tmp_path):
+    # Made-up stress results of two hosts; two files of one host, given out of order.
+    stress = spark.createDataFrame(
+        [("hb", "/b/2.log", 4, "brk", 2.5), ("ha", "/a/1.log", 9, "stack", 12000000.0),
+         ("hb", "/b/1.log", 7, "bigheap", 0.25), ("ha", "/a/1.log", 3, "brk", 1.0)],
+        "host string, path string, line_no bigint, stressor string, ops_per_s double",
+    )
+    merged = summaries.stress_results_merged(stress)
+    assert [(r["merged_line"], r["host"], r["stressor"]) for r in merged.orderBy("merged_line").collect()] == [
+        (1, "ha", "brk"), (2, "ha", "stack"), (3, "hb", "bigheap"), (4, "hb", "brk")
+    ]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        summaries.write_stress_results(merged, str(tmp_path / "hosts"), str(tmp_path / "merged"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def lines_in_name_order(folder):
+        parts = sorted(p for p in folder.iterdir() if p.name.startswith("part-"))
+        return [line for p in parts for line in p.read_text().splitlines()]
+
+    merged_lines = lines_in_name_order(tmp_path / "merged")
+    assert merged_lines == ["ha brk 1", "ha stack 12000000", "hb bigheap 0.25", "hb brk 2.5"]
+    assert lines_in_name_order(tmp_path / "hosts" / "host=hb") == ["bigheap 0.25", "brk 2.5"]
