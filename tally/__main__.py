@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one query")
     run.add_argument("name")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="write the full result as parquet to this folder")
+    run.add_argument("--output", help="write the full result as parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"tally-{args.name}")
     result = catalog[args.name](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

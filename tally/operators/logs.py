@@ -214,13 +214,13 @@ def cpu_pairs(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("path").alias("log"), pair.alias("value"))
 
 
-def write_cpu_pairs(runs: DataFrame, path: str) -> None:
+def write_cpu_pairs(runs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the pairs as headerless text, one folder per source log.
 
     Each log's runs come from one input row, so every log folder is written
     by a single task without a shuffle.
     """
-    cpu_pairs(runs).write.mode("overwrite").partitionBy("log").text(path)
+    cpu_pairs(runs).write.mode(mode).partitionBy("log").text(path)
 
 
 def number_runs(files: DataFrame) -> DataFrame:

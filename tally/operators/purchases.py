@@ -30,12 +30,12 @@ def count_distinct_values(df: DataFrame, column: str, alias: str) -> DataFrame:
 
 
 def count_members(df: DataFrame) -> DataFrame:
-    """Distinct ``member_id`` values, compared as exact text (question 1)."""
+    """Distinct ``member_id`` values, compared as exact text."""
     return count_distinct_values(df, "member_id", "members")
 
 
 def first_purchase_date(df: DataFrame) -> DataFrame:
-    """The earliest strict ``yyyy-MM-dd`` calendar date (question 2).
+    """The earliest strict ``yyyy-MM-dd`` calendar date.
 
     Malformed dates, impossible days and NULL are skipped; no counted date
     gives NULL.
@@ -44,7 +44,7 @@ def first_purchase_date(df: DataFrame) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Every distinct value of one column, as exact text (question 3)."""
+    """Every distinct value of one column, as exact text."""
     return df.select(column).distinct()
 
 
@@ -57,7 +57,7 @@ def segment_filter(df: DataFrame, **equals: str) -> DataFrame:
 
 
 def count_segment_members(df: DataFrame, **equals: str) -> DataFrame:
-    """Distinct members among the rows of one segment (question 5)."""
+    """Distinct members among the rows of one segment."""
     return count_members(segment_filter(df, **equals))
 
 
@@ -91,7 +91,7 @@ def latest_per_member(df: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def count_current_vips(df: DataFrame) -> DataFrame:
-    """Members whose latest row has ``vip`` exactly ``true`` (question 4)."""
+    """Members whose latest row has ``vip`` exactly ``true``."""
     latest = (
         strict_dated(df)
         .groupBy("member_id")
@@ -123,7 +123,7 @@ def vip_lapsed_members(df: DataFrame) -> DataFrame:
 
 
 def most_expensive(df: DataFrame, lexical: bool = False) -> DataFrame:
-    """The row with the highest amount, ties to the lowest ``line_id`` (question 6).
+    """The row with the highest amount, ties to the lowest ``line_id``.
 
     Amounts must be ``$``, digits, ``.`` and two digits, and compare as
     numbers, so ``$9985.00`` beats ``$999.50``; ``lexical=True`` compares the
@@ -149,7 +149,7 @@ def group_count(df: DataFrame, key: str, alias: str = "count") -> DataFrame:
 
 
 def top_countries(df: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` countries with the most rows, ranked (question 7).
+    """The ``k`` countries with the most rows, ranked.
 
     Ties go to the country first in binary order, NULL last.  The counts
     are combined per partition; only ``k`` rows per partition reach the

@@ -171,7 +171,7 @@ def stress_results_merged(stress: DataFrame) -> DataFrame:
     return numbered_rows.select("merged_line", "host", "stressor", "ops_per_s", "path", "line_no")
 
 
-def write_stress_results(merged: DataFrame, per_host_path: str, merged_path: str) -> None:
+def write_stress_results(merged: DataFrame, per_host_path: str, merged_path: str, mode: str = "errorifexists") -> None:
     """Write ``<stressor> <ops_per_s>`` text per host and one ``<host> <stressor>
     <ops_per_s>`` list in ``merged_line`` order.
 
@@ -183,10 +183,10 @@ def write_stress_results(merged: DataFrame, per_host_path: str, merged_path: str
     # order and already satisfies the writer's grouping by host.
     ordered = merged.repartitionByRange("merged_line").sortWithinPartitions("host", "merged_line")
     ops = plain_number(F.col("ops_per_s"))
-    ordered.select("host", F.concat_ws(" ", "stressor", ops).alias("value")).write.mode("overwrite").partitionBy(
+    ordered.select("host", F.concat_ws(" ", "stressor", ops).alias("value")).write.mode(mode).partitionBy(
         "host"
     ).text(per_host_path)
-    ordered.select(F.concat_ws(" ", "host", "stressor", ops).alias("value")).write.mode("overwrite").text(merged_path)
+    ordered.select(F.concat_ws(" ", "host", "stressor", ops).alias("value")).write.mode(mode).text(merged_path)
 
 
 MEASUREMENT_ROWS = "array<struct<item:bigint,metric:string,setting:string,value:double>>"

@@ -61,7 +61,7 @@ def approx_distinct_words(docs: DataFrame, column: str = "text", relative_error:
     return tokens.agg(F.approx_count_distinct("word", rsd=relative_error).cast("double").alias("words_estimate"))
 
 
-def write_word_counts(counts: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``<word>\\t<count>`` lines as text files (words never hold a tab)."""
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")).write.mode(mode).text(path)
 

@@ -17,7 +17,7 @@ from tally.session import fresh_folder
 from tally.sources import export, store
 from tally.sources.tables import PURCHASE_COLUMNS, purchase_rows
 
-# --- reference SQL pieces -------------------------------------------------
+# --- equivalent SQL pieces -------------------------------------------------
 
 _OCTET_RE = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -109,14 +109,14 @@ SELECT line_id, {FAILED_RULES_SQL} AS failed_rules, len({FAILED_RULES_SQL}) = 0
 
 
 def find_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking any rule (question 9), written as headerless CSV files and read back.
+    """Rows breaking any rule, written as headerless CSV files and read back.
 
     The export is lossless, so reading it back returns the anomalies without
     scanning and validating the whole table a second time.
     """
     anomalies = audit.find_anomalies(purchase_rows(spark, data_dir))
     target = fresh_folder(spark, "anomalies")
-    export.write_delimited_csv(anomalies, target)
+    export.write_delimited_csv(anomalies, target, mode="overwrite")
     schema = export.text_schema(list(PURCHASE_COLUMNS), long_columns=("line_id",))
     return export.read_delimited_csv(spark, target, schema)
 
@@ -125,7 +125,7 @@ FIND_ANOMALIES_SQL = f"SELECT * FROM purchase_rows WHERE NOT ({ALL_RULES_HOLD_SQ
 
 
 def count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of rows breaking at least one rule (question 9)."""
+    """Number of rows breaking at least one rule."""
     return audit.count_anomalies(purchase_rows(spark, data_dir))
 
 
@@ -197,7 +197,7 @@ STORE_PURCHASES_SQL = (
 def purchase_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export purchases as header CSV files and read them back as text."""
     target = fresh_folder(spark, "purchase_csv")
-    export.write_header_csv(purchase_rows(spark, data_dir), target)
+    export.write_header_csv(purchase_rows(spark, data_dir), target, mode="overwrite")
     schema = export.text_schema(list(PURCHASE_COLUMNS), long_columns=("line_id",))
     return export.read_header_csv(spark, target, schema)
 
@@ -208,7 +208,7 @@ PURCHASE_CSV_ROUNDTRIP_SQL = "SELECT * FROM purchase_rows"
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export purchases as header CSV files and read them back with inferred types."""
     target = fresh_folder(spark, "purchase_csv_inferred")
-    export.write_header_csv(purchase_rows(spark, data_dir), target)
+    export.write_header_csv(purchase_rows(spark, data_dir), target, mode="overwrite")
     return export.read_csv_inferred(spark, target)
 
 

@@ -49,7 +49,7 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished CPU runs; ``max_prime,seconds`` pairs are also written per source file."""
     runs = ops.cpu_runs(log_files(spark, data_dir))
-    ops.write_cpu_pairs(runs, fresh_folder(spark, "cpu_pairs"))
+    ops.write_cpu_pairs(runs, fresh_folder(spark, "cpu_pairs"), mode="overwrite")
     return runs
 
 
@@ -117,7 +117,7 @@ def stress_results_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress results of all hosts merged into one numbered list, also written as text."""
     merged = summaries.stress_results_merged(ops.stress_metrics(log_files(spark, data_dir)))
     folder = fresh_folder(spark, "stress_results")
-    summaries.write_stress_results(merged, f"{folder}/per_host", f"{folder}/merged")
+    summaries.write_stress_results(merged, f"{folder}/per_host", f"{folder}/merged", mode="overwrite")
     return merged.select("merged_line", "host", "stressor", "ops_per_s")
 
 
@@ -199,7 +199,7 @@ def approx_run_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_medians(summaries.distinct_results(measurements(spark, data_dir)), _GROUP)
 
 
-# --- reference SQL ----------------------------------------------------------------
+# --- equivalent SQL ----------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the tables as views.  Lines
 # are unnested and context is carried with window functions, an independent
 # formulation of the array-based parsers above.

@@ -14,7 +14,7 @@ from tally.session import fresh_folder
 from tally.sources.tables import PURCHASE_FIELDS, purchase_rows
 
 SEGMENT = {"gender": "Female", "country": "CA", "zone": "zone7"}
-"""The customer segment of question 5: female buyers in Canada, zone 7."""
+"""The customer segment of the segment queries: female buyers in Canada, zone 7."""
 
 # A strict date: exactly yyyy-MM-dd naming a real calendar day.
 STRICT_DATE_SQL = (
@@ -24,7 +24,7 @@ STRICT_DATE_SQL = (
 
 
 def count_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct members (question 1)."""
+    """Distinct members."""
     return ops.count_members(purchase_rows(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ FROM purchase_rows
 
 
 def first_purchase_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earliest strict purchase date (question 2)."""
+    """Earliest strict purchase date."""
     return ops.first_purchase_date(purchase_rows(spark, data_dir))
 
 
@@ -43,7 +43,7 @@ FIRST_PURCHASE_DATE_SQL = f"SELECT min({STRICT_DATE_SQL}) AS first_date FROM pur
 
 
 def distinct_card_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct card types (question 3)."""
+    """Distinct card types."""
     return ops.distinct_values(purchase_rows(spark, data_dir), "card_type")
 
 
@@ -51,7 +51,7 @@ DISTINCT_CARD_TYPES_SQL = "SELECT DISTINCT card_type FROM purchase_rows"
 
 
 def count_current_vips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members whose latest purchase is VIP (question 4)."""
+    """Members whose latest purchase is VIP."""
     return ops.count_current_vips(purchase_rows(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ SELECT CAST(count(*) FILTER (WHERE vip = 'true') AS BIGINT) AS vip_members FROM
 
 
 def count_segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct female members buying in Canada in zone 7 (question 5)."""
+    """Distinct female members buying in Canada in zone 7."""
     return ops.count_segment_members(purchase_rows(spark, data_dir), **SEGMENT)
 
 
@@ -82,7 +82,7 @@ FROM purchase_rows WHERE gender = 'Female' AND country = 'CA' AND zone = 'zone7'
 
 
 def segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the question 5 segment, unchanged."""
+    """The rows of the customer segment, unchanged."""
     return ops.segment_filter(purchase_rows(spark, data_dir), **SEGMENT)
 
 
@@ -92,7 +92,7 @@ SELECT * FROM purchase_rows WHERE gender = 'Female' AND country = 'CA' AND zone
 
 
 def most_expensive_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product and amount of the most expensive purchase (question 6)."""
+    """Product and amount of the most expensive purchase."""
     return ops.most_expensive(purchase_rows(spark, data_dir))
 
 
@@ -106,7 +106,7 @@ LIMIT 1
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three countries with the most purchase rows (question 7)."""
+    """The three countries with the most purchase rows."""
     return ops.top_countries(purchase_rows(spark, data_dir), 3)
 
 

@@ -91,7 +91,7 @@ def request_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.request_stream(spark, request_files(data_dir))
     query = ingest.start_running_counts(ingest.verdict_counts(stream), f"{folder}/table", f"{folder}/checkpoint")
     ingest.run_to_end([query])
-    return spark.read.parquet(f"{folder}/table")
+    return ingest.read_running_counts(spark, f"{folder}/table")
 
 
 REQUEST_VERDICT_COUNTS_SQL = f"SELECT verdict, CAST(count(*) AS BIGINT) AS requests FROM ({GATE_REQUESTS_SQL}) GROUP BY verdict"
@@ -105,10 +105,10 @@ def stream_purchases_per_country(spark: SparkSession, data_dir: str) -> DataFram
         ingest.stored_country_counts(stream), f"{folder}/table", f"{folder}/checkpoint"
     )
     ingest.run_to_end([query])
-    return spark.read.parquet(f"{folder}/table").select("country", F.col("purchases").cast("bigint"))
+    return ingest.read_running_counts(spark, f"{folder}/table").select("country", F.col("purchases").cast("bigint"))
 
 
-# --- reference SQL for the decoded feed ----------------------------------------
+# --- equivalent SQL for the decoded feed ----------------------------------------
 
 _SPLIT_FIELDS_SQL = ", ".join(f"nullif(f[{i + 2}], '') AS {c}" for i, c in enumerate(PURCHASE_FIELDS))
 

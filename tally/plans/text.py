@@ -12,7 +12,7 @@ from tally.sources.tables import documents
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every whitespace-separated word, written to a folder and read back."""
     target = fresh_folder(spark, "word_counts")
-    ops.write_word_counts(ops.word_count(documents(spark, data_dir)), target)
+    ops.write_word_counts(ops.word_count(documents(spark, data_dir)), target, mode="overwrite")
     return ops.read_word_counts(spark, target)
 
 

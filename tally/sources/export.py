@@ -45,8 +45,11 @@ def text_schema(columns: list[str], long_columns: tuple[str, ...] = ()) -> Struc
     )
 
 
-def write_header_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as comma-separated files with one header line each."""
+def write_header_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as comma-separated files with one header line each.
+
+    An existing ``path`` is refused unless the caller passes another ``mode``.
+    """
     df.write.mode(mode).options(**CSV_WRITE).option("header", "true").csv(path)
 
 
@@ -66,7 +69,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ).option("header", "true").option("inferSchema", "true").csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Headerless delimited text, one line per row; NULL is written as empty text.
 
     Values are written as they are, without quoting, like a report printed
@@ -76,7 +79,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_delimited_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_delimited_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless comma-separated files; values holding commas, quotes or
     line breaks are quoted so every row reads back whole."""
     df.write.mode(mode).options(**CSV_WRITE).option("header", "false").csv(path)

@@ -110,18 +110,33 @@ def start_ingest(
     return [stored, quarantined]
 
 
+PUBLISHED_BATCH = "batch_id"
+"""Partition column of a published running-count table: the micro-batch id."""
+
+
 def _publish_complete(table: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch holds the complete counts; replacing the table is idempotent.
-        batch.write.mode("overwrite").parquet(table)
+        # Each micro-batch holds the complete counts and gets its own folder; a
+        # replayed batch rewrites only the folder this query made for that id.
+        batch.write.mode("overwrite").parquet(f"{table}/{PUBLISHED_BATCH}={batch_id}")
 
     return publish
 
 
+def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The latest published counts of a running-count table."""
+    versions = spark.read.parquet(table)
+    latest = versions.agg(F.max(PUBLISHED_BATCH)).first()[0]
+    return versions.where(F.col(PUBLISHED_BATCH) == latest).drop(PUBLISHED_BATCH)
+
+
 def start_running_counts(
     counts: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"
 ) -> StreamingQuery:
-    """Keep an aggregated stream's totals in state and publish them as a table."""
+    """Keep an aggregated stream's totals in state and publish them as a table.
+
+    Read the current counts with :func:`read_running_counts`.
+    """
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)

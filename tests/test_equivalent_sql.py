@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL.
+"""Every query that has equivalent SQL returns the same rows as that SQL.
 
 Queries and their SQL sit side by side in the plan modules: a function
 ``name(spark, data_dir)`` and a constant ``NAME_SQL``.  Both run over the
@@ -31,13 +31,13 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
-def test_every_plan_module_has_reference_sql():
+def test_plan_modules_carry_equivalent_sql():
     assert len(PAIRS) >= 70
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS)
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_equivalent_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     got = [tuple(r) for r in query(spark, data_dir).collect()]
     expected = duck_views(data_dir).execute(sql).fetchall()

@@ -49,7 +49,7 @@ def test_running_counts_survive_restart(spark, data_root, tmp_path):
     for pattern in (f"{feed}/part-0/*.parquet", f"{feed}/part-0/*.parquet", f"{feed}/part-*/*.parquet"):
         stream = ingest.request_stream(spark, pattern)
         ingest.run_to_end([ingest.start_running_counts(ingest.verdict_counts(stream), table, checkpoint)])
-    got = {r["verdict"]: r["requests"] for r in spark.read.parquet(table).collect()}
+    got = {r["verdict"]: r["requests"] for r in ingest.read_running_counts(spark, table).collect()}
     batch = requests.gate_requests(spark.read.parquet(table_path(data_dir, "request_lines")))
     expected = {r["verdict"]: r["count"] for r in batch.groupBy("verdict").count().collect()}
     assert got == expected
