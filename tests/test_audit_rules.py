@@ -15,6 +15,7 @@ from tally.sources.tables import PURCHASE_FIELDS
 
 RAW_SCHEMA = StructType([StructField("line_id", LongType())] + [StructField(c, StringType()) for c in PURCHASE_FIELDS])
 
+# A made-up purchase that passes every rule; tests change one field at a time.
 VALID_ROW = {
     "member_id": "100042",
     "date": "2012-03-04",

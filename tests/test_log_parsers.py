@@ -8,6 +8,7 @@ import pytest
 
 from tally.operators import logs, summaries
 
+# The log bodies below are made up for the tests, in the shape the tools print.
 CPU_LOG = """stray line before any header
     total time:                          1.5000s
 sysbench 0.4.12:  multi-threaded system evaluation benchmark

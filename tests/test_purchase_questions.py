@@ -14,6 +14,7 @@ SCHEMA = StructType([StructField("line_id", LongType())] + [StructField(c, Strin
 
 
 def table(spark, rows: list[dict]):
+    """A purchase table from made-up rows; missing fields are NULL."""
     base = {c: None for c in PURCHASE_FIELDS}
     return spark.createDataFrame(
         [tuple([i] + [dict(base, **r)[c] for c in PURCHASE_FIELDS]) for i, r in enumerate(rows)], SCHEMA

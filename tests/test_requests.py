@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tally.operators import requests
 from tally.sources.tables import PURCHASE_FIELDS
 
+# Request lines made up for the tests.
 GOOD = "INSERT,104217,2012-03-04,CA,Female,192.0.2.7,1234.50,true,330007,visa,123-45-6789,zone7"
 
 LINES = [
