@@ -1,0 +1,16 @@
+"""Array helpers that stay inside whole-stage code generation."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def non_null(*values: Column) -> Column:
+    """``array<string>`` of the non-NULL values, in order.
+
+    The values must be distinct (labels such as rule names).  Written with
+    ``array_except`` rather than ``array_compact``, which becomes a lambda
+    ``filter`` evaluated element by element outside generated code.
+    """
+    return F.array_except(F.array(*values), F.array(F.lit(None).cast("string")))

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegerType, StringType
 
+from tally.functions.arrays import non_null
+
 AMOUNT_TYPE = DecimalType(12, 2)
 
 STORED_TYPES: dict[str, DataType] = {
@@ -95,7 +97,7 @@ def violation(column: str, value: Column | None = None) -> Column:
 def violations(values: dict[str, Column] | None = None) -> Column:
     """All constraints a row breaks, in column order; empty when storable."""
     values = values or {}
-    return F.array_compact(F.array(*[violation(c, values.get(c)) for c in STORED_TYPES]))
+    return non_null(*[violation(c, values.get(c)) for c in STORED_TYPES])
 
 
 def typed_columns(values: dict[str, Column] | None = None) -> list[Column]:

@@ -9,13 +9,17 @@ WHITESPACE = "[ \t\n\r\f]+"
 """Word separators: runs of space, tab, line feed, carriage return, form feed."""
 
 
-def words(text: Column) -> Column:
-    """``array<string>`` of maximal runs of non-separator characters.
-
-    Case and punctuation are kept; other characters (non-breaking spaces,
-    vertical tabs) belong to words.  NULL text gives an empty array.
+def word_pieces(text: Column) -> Column:
+    """``array<string>`` of the pieces between separator runs.
+
+    The words are the non-empty pieces: maximal runs of characters other
+    than the separators, with case and punctuation kept (non-breaking
+    spaces and vertical tabs belong to words).  A text starting or ending
+    with a separator also gives an empty piece, which callers drop after
+    exploding (a plain filter in generated code rather than a lambda).  NULL text gives an
+    empty array.
     """
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITESPACE, -1), lambda w: w != "")
+    return F.split(F.coalesce(text, F.lit("")), WHITESPACE, -1)
 
 
 def space_tokens(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import conform
+from tally.functions.arrays import non_null
 from tally.functions.rules import audit_rules, rule
 from tally.sources.tables import PURCHASE_FIELDS
 
@@ -19,7 +20,7 @@ from tally.sources.tables import PURCHASE_FIELDS
 def failed_rules(rules: dict[str, Column] | None = None) -> Column:
     """``array<string>`` naming the broken rules, in rule order, without repeats."""
     rules = rules or audit_rules()
-    return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()]))
+    return non_null(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()])
 
 
 def validate_rows(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:

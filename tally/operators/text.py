@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.tokens import space_tokens, words
+from tally.functions.tokens import space_tokens, word_pieces
 from tally.operators.ordering import number_rows, top_k
 
 
+def words(docs: DataFrame, column: str = "text") -> DataFrame:
+    """One row per word occurrence: ``word``."""
+    pieces = docs.select(F.explode(word_pieces(F.col(column))).alias("word"))
+    return pieces.where(F.col("word") != "")
+
+
 def word_count(docs: DataFrame, column: str = "text") -> DataFrame:
     """``word, count`` over all texts; words are runs of non-white-space characters."""
-    tokens = docs.select(F.explode(words(F.col(column))).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return words(docs, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def space_token_count(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -57,8 +62,9 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_distinct_words(docs: DataFrame, column: str = "text", relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words."""
-    tokens = docs.select(F.explode(words(F.col(column))).alias("word"))
-    return tokens.agg(F.approx_count_distinct("word", rsd=relative_error).cast("double").alias("words_estimate"))
+    return words(docs, column).agg(
+        F.approx_count_distinct("word", rsd=relative_error).cast("double").alias("words_estimate")
+    )
 
 
 def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
