@@ -13,6 +13,7 @@ batch.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,21 +114,38 @@ def start_ingest(
 PUBLISHED_BATCH = "batch_id"
 """Partition column of a published running-count table: the micro-batch id."""
 
+PUBLISHED_ATTEMPT = "attempt"
+"""Partition column naming one write attempt of a micro-batch."""
+
 
 def _publish_complete(table: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch holds the complete counts and gets its own folder; a
-        # replayed batch rewrites only the folder this query made for that id.
-        batch.write.mode("overwrite").parquet(f"{table}/{PUBLISHED_BATCH}={batch_id}")
+        # Each micro-batch holds the complete counts.  Every attempt writes a
+        # folder of its own, so a batch replayed after a restart adds a copy
+        # and never deletes earlier output; a crashed attempt leaves no data
+        # files and is invisible to readers.
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{table}/{PUBLISHED_BATCH}={batch_id}/{PUBLISHED_ATTEMPT}={attempt}")
 
     return publish
 
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published counts of a running-count table."""
+    """The latest published counts of a running-count table.
+
+    The newest micro-batch wins; its complete attempts hold the same counts,
+    so one of them is read.
+    """
     versions = spark.read.parquet(table)
-    latest = versions.agg(F.max(PUBLISHED_BATCH)).first()[0]
-    return versions.where(F.col(PUBLISHED_BATCH) == latest).drop(PUBLISHED_BATCH)
+    latest = versions.groupBy(PUBLISHED_BATCH).agg(F.min(PUBLISHED_ATTEMPT).alias("first_attempt"))
+    newest = latest.orderBy(F.col(PUBLISHED_BATCH).desc()).limit(1)
+    chosen = newest.select(
+        F.col(PUBLISHED_BATCH).alias("_batch"), F.col("first_attempt").alias("_attempt")
+    )
+    picked = versions.join(
+        chosen, (F.col(PUBLISHED_BATCH) == F.col("_batch")) & (F.col(PUBLISHED_ATTEMPT) == F.col("_attempt"))
+    )
+    return picked.drop(PUBLISHED_BATCH, PUBLISHED_ATTEMPT, "_batch", "_attempt")
 
 
 def start_running_counts(
