@@ -77,3 +77,12 @@ def test_min_after_matches_a_suffix_scan(spark):
         expected[name] = smallest
         smallest = v if smallest is None else min(smallest, v)
     assert got == expected
+
+
+def test_inferred_csv_scan_types_clean_columns(spark, tmp_path):
+    # Made-up export rows with clean values in every column.
+    rows = [(1, "100042", "2012-03-04", "CA", "$12.50", "true"), (2, "100043", "2013-01-31", "GB", "$999.99", "false")]
+    df = spark.createDataFrame(rows, "line_id bigint, member_id string, date string, country string, amount string, vip string")
+    export.write_header_csv(df, str(tmp_path / "csv"))
+    types = dict(export.read_csv_inferred(spark, str(tmp_path / "csv")).dtypes)
+    assert types == {"line_id": "int", "member_id": "int", "date": "date", "country": "string", "amount": "string", "vip": "boolean"}
