@@ -112,9 +112,21 @@ def quarantined_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def first_fields(lines: DataFrame, column: str = "value") -> DataFrame:
-    """The text before the first comma of each line (the whole line if none)."""
-    return lines.select(F.get(F.split(F.col(column), ",", 2), 0).alias("first_field"))
+def clean_records(lines: DataFrame, header: str, column: str = "value") -> DataFrame:
+    """Raw export lines made ready to send: the header line dropped, every
+    ``$`` removed and trailing white space stripped.
+
+    Lines equal to the header are dropped wherever they occur, so split and
+    concatenated exports work too.
+    """
+    cleaned = F.regexp_replace(F.regexp_replace(F.col(column), r"\$", ""), TRAILING_SPACE, "")
+    return lines.where(F.col(column) != header).withColumn(column, cleaned)
+
+
+def file_to_requests(lines: DataFrame, header: str, column: str = "value") -> DataFrame:
+    """The INSERT feed built from the raw lines of a purchase export file."""
+    cleaned = clean_records(lines, header, column)
+    return cleaned.withColumn(column, F.concat(F.lit(INSERT + ","), F.col(column)))
 
 
 def late_files(lines: DataFrame) -> DataFrame:

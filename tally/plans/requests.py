@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import requests as ops
+from tally.operators.delimited import first_fields
 from tally.operators.purchases import count_distinct_values, repeated_rows
 from tally.plans.audit import TYPED_SQL, VIOLATIONS_SQL
 from tally.session import fresh_folder
@@ -57,7 +58,7 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct_first_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct first comma-separated fields of the request lines."""
-    return count_distinct_values(ops.first_fields(request_lines(spark, data_dir)), "first_field", "distinct_fields")
+    return count_distinct_values(first_fields(request_lines(spark, data_dir)), "first_field", "distinct_fields")
 
 
 COUNT_DISTINCT_FIRST_FIELD_SQL = """

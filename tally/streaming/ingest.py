@@ -49,10 +49,12 @@ def request_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     Each file is read whole, so its lines keep their numbers; ``line_id`` is
     a 64-bit hash of file and line number, stable across restarts.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(F.col("_metadata.file_path").alias("source_file"), "value")
+    # wholetext must be passed to text() itself: its keyword default would
+    # override an earlier option().
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"), "value")
     text = F.regexp_replace(F.col("value"), "\r?\n\\z", "")
     lines = files.select("source_file", F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "value"))
     return lines.select(

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tally.operators import logs, summaries
+from tally.sources.files import read_log_folder, read_text_lines
 
 # The log bodies below are made up for the tests, in the shape the tools print.
 CPU_LOG = """stray line before any header
@@ -217,3 +218,21 @@ def test_stress_result_files_keep_merged_order(spark, tmp_path):
     merged_lines = lines_in_name_order(tmp_path / "merged")
     assert merged_lines == ["ha brk 1", "ha stack 12000000", "hb bigheap 0.25", "hb brk 2.5"]
     assert lines_in_name_order(tmp_path / "hosts" / "host=hb") == ["bigheap 0.25", "brk 2.5"]
+
+
+def test_log_folder_reads_whole_files_with_host(spark, tmp_path):
+    # Made-up saved logs in the folder layout of collected benchmark runs.
+    folder = tmp_path / "data" / "bench" / "hx" / "r1" / "cpu"
+    folder.mkdir(parents=True)
+    (folder / "cpu_run1").write_text(CPU_LOG)
+    other = tmp_path / "data" / "bench" / "hy" / "r2" / "cpu"
+    other.mkdir(parents=True)
+    (other / "cpu_run1").write_text(CPU_LOG_CRLF)
+    files = read_log_folder(spark, str(tmp_path / "data"))
+    assert sorted(r["host"] for r in files.collect()) == ["hx", "hy"]
+    runs = logs.cpu_runs(files)
+    assert sorted((r["host"], r["seconds"]) for r in runs.collect()) == [
+        ("hx", Decimal("1.5000")), ("hx", Decimal("28.7925")), ("hx", Decimal("114.9589")), ("hy", Decimal("3.2500"))
+    ]
+    lines = read_text_lines(spark, str(folder))
+    assert lines.count() == len(CPU_LOG.splitlines())

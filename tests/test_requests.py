@@ -6,7 +6,10 @@ from decimal import Decimal
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pyspark.sql import functions as F
+
 from tally.operators import requests
+from tally.operators.delimited import WHITESPACE_RUN, first_fields, project_fields
 from tally.sources.tables import PURCHASE_FIELDS
 
 # Request lines made up for the tests.
@@ -78,4 +81,28 @@ def test_client_feed_strips_dollars_and_trailing_space(spark):
 
 def test_first_fields(spark):
     df = spark.createDataFrame([("INSERT,a",), ("insert",), (" INSERT,b",), ("",), ("INSERT,c",)], "value string")
-    assert sorted(r[0] for r in requests.first_fields(df).distinct().collect()) == ["", " INSERT", "INSERT", "insert"]
+    assert sorted(r[0] for r in first_fields(df).distinct().collect()) == ["", " INSERT", "INSERT", "insert"]
+
+
+def test_project_fields_by_position(spark):
+    df = spark.createDataFrame([('a,"b,c",d',), ("x",), ("  one  two\tthree",)], "value string")
+    got = [tuple(r) for r in project_fields(df, {"first": 0, "third": 2}).collect()]
+    assert got == [("a", "c\""), ("x", None), ("  one  two\tthree", None)]
+    spaced = [tuple(r) for r in project_fields(df, {"second": 1}, sep=WHITESPACE_RUN).collect()]
+    assert spaced == [(None,), (None,), ("two",)]
+
+
+def test_export_file_lines_become_the_insert_feed(spark):
+    header = "member_id,date,country,gender,ip_address,amount,vip,product_id,card_type,serial,zone"
+    # Made-up export lines; the header repeats where two export files were joined.
+    lines = [header, "104217,2012-03-04,CA,Female,1.2.3.4,$1234.50,true,330007,visa,123-45-6789,zone7 \r",
+             header, "104218,2012-03-05,GB,Male,1.2.3.5,$99.00,false,330008,jcb,123-45-6780,zone1"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = [r["value"] for r in requests.file_to_requests(df, header).collect()]
+    assert got == [
+        "INSERT,104217,2012-03-04,CA,Female,1.2.3.4,1234.50,true,330007,visa,123-45-6789,zone7",
+        "INSERT,104218,2012-03-05,GB,Male,1.2.3.5,99.00,false,330008,jcb,123-45-6780,zone1",
+    ]
+    assert requests.gate_requests(requests.file_to_requests(df, header).withColumn("line_id", F.lit(1))).where(
+        "verdict = 'ok'"
+    ).count() == 2

@@ -70,3 +70,17 @@ def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
     quarantined = spark.read.parquet(paths.quarantine).collect()
     assert stored.count() == 2 and stored.select("line_id").distinct().count() == 2
     assert [(r["value"], r["reason"]) for r in quarantined] == [("DELETE,x", "bad_type")]
+
+    sink, checkpoint = str(tmp_path / "lines"), str(tmp_path / "lines-checkpoint")
+    query = (
+        ingest.request_file_stream(spark, str(feed)).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
+    )
+    query.awaitTermination()
+    numbered = sorted(
+        (r["source_file"].rsplit("/", 1)[-1], r["line_no"], r["value"][:6]) for r in spark.read.parquet(sink).collect()
+    )
+    assert numbered == [
+        ("feed-0001.req", 1, "INSERT"), ("feed-0001.req", 2, "SELECT"),
+        ("feed-0002.req", 1, "DELETE"), ("feed-0002.req", 2, "INSERT"),
+    ]
