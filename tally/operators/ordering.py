@@ -24,8 +24,9 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> Dat
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Adds ``name``: the 1-based position of every row in a total ``order``.
 
-    Rows are range-partitioned on the order and sorted within partitions,
-    so no task holds more than its share.  Each row is tagged with its
+    Rows are range-partitioned on the order (``spark.sql.shuffle.partitions``
+    ranges, which adaptive execution may merge into fewer contiguous ones)
+    and sorted within partitions, so no task holds more than its share.  Each row is tagged with its
     partition and index; the tagged rows are checkpointed to the shared
     checkpoint folder so that a re-run after a lost executor sees the same
     tags.  Partition sizes (one row per partition) give each partition its
@@ -34,9 +35,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     positions to be reproducible.
     """
     shared_root(df.sparkSession)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(partitions, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -65,8 +65,7 @@ def min_after(df: DataFrame, order: list[Column], value: str, name: str) -> Data
     range partition.
     """
     shared_root(df.sparkSession)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    tagged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     following = Window.partitionBy("_part").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     within = tagged.withColumn("_in_part", F.min(value).over(following))
     later_parts = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)

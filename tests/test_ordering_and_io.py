@@ -25,13 +25,17 @@ def test_number_rows_matches_a_sorted_enumeration(spark):
 
 def test_number_rows_does_not_depend_on_partition_count(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("x"))
-    first = {r["x"]: r["p"] for r in number_rows(df, [F.col("x")], "p").collect()}
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        second = {r["x"]: r["p"] for r in number_rows(df.repartition(5), [F.col("x")], "p").collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert first == second == {x: x + 1 for x in range(1000)}
+    expected = {x: x + 1 for x in range(1000)}
+    assert {r["x"]: r["p"] for r in number_rows(df, [F.col("x")], "p").collect()} == expected
+    for partitions in ("3", "200"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            got = {r["x"]: r["p"] for r in number_rows(df.repartition(5), [F.col("x")], "p").collect()}
+            later = {r["x"]: r["m"] for r in min_after(df, [F.col("x")], "x", "m").collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert got == expected
+        assert later == {x: (x + 1 if x < 999 else None) for x in range(1000)}
 
 
 def test_top_k_of_fewer_rows(spark):
