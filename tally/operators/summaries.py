@@ -271,3 +271,16 @@ def write_rate_ranking(writes: DataFrame) -> DataFrame:
         writes, ["host"], [F.count(F.lit(1)).alias("runs")], {"median_mb_per_s": F.col("mb_per_s")}, materialize=True
     )
     return rank_within(medians, [], -F.col("median_mb_per_s"))
+
+
+def stress_rate_envelope(stress: DataFrame) -> DataFrame:
+    """Per host and stressor: runs and the minimum, maximum and median rate."""
+    aggregates = [
+        F.count(F.lit(1)).alias("runs"),
+        F.min("ops_per_s").alias("min_ops_per_s"),
+        F.max("ops_per_s").alias("max_ops_per_s"),
+    ]
+    envelope = aggregate_with_medians(
+        stress, ["host", "stressor"], aggregates, {"median_ops_per_s": F.col("ops_per_s")}, materialize=True
+    )
+    return envelope.select("host", "stressor", "runs", "min_ops_per_s", "max_ops_per_s", "median_ops_per_s")

@@ -136,6 +136,11 @@ def network_speed_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.network_speed_medians(ops.network_speeds(log_files(spark, data_dir)))
 
 
+def stress_rate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and median stress rate per host and stressor."""
+    return summaries.stress_rate_envelope(ops.stress_metrics(log_files(spark, data_dir)))
+
+
 def write_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts ranked by median dd write rate."""
     return summaries.write_rate_ranking(ops.write_throughput(log_files(spark, data_dir)))
@@ -495,3 +500,9 @@ WRITE_RATE_RANKING_SQL = f"""
 SELECT host, runs, median_mb_per_s, CAST(rank() OVER (ORDER BY median_mb_per_s DESC) AS INTEGER) AS rank
 FROM (SELECT host, count(*) AS runs, median(mb_per_s) AS median_mb_per_s FROM ({WRITE_THROUGHPUT_SQL}) GROUP BY host)
 """
+
+STRESS_RATE_ENVELOPE_SQL = f"""
+SELECT host, stressor, count(*) AS runs, min(ops_per_s) AS min_ops_per_s, max(ops_per_s) AS max_ops_per_s,
+       median(ops_per_s) AS median_ops_per_s
+FROM ({STRESS_METRICS_SQL}) GROUP BY host, stressor
+"""
