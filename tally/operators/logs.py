@@ -482,6 +482,27 @@ def speed_items(ctx: dict[str, Column]) -> Column:
     return F.filter(runs, lambda r: r["download_mbit"].isNotNull() | r["upload_mbit"].isNotNull())
 
 
+def speed_test_failures(files: DataFrame) -> DataFrame:
+    """Per host: speed-test runs started, runs without any result, and their share.
+
+    Each file's runs are counted inside its row; the per-file counts are
+    then summed per host with a partial aggregation.
+    """
+    ctx = speed_context(F.col("lines"))
+    speed = with_context(in_folder(files, "speed", "speed2"), ctx, "path", "host")
+    per_file = speed.select(
+        "host",
+        F.size("runs").cast("bigint").alias("started"),
+        F.size(speed_items(columns(ctx))).cast("bigint").alias("finished"),
+    )
+    per_host = per_file.groupBy("host").agg(
+        F.sum("started").alias("runs"), F.sum(F.col("started") - F.col("finished")).alias("failed_runs")
+    )
+    return per_host.withColumn(
+        "failure_share", F.when(F.col("runs") > 0, F.col("failed_runs") / F.col("runs"))
+    )
+
+
 def network_speeds(files: DataFrame) -> DataFrame:
     """Speed-test runs: ``path, host, run, ping_ms, download_mbit, upload_mbit``."""
     ctx = speed_context(F.col("lines"))

@@ -213,6 +213,17 @@ def repeated_rows(df: DataFrame, fields: list[str], key: str = "line_id") -> Dat
     return groups.where(F.col("copies") > 1).select(f"first_{key}", "copies")
 
 
+def member_activity_span(df: DataFrame) -> DataFrame:
+    """Per member with a strict date: first and last purchase date, the days
+    between them and the rows with a strict date."""
+    spans = strict_dated(df).groupBy("member_id").agg(
+        F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return spans.withColumn("active_days", F.datediff("last_date", "first_date"))
+
+
 def members_with_several_countries(df: DataFrame) -> DataFrame:
     """Members recorded in more than one country.
 

@@ -141,6 +141,11 @@ def stress_rate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.stress_rate_envelope(ops.stress_metrics(log_files(spark, data_dir)))
 
 
+def speed_test_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, speed-test runs started, runs without a result and their share."""
+    return ops.speed_test_failures(log_files(spark, data_dir))
+
+
 def write_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts ranked by median dd write rate."""
     return summaries.write_rate_ranking(ops.write_throughput(log_files(spark, data_dir)))
@@ -506,3 +511,16 @@ SELECT host, stressor, count(*) AS runs, min(ops_per_s) AS min_ops_per_s, max(op
        median(ops_per_s) AS median_ops_per_s
 FROM ({STRESS_METRICS_SQL}) GROUP BY host, stressor
 """
+
+SPEED_TEST_FAILURE_RATE_SQL = f"""
+WITH started AS (
+  SELECT host, count(*) AS runs FROM ({_tool_lines('speed|speed2')})
+  WHERE line = 'Retrieving speedtest.net configuration...' GROUP BY host
+),
+finished AS (SELECT host, count(*) AS n FROM ({NETWORK_SPEEDS_SQL}) GROUP BY host),
+hosts AS (SELECT DISTINCT host FROM log_files WHERE regexp_matches(path, '/(speed|speed2)/'))
+SELECT h.host, CAST(coalesce(s.runs, 0) AS BIGINT) AS runs,
+       CAST(coalesce(s.runs, 0) - coalesce(f.n, 0) AS BIGINT) AS failed_runs,
+       CASE WHEN coalesce(s.runs, 0) > 0 THEN (coalesce(s.runs, 0) - coalesce(f.n, 0)) / s.runs END AS failure_share
+FROM hosts h LEFT JOIN started s USING (host) LEFT JOIN finished f USING (host)
+"""

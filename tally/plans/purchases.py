@@ -212,3 +212,16 @@ SELECT member_id, list_sort(list(country)) AS countries, CAST(sum(n) AS BIGINT)
   WHERE member_id IS NOT NULL AND country IS NOT NULL GROUP BY member_id, country
 ) GROUP BY member_id HAVING count(*) > 1
 """
+
+
+def member_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase date per member, with the days between them."""
+    return ops.member_activity_span(purchase_rows(spark, data_dir))
+
+
+MEMBER_ACTIVITY_SPAN_SQL = f"""
+SELECT member_id, min(d) AS first_date, max(d) AS last_date, count(*) AS rows,
+       CAST(max(d) - min(d) AS INTEGER) AS active_days
+FROM (SELECT member_id, {STRICT_DATE_SQL} AS d FROM purchase_rows)
+WHERE member_id IS NOT NULL AND d IS NOT NULL GROUP BY member_id
+"""
