@@ -236,3 +236,8 @@ def test_log_folder_reads_whole_files_with_host(spark, tmp_path):
     ]
     lines = read_text_lines(spark, str(folder))
     assert lines.count() == len(CPU_LOG.splitlines())
+
+
+def test_speed_test_failures_count_runs_without_results(files):
+    got = [tuple(r) for r in logs.speed_test_failures(files).collect()]
+    assert got == [("h3", 3, 1, 1 / 3)]

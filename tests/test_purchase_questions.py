@@ -127,3 +127,18 @@ def test_approx_members_is_close_to_exact(spark):
 def test_most_expensive_in_text_order(spark):
     df = table(spark, [{"product_id": "330001", "amount": "$999.50"}, {"product_id": "330002", "amount": "$9985.00"}])
     assert purchases.most_expensive(df, lexical=True).first()["product_id"] == "330001"
+
+
+def test_member_activity_span_uses_strict_dates_only(spark):
+    df = table(
+        spark,
+        [
+            {"member_id": "A", "date": "2010-01-01"},
+            {"member_id": "A", "date": "2010-03-01"},
+            {"member_id": "A", "date": "2011-02-30"},
+            {"member_id": "B", "date": "2012-1-1"},
+            {"member_id": None, "date": "2012-01-01"},
+        ],
+    )
+    got = [tuple(r) for r in purchases.member_activity_span(df).collect()]
+    assert got == [("A", datetime.date(2010, 1, 1), datetime.date(2010, 3, 1), 2, 59)]
