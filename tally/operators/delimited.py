@@ -23,6 +23,16 @@ def project_fields(lines: DataFrame, positions: dict[str, int], sep: str = ",",
     return lines.select(*[F.get(parts, i).alias(name) for name, i in positions.items()])
 
 
+def count_distinct_field(lines: DataFrame, position: int = 0, sep: str = ",", column: str = "value") -> DataFrame:
+    """``distinct_fields``: distinct values of one field of the lines (NULL, for
+    lines too short to have it, counts as one value)."""
+    field = project_fields(lines, {"field": position}, sep, column)
+    counted = field.agg(
+        (F.count_distinct("field") + F.max(F.col("field").isNull().cast("int"))).cast("bigint").alias("distinct_fields")
+    )
+    return counted.select(F.coalesce("distinct_fields", F.lit(0)).cast("bigint").alias("distinct_fields"))
+
+
 def first_fields(lines: DataFrame, column: str = "value") -> DataFrame:
     """The text before the first comma of each line (the whole line if none)."""
     return lines.select(F.get(F.split(F.col(column), ",", 2), 0).alias("first_field"))

@@ -73,6 +73,23 @@ def _newest_first_key() -> Column:
     return F.struct(F.col("purchase_date"), (-F.col("line_id")).alias("neg_line_id"))
 
 
+def latest_per_key(df: DataFrame, key: str, order: str, tiebreak: str, columns: list[str] | None = None) -> DataFrame:
+    """Each key's row with the greatest ``order``, ties to the lowest ``tiebreak``.
+
+    Rows with a NULL ``order`` never win over rows with one.  ``max_by`` in
+    a ``groupBy`` keeps one candidate per key on every executor before the
+    shuffle.  ``tiebreak`` must be numeric.
+    """
+    columns = columns or list(df.columns)
+    ranking = F.struct(F.col(order).isNotNull(), F.col(order), (-F.col(tiebreak)).alias("neg_tiebreak"))
+    payload = F.struct(*[F.col(c) for c in columns])
+    return (
+        df.groupBy(key)
+        .agg(F.max_by(payload, ranking).alias("latest"))
+        .select(*[F.col("latest")[c].alias(c) for c in columns])
+    )
+
+
 def latest_per_member(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each member's newest row: greatest strict date, ties to the lowest ``line_id``.
 

@@ -88,3 +88,12 @@ def write_delimited_csv(df: DataFrame, path: str, mode: str = "errorifexists") -
 def read_delimited_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headerless files written by :func:`write_delimited_csv`."""
     return spark.read.options(**CSV_READ).option("header", "false").schema(schema).csv(path)
+
+
+def read_csv_raw(spark: SparkSession, path: str, long_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Header CSV files with every column as text (the named ones as long).
+
+    Column names come from the header of the first file; nothing is inferred.
+    """
+    header = spark.read.options(**CSV_READ).option("header", "true").csv(path).columns
+    return read_header_csv(spark, path, text_schema(header, long_columns))

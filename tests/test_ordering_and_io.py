@@ -90,3 +90,11 @@ def test_inferred_csv_scan_types_clean_columns(spark, tmp_path):
     export.write_header_csv(df, str(tmp_path / "csv"))
     types = dict(export.read_csv_inferred(spark, str(tmp_path / "csv")).dtypes)
     assert types == {"line_id": "int", "member_id": "int", "date": "date", "country": "string", "amount": "string", "vip": "boolean"}
+
+
+def test_raw_csv_scan_keeps_text(spark, tmp_path):
+    df = spark.createDataFrame([(1, "007", "2012-03-04")], "line_id bigint, code string, day string")
+    export.write_header_csv(df, str(tmp_path / "csv"))
+    back = export.read_csv_raw(spark, str(tmp_path / "csv"), long_columns=("line_id",))
+    assert back.dtypes == [("line_id", "bigint"), ("code", "string"), ("day", "string")]
+    assert [tuple(r) for r in back.collect()] == [(1, "007", "2012-03-04")]

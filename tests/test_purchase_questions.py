@@ -142,3 +142,12 @@ def test_member_activity_span_uses_strict_dates_only(spark):
     )
     got = [tuple(r) for r in purchases.member_activity_span(df).collect()]
     assert got == [("A", datetime.date(2010, 1, 1), datetime.date(2010, 3, 1), 2, 59)]
+
+
+def test_latest_per_key_is_generic(spark):
+    df = spark.createDataFrame(
+        [("k", 1, 5, "a"), ("k", 2, 5, "b"), ("k", None, 9, "c"), ("j", None, 1, "d")],
+        "key string, version int, seq bigint, payload string",
+    )
+    got = sorted(tuple(r) for r in purchases.latest_per_key(df, "key", "version", "seq").collect())
+    assert got == [("j", None, 1, "d"), ("k", 2, 5, "b")]

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from tally.operators import requests
-from tally.operators.delimited import WHITESPACE_RUN, first_fields, project_fields
+from tally.operators.delimited import WHITESPACE_RUN, count_distinct_field, first_fields, project_fields
 from tally.sources.tables import PURCHASE_FIELDS
 
 # Request lines made up for the tests.
@@ -106,3 +106,9 @@ def test_export_file_lines_become_the_insert_feed(spark):
     assert requests.gate_requests(requests.file_to_requests(df, header).withColumn("line_id", F.lit(1))).where(
         "verdict = 'ok'"
     ).count() == 2
+
+
+def test_count_distinct_field_by_position(spark):
+    df = spark.createDataFrame([("a,x",), ("b,x",), ("c",), ("d,y",)], "value string")
+    assert count_distinct_field(df, 0).first()["distinct_fields"] == 4
+    assert count_distinct_field(df, 1).first()["distinct_fields"] == 3
