@@ -568,6 +568,19 @@ def ping_rtts(files: DataFrame) -> DataFrame:
     )
 
 
+def ping_loss_by_node(files: DataFrame) -> DataFrame:
+    """Per database node: probe files, files without a round-trip summary
+    (every ping lost) and their share."""
+    probes = with_lines(files.where(F.col("path").startswith("/data/probe/")))
+    node = F.regexp_replace(F.regexp_extract(F.col("path"), r"([^/]*)\z", 1), r"\.txt\z", "")
+    lost = F.size(_headers(F.col("lines"), RTT_LINE, "double", group=2)) == 0
+    per_file = probes.select(node.alias("node"), lost.alias("lost"))
+    per_node = per_file.groupBy("node").agg(
+        F.count(F.lit(1)).alias("probes"), F.count_if("lost").cast("bigint").alias("lost_probes")
+    )
+    return per_node.withColumn("loss_share", F.col("lost_probes") / F.col("probes"))
+
+
 def fastest_node(rtts: DataFrame) -> DataFrame:
     """The node with the lowest average round-trip time per probe round.
 

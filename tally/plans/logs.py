@@ -93,6 +93,11 @@ def ping_rtts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ping_rtts(log_files(spark, data_dir))
 
 
+def ping_loss_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per database node, probes where every ping was lost and their share."""
+    return ops.ping_loss_by_node(log_files(spark, data_dir))
+
+
 def fastest_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest database node of each probe round."""
     return ops.fastest_node(ops.ping_rtts(log_files(spark, data_dir)))
@@ -524,3 +529,15 @@ SELECT h.host, CAST(coalesce(s.runs, 0) AS BIGINT) AS runs,
        CASE WHEN coalesce(s.runs, 0) > 0 THEN (coalesce(s.runs, 0) - coalesce(f.n, 0)) / s.runs END AS failure_share
 FROM hosts h LEFT JOIN started s USING (host) LEFT JOIN finished f USING (host)
 """
+
+PING_LOSS_BY_NODE_SQL = f"""
+SELECT regexp_replace(regexp_extract(path, '[^/]*$'), '\\.txt$', '') AS node, count(*) AS probes,
+       CAST(count(*) FILTER (WHERE summaries = 0) AS BIGINT) AS lost_probes,
+       count(*) FILTER (WHERE summaries = 0) / count(*) AS loss_share
+FROM (
+  SELECT f.path, count(l.line_no) AS summaries
+  FROM (SELECT path FROM log_files WHERE starts_with(path, '/data/probe/')) f
+  LEFT JOIN (SELECT path, line_no FROM ({LOG_LINES_SQL}) WHERE regexp_matches(line, '{_RTT_RE}')) l USING (path)
+  GROUP BY f.path
+) GROUP BY 1
+"""

@@ -241,3 +241,8 @@ def test_log_folder_reads_whole_files_with_host(spark, tmp_path):
 def test_speed_test_failures_count_runs_without_results(files):
     got = [tuple(r) for r in logs.speed_test_failures(files).collect()]
     assert got == [("h3", 3, 1, 1 / 3)]
+
+
+def test_ping_loss_by_node(files):
+    got = sorted(tuple(r) for r in logs.ping_loss_by_node(files).collect())
+    assert got == [("dbn-main", 1, 1, 1.0), ("dbn-rep1", 1, 0, 0.0), ("dbn-rep2", 1, 0, 0.0)]
