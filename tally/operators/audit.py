@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import conform
-from tally.functions.rules import audit_rules, rule
+from tally.functions.rules import CARD_NAMES, audit_rules, rule
 from tally.sources.tables import PURCHASE_FIELDS
 
 
@@ -94,6 +94,22 @@ def rules_agree_with_types(raw: DataFrame, rules: dict[str, Column] | None = Non
     )
 
 
+def card_type_junk_rows(raw: DataFrame) -> DataFrame:
+    """Rows whose card type starts with a known brand but carries more text.
+
+    ``brand`` is the longest known name the value starts with (so
+    ``visa-electron`` wins over ``visa``) and ``trailing_chars`` the length
+    of the rest.  Such rows pass the lenient card rule; their tails are
+    usually pieces of broken export lines.
+    """
+    names = sorted(CARD_NAMES, key=len, reverse=True)
+    pattern = r"\A(" + "|".join(names) + ")"
+    brand = F.regexp_extract(F.col("card_type"), pattern, 1)
+    with_brand = raw.select("line_id", "card_type", brand.alias("brand")).where(F.col("brand") != "")
+    trailing = F.length("card_type") - F.length("brand")
+    return with_brand.where(trailing > 0).select("line_id", "brand", trailing.alias("trailing_chars"))
+
+
 def anomaly_share_by_member(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """Per member: rows, rows breaking at least one rule, and their share."""
     broken = ~all_rules_hold(rules)

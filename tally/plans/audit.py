@@ -212,6 +212,19 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_csv_inferred(spark, target)
 
 
+def card_type_junk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose card type is a known brand followed by extra text."""
+    return audit.card_type_junk_rows(purchase_rows(spark, data_dir))
+
+
+CARD_TYPE_JUNK_ROWS_SQL = (
+    "SELECT line_id, brand, length(card_type) - length(brand) AS trailing_chars FROM ("
+    "SELECT line_id, card_type, regexp_extract(card_type, '^("
+    + "|".join(sorted(CARD_NAMES, key=len, reverse=True))
+    + ")', 1) AS brand FROM purchase_rows) WHERE brand <> '' AND length(card_type) > length(brand)"
+)
+
+
 def anomaly_share_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member, rows and the share of them breaking at least one rule."""
     return audit.anomaly_share_by_member(purchase_rows(spark, data_dir))

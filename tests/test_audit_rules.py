@@ -138,3 +138,9 @@ def test_rules_agree_with_types_finds_lenient_dates(spark):
 def test_storable_rows_keep_duplicates(spark):
     df = _rows(spark, [{}, {}, {"zone": None}])
     assert audit.storable_purchases(df).count() == 2
+
+
+def test_card_type_junk_rows_take_the_longest_brand(spark):
+    df = _rows(spark, [{"card_type": "visa-electronXYZ"}, {"card_type": "visa"}, {"card_type": "visa-gold"}, {"card_type": "Visa!"}])
+    got = sorted(tuple(r) for r in audit.card_type_junk_rows(df).collect())
+    assert got == [(0, "visa-electron", 3), (2, "visa", 5)]
