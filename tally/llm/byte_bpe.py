@@ -150,29 +150,28 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values.astype(np.int32)))
 
 
-def encode_texts(documents: DataFrame, rank_lines: bytes) -> DataFrame:
-    """``doc_id``, ``ids``, ``first_char`` and ``end_char``: the tokens of every text and what they span.
+def encode_texts(documents: DataFrame, rank_lines: bytes, with_spans: bool = False) -> DataFrame:
+    """``doc_id`` and token ``ids`` of every text.
 
+    ``with_spans`` adds ``first_char`` and ``end_char``, the characters each token covers.
     Null texts count as empty and have no tokens.  Every row is encoded, repeated ones too.
     """
 
+    names = ["doc_id", "ids", *(["first_char", "end_char"] if with_spans else [])]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe(rank_lines)
         for batch in batches:
             for start, texts in _text_batches(batch.column("text").fill_null("").to_pylist()):
                 ids, ends = coder.encode(texts)
-                spans = [coder.character_spans(part) for part in np.split(ids, ends[:-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(start, len(texts)),
-                        _lists(ids, ends),
-                        *(_lists(np.concatenate(part), ends) for part in zip(*spans, strict=True)),
-                    ],
-                    ["doc_id", "ids", "first_char", "end_char"],
-                )
+                columns = [batch.column("doc_id").slice(start, len(texts)), _lists(ids, ends)]
+                if with_spans:
+                    spans = [coder.character_spans(part) for part in np.split(ids, ends[:-1])]
+                    columns += [_lists(np.concatenate(part), ends) for part in zip(*spans, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encode, "doc_id bigint, ids array<int>, first_char array<int>, end_char array<int>"
+        encode, ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in names[1:])])
     )
 
 

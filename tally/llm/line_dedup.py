@@ -125,14 +125,14 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> Dat
     )
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """``documents`` with every line removed that repeats an earlier one.
 
     Lines end in line feeds.  The earliest occurrence is the one in the smallest ``doc_id``,
     then the highest up.  A line of at least ``NEAR_MIN_CHARS`` characters also goes when an
     earlier line differs from it by one inserted, deleted or replaced character.  Blank
-    lines stay, null texts stay null, and a document whose lines all go keeps its row with
-    an empty text.  Rows equal in ``doc_id`` and ``text`` count as one document and are
+    lines stay and null texts stay null.  A document whose lines all go keeps its row, with
+    what blank lines it had, unless ``keep_emptied`` is false.  Rows equal in ``doc_id`` and ``text`` count as one document and are
     treated alike; rows without ``doc_id`` come first.  All other columns are passed on.
     """
     steps = StoredSteps(documents.sparkSession, "line-dedup")
@@ -155,8 +155,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         F.col("row.text").isNotNull(),
         F.coalesce(F.array_join(F.transform("numbers", lambda i: F.get(F.col("pieces"), i)), "\n"), F.lit("")),
     )
-    return (
-        rows.join(numbers, "document", "left")
-        .withColumn("pieces", pieces)
-        .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
+    joined = rows.join(numbers, "document", "left").withColumn("pieces", pieces).select("row", text.alias("left_over"))
+    if not keep_emptied:
+        joined = joined.where(
+            "row.text is null or trim(both ' \n' from row.text) = '' or trim(both ' \n' from left_over) <> ''"
+        )
+    return joined.select(
+        *[F.col("left_over").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
     )

@@ -39,11 +39,18 @@ class StoredSteps:
 BROADCAST_ROWS = 1_000_000
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    return keys.hint("broadcast") if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
 def keep_matching(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Inner join with a stored key table, sent to the executors only after counting its rows.
+    """Inner join with a key table, sent to the executors only after counting its rows.
 
     A larger key table is joined by shuffling both sides.
     """
-    if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        keys = keys.hint("broadcast")
-    return df.join(keys, on)
+    return df.join(_small(keys), on)
+
+
+def drop_matching(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``keys``; joined like :func:`keep_matching`."""
+    return df.join(_small(keys), on, "left_anti").select(*df.columns)

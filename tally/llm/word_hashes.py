@@ -129,12 +129,12 @@ def text_buffer(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+def slices(texts: pa.StringArray, size: int = _SLICE_BYTES) -> Iterator[pa.StringArray]:
     """Cut a batch between texts so that working arrays stay small."""
     _, bounds = text_buffer(texts)
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(bounds, bounds[start] + _SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(bounds, bounds[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), len(texts))
         yield texts.slice(start, stop - start)
         start = stop
