@@ -145,17 +145,20 @@ def similar_sets(token_sets: DataFrame, steps: StoredSteps) -> DataFrame:
         .where("low <> high")
         .select("holders")
     )
+    apart = grouped.join(mixed, "holders")
+    different = (
+        (F.col("x.holders") == F.col("y.holders"))
+        & (F.col("x.component") != F.col("y.component"))
+        & _may_be_similar("x", "y")
+    )
     apart = steps.store(
-        grouped.join(mixed, "holders").join(token_sets.drop("n"), "set_id")
+        apart.alias("x").join(apart.alias("y"), different, "left_semi").join(token_sets.drop("n"), "set_id")
     )
     more = (
         apart.alias("x")
         .join(
             apart.alias("y"),
-            (F.col("x.holders") == F.col("y.holders"))
-            & (F.col("x.component") < F.col("y.component"))
-            & _may_be_similar("x", "y")
-            & _similar("x", "y"),
+            different & (F.col("x.component") < F.col("y.component")) & _similar("x", "y"),
         )
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     )
@@ -191,6 +194,9 @@ def similar_document_groups(documents: DataFrame) -> DataFrame:
         .where("doc_id is not null")
         .select("doc_id")
     )
+    owners = steps.store(profiles.select("doc_id", "n_shingles", "set_id"))
+    sets = owners.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    steps.drop(profiles)
     token_sets = steps.store(
         keep_matching(texts, possible, "doc_id")
         .select("text")
@@ -203,7 +209,6 @@ def similar_document_groups(documents: DataFrame) -> DataFrame:
     )
     named = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
-        profiles.select("doc_id", "n_shingles", "set_id")
-        .join(components.join(named, "component").select("set_id", "component_id"), "set_id", "left")
+        owners.join(components.join(named, "component").select("set_id", "component_id"), "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
