@@ -27,24 +27,25 @@ STRETCHES = 4
 NEAR_MIN_CHARS = 20
 
 
-def _stretch_variants(line: Column) -> Column:
-    """The variants of ``line`` without one stretch, and that stretch.
-
-    A line meets lines of its own length and, as the longer one, lines with one character
-    less; ``longer`` tells which.  What precedes the stretch is counted from the start of
-    the line and what follows from its end, so an inserted character shifts neither.
+def _stretch_variants(code: Column) -> Column:
+    """The variants of a line without one stretch, and that stretch.
+
+    ``code`` is the line in UTF-32, four bytes per character, so that stretches are cut
+    without counting characters.  A line meets lines of its own length and, as the longer
+    one, lines with one character less; ``longer`` tells which.  What precedes the stretch
+    is counted from the start of the line and what follows from its end, so an inserted
+    character shifts neither.
     """
     variants = []
     for longer in (0, 1):
-        length = F.length(line) - longer
+        length = (F.octet_length(code) / 4).cast("int") - longer
         size = F.ceil(length / STRETCHES).cast("int")
         for number in range(STRETCHES):
-            before = size * number
-            after = F.greatest(length - size * (number + 1), F.lit(0))
-            key = F.xxhash64(
-                length, F.lit(number), line.substr(F.lit(1), before), line.substr(F.length(line) - after + 1, after)
-            )
-            stretch = line.substr(before + 1, F.length(line) - before - after)
+            before = size * (4 * number)
+            after = F.greatest(length - size * (number + 1), F.lit(0)) * 4
+            rest = F.octet_length(code) - after
+            key = F.xxhash64(length, F.lit(number), code.substr(F.lit(1), before), code.substr(rest + 1, after))
+            stretch = code.substr(before + 1, rest - before)
             variants.append(F.struct(key.alias("key"), F.lit(bool(longer)).alias("longer"), stretch.alias("stretch")))
     return F.array(*variants)
 
@@ -81,9 +82,9 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> Dat
     ``lines`` has ``line`` and its ``hash``, ``firsts`` has ``hash`` and ``first``, the
     position where it first occurs.
     """
-    long_lines = lines.where(F.length("line") >= NEAR_MIN_CHARS)
+    long_lines = lines.where(F.length("line") >= NEAR_MIN_CHARS).select("hash", F.encode("line", "UTF-32").alias("code"))
     shared = steps.store(
-        long_lines.select("hash", F.explode(F.transform(_stretch_variants(F.col("line")), lambda v: v.key)).alias("key"))
+        long_lines.select("hash", F.explode(_stretch_variants(F.col("code")).key).alias("key"))
         .groupBy("key")
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
         .where("low <> high")
@@ -91,11 +92,12 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> Dat
     )
     stretches = (
         keep_matching(
-            long_lines.select("hash", F.explode(_stretch_variants(F.col("line"))).alias("v")).select("hash", "v.*"),
+            long_lines.select("hash", F.explode(_stretch_variants(F.col("code"))).alias("v")).select("hash", "v.*"),
             shared,
             "key",
         )
         .distinct()
+        .withColumn("stretch", F.decode("stretch", "UTF-32"))
         .join(firsts, "hash")
     )
     variants = steps.store(

@@ -34,7 +34,7 @@ def ngram_features() -> Features:
     last_seen = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
 
     def features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        found, sizes = [np.zeros(0, dtype=np.int64)], []
+        found, sizes = [np.zeros(0, dtype=np.int32)], []
         for part in slices(texts):
             data, bounds = text_buffer(part)
             codes = _LOWER[data]
@@ -49,7 +49,7 @@ def ngram_features() -> Features:
                 here = places[start : start + len(own)]
                 last_seen[own] = here
                 own = own[last_seen[own] == here]
-                found.append(own)
+                found.append(own.astype(np.int32))
                 sizes.append(len(own))
         return np.concatenate(found), np.cumsum(np.array(sizes, dtype=np.int64))
 
