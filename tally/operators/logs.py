@@ -19,6 +19,8 @@ scan this way, as :func:`tally.operators.summaries.log_measurements` does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,10 +111,49 @@ def extract_matches(files: DataFrame, pattern: str) -> DataFrame:
     ).select("path", "line_no", (F.col("pos") + 1).cast("int").alias("match_no"), "match")
 
 
-def _last_before(headers: Column, line_no: Column, inclusive: bool = False) -> Column:
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _carried(headers: Column, lines: Column) -> Column:
+    """For every line, the value of the last header at or above it.
+
+    Each header's value is repeated up to the next header, so the work grows with the
+    number of lines, not with lines times headers.
+    """
+
+    def fill(found: Column) -> Column:
+        until_next = F.zip_with(
+            found,
+            F.slice(found, 2, F.size(found)),
+            lambda here, after: F.array_repeat(
+                here["v"], (F.coalesce(after["line_no"], F.size(lines) + 1) - here["line_no"]).cast("int")
+            ),
+        )
+        above_first = F.array_repeat(F.get(found, -1)["v"], (F.get(found, 0)["line_no"] - 1).cast("int"))
+        return F.concat(above_first, F.flatten(until_next))
+
+    return _bind(headers, fill)
+
+
+def _upcoming(headers: Column) -> Column:
+    """For every line up to the last header, the first header at or below it."""
+
+    def fill(found: Column) -> Column:
+        above = F.concat(F.array(F.lit(0).cast("int")), F.transform(found, lambda h: h["line_no"].cast("int")))
+        return F.flatten(
+            F.zip_with(
+                found, F.slice(above, 1, F.size(found)), lambda h, last: F.array_repeat(h, h["line_no"].cast("int") - last)
+            )
+        )
+
+    return _bind(headers, fill)
+
+
+def _last_before(carried: Column, line_no: Column, inclusive: bool = False) -> Column:
     """Value of the last header at (or strictly) above ``line_no``; NULL if none."""
-    above = F.filter(headers, lambda h: (h["line_no"] <= line_no) if inclusive else (h["line_no"] < line_no))
-    return F.try_element_at(above, F.lit(-1))["v"]
+    return F.get(carried, (line_no - (1 if inclusive else 2)).cast("int"))
 
 
 def _headers(lines: Column, pattern: str, kind: str, group: int = 1) -> Column:
@@ -139,7 +180,7 @@ def columns(context: dict[str, Column]) -> dict[str, Column]:
 
 
 def prime_context(lines: Column) -> dict[str, Column]:
-    return {"primes": _headers(lines, PRIME_LINE, "bigint")}
+    return {"primes": _carried(_headers(lines, PRIME_LINE, "bigint"), lines)}
 
 
 def carry_forward_items(lines: Column, ctx: dict[str, Column]) -> Column:
@@ -165,8 +206,8 @@ def carry_forward(files: DataFrame) -> DataFrame:
 
 def cpu_context(lines: Column) -> dict[str, Column]:
     return {
-        "threads": _headers(lines, THREADS_LINE, "int"),
-        "primes": _headers(lines, PRIME_LINE, "bigint"),
+        "threads": _carried(_headers(lines, THREADS_LINE, "int"), lines),
+        "primes": _carried(_headers(lines, PRIME_LINE, "bigint"), lines),
         "times": _headers(lines, TOTAL_TIME_LINE, SECONDS),
     }
 
@@ -392,9 +433,14 @@ def disk_metrics(files: DataFrame) -> DataFrame:
 
 def read_context(lines: Column) -> dict[str, Column]:
     return {
-        "devices": F.filter(
-            F.transform(lines, lambda x: F.struct(x["line_no"].alias("line_no"), capture(x["line"], DEVICE_LINE).alias("v"))),
-            lambda h: h["v"].isNotNull(),
+        "devices": _carried(
+            F.filter(
+                F.transform(
+                    lines, lambda x: F.struct(x["line_no"].alias("line_no"), capture(x["line"], DEVICE_LINE).alias("v"))
+                ),
+                lambda h: h["v"].isNotNull(),
+            ),
+            lines,
         ),
         "reads": F.filter(lines, lambda x: x["line"].rlike(READ_LINE)),
     }
@@ -426,9 +472,9 @@ def read_throughput(files: DataFrame) -> DataFrame:
 
 
 def _first_in_run(values: Column, run: Column) -> Column:
-    """First value among ``values`` whose line lies inside ``run``."""
-    inside = F.filter(values, lambda v: (v["line_no"] > run["start"]) & (v["line_no"] < run["next"]))
-    return F.get(inside, 0)["v"]
+    """First of the upcoming ``values`` whose line lies inside ``run``."""
+    first = F.get(values, run["start"].cast("int"))
+    return F.when(first["line_no"] < run["next"], first["v"])
 
 
 def run_bounds(starts: Column) -> Column:
@@ -457,9 +503,9 @@ def speed_context(lines: Column) -> dict[str, Column]:
     )
     return {
         "runs": run_bounds(starts),
-        "pings": _headers(lines, PING_LINE, "double"),
-        "downloads": _headers(lines, DOWNLOAD_LINE, "double"),
-        "uploads": _headers(lines, UPLOAD_LINE, "double"),
+        "pings": _upcoming(_headers(lines, PING_LINE, "double")),
+        "downloads": _upcoming(_headers(lines, DOWNLOAD_LINE, "double")),
+        "uploads": _upcoming(_headers(lines, UPLOAD_LINE, "double")),
     }
 
 
@@ -513,10 +559,10 @@ def network_speeds(files: DataFrame) -> DataFrame:
 def oltp_context(lines: Column) -> dict[str, Column]:
     return {
         "runs": run_bounds(_headers(lines, THREADS_LINE, "int")),
-        "transactions": _headers(lines, OLTP_TRANSACTIONS_LINE, "bigint"),
-        "tps": _headers(lines, OLTP_TRANSACTIONS_LINE, "double", group=2),
-        "avg": _headers(lines, OLTP_AVG_LINE, "double"),
-        "p95": _headers(lines, OLTP_P95_LINE, "double"),
+        "transactions": _upcoming(_headers(lines, OLTP_TRANSACTIONS_LINE, "bigint")),
+        "tps": _upcoming(_headers(lines, OLTP_TRANSACTIONS_LINE, "double", group=2)),
+        "avg": _upcoming(_headers(lines, OLTP_AVG_LINE, "double")),
+        "p95": _upcoming(_headers(lines, OLTP_P95_LINE, "double")),
     }
 
 

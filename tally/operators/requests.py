@@ -41,9 +41,17 @@ def _fields(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
-def verdict(value: Column) -> Column:
-    """``ok``, ``bad_type`` or ``bad_arity`` for one request line."""
-    fields = _fields(value)
+def _split_once(requests: DataFrame) -> DataFrame:
+    """Requests with their ``_fields``.
+
+    The array passes through a generator, which keeps the optimizer from copying the split
+    into every expression that reads a field.
+    """
+    return requests.select("*", F.explode(F.array(_fields(F.col("value")))).alias("_fields"))
+
+
+def verdict(fields: Column) -> Column:
+    """``ok``, ``bad_type`` or ``bad_arity`` for the fields of one request line."""
     verb = F.get(fields, 0)
     arity = F.size(fields)
     return (
@@ -55,21 +63,21 @@ def verdict(value: Column) -> Column:
 
 def gate_requests(requests: DataFrame) -> DataFrame:
     """Every request with its verb and verdict: ``line_id, verb, verdict``."""
-    return requests.select("line_id", F.get(_fields(F.col("value")), 0).alias("verb"), verdict(F.col("value")).alias("verdict"))
+    fields = F.col("_fields")
+    return _split_once(requests).select("line_id", F.get(fields, 0).alias("verb"), verdict(fields).alias("verdict"))
 
 
-def _field_values(value: Column) -> dict[str, Column]:
+def _field_values(fields: Column) -> dict[str, Column]:
     """The eleven purchase fields of an INSERT as text; empty fields are NULL."""
-    fields = _fields(value)
     return {name: F.nullif(F.get(fields, i + 1), F.lit("")) for i, name in enumerate(PURCHASE_FIELDS)}
 
 
 def route_requests(requests: DataFrame) -> DataFrame:
     """Accepted requests as writes and reads, with write fields mapped to purchase columns."""
-    value = F.col("value")
-    accepted = requests.where(verdict(value) == "ok")
-    is_write = F.get(_fields(value), 0) == INSERT
-    fields = _field_values(value)
+    split = F.col("_fields")
+    accepted = _split_once(requests).where(verdict(split) == "ok")
+    is_write = F.get(split, 0) == INSERT
+    fields = _field_values(split)
     return accepted.select(
         "line_id",
         F.when(is_write, F.lit("write")).otherwise(F.lit("read")).alias("kind"),
@@ -85,10 +93,10 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     and ``outcome``: ``stored``, ``read``, or the quarantine reason
     (``bad_type``, ``bad_arity``, ``bad_record``).
     """
-    value = F.col("value")
-    gate = verdict(value)
-    is_write = (gate == "ok") & (F.get(_fields(value), 0) == INSERT)
-    fields = _field_values(value)
+    split = F.col("_fields")
+    gate = verdict(split)
+    is_write = (gate == "ok") & (F.get(split, 0) == INSERT)
+    fields = _field_values(split)
     typed = conform.typed_columns(fields)
     problems = F.when(is_write, conform.violations(fields)).otherwise(F.array().cast("array<string>"))
     outcome = (
@@ -97,7 +105,9 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         .when(F.size(problems) > 0, F.lit("bad_record"))
         .otherwise(F.lit("stored"))
     )
-    return requests.select("*", gate.alias("verdict"), *typed, problems.alias("violations"), outcome.alias("outcome"))
+    return _split_once(requests).select(
+        *requests.columns, gate.alias("verdict"), *typed, problems.alias("violations"), outcome.alias("outcome")
+    )
 
 
 def stored_rows(decoded: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tally.operators import logs, summaries
 from tally.sources.files import read_log_folder, read_text_lines
 
-# The log bodies below are made up for the tests, in the shape the tools print.
+# Logs in the shape the tools print; values are made up for the tests or typical of saved logs.
 CPU_LOG = """stray line before any header
     total time:                          1.5000s
 sysbench 0.4.12:  multi-threaded system evaluation benchmark
@@ -246,3 +247,19 @@ def test_speed_test_failures_count_runs_without_results(files):
 def test_ping_loss_by_node(files):
     got = sorted(tuple(r) for r in logs.ping_loss_by_node(files).collect())
     assert got == [("dbn-main", 1, 1, 1.0), ("dbn-rep1", 1, 0, 0.0), ("dbn-rep2", 1, 0, 0.0)]
+
+
+def test_a_log_with_many_runs_is_parsed_in_time_that_follows_its_length(spark):
+    # A made-up log; looking up every header for every line would take minutes.
+    body = "".join(
+        f"Number of threads: {i % 8 + 1}\nMaximum prime number checked in CPU test: {i}\n    total time:    {i}.5s\n"
+        for i in range(1, 20_001)
+    )
+    files = spark.createDataFrame(
+        [("/data/bench/h/b/cpu/long.txt", "h", None, body)], "path string, host string, collected_at timestamp, body string"
+    )
+    started = time.monotonic()
+    runs = logs.cpu_runs(files).collect()
+    assert time.monotonic() - started < 30
+    assert len(runs) == 20_000
+    assert all((r.threads, r.max_prime, r.seconds) == (i % 8 + 1, i, i + 0.5) for i, r in enumerate(runs, 1))
