@@ -53,6 +53,27 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     )
 
 
+def running_total(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``weight`` over all rows up to and including each row.
+
+    Works over range partitions like :func:`min_after`; what earlier partitions add up to
+    comes from a table with one row per partition, which is broadcast.  ``order`` must be
+    total.
+    """
+    shared_root(df.sparkSession)
+    tagged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    up_to_here = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy("_part").agg(F.sum(weight).alias("_sum"))
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        tagged.withColumn("_within", F.sum(weight).over(up_to_here))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_within") + F.col("_offset"))
+        .drop("_part", "_within", "_offset")
+    )
+
+
 def min_after(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Adds ``name``: the minimum of ``value`` over all rows strictly after each
     row in a total ``order`` (NULL for the last row).
