@@ -66,11 +66,14 @@ SELECT CAST(count(DISTINCT string_split(value, ',')[1]) AS BIGINT) AS distinct_f
 """
 
 
+#: Request files taken into one micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 256
+
+
 def _ingest(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
     paths = ingest.IngestPaths.under(fresh_folder(spark, "ingest"))
-    stream = ingest.request_stream(spark, request_files(data_dir))
-    spread_to = spark.sparkContext.defaultParallelism
-    ingest.run_to_end(ingest.start_ingest(stream, paths, spread_to=spread_to))
+    stream = ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
+    ingest.run_to_end(ingest.start_ingest(stream, paths))
     return paths
 
 
@@ -89,7 +92,7 @@ def quarantined_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of request lines per verdict, after the whole feed."""
     folder = fresh_folder(spark, "verdict_counts")
-    stream = ingest.request_stream(spark, request_files(data_dir))
+    stream = ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
     query = ingest.start_running_counts(ingest.verdict_counts(stream), f"{folder}/table", f"{folder}/checkpoint")
     ingest.run_to_end([query])
     return ingest.read_running_counts(spark, f"{folder}/table")
@@ -101,7 +104,7 @@ REQUEST_VERDICT_COUNTS_SQL = f"SELECT verdict, CAST(count(*) AS BIGINT) AS reque
 def stream_purchases_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of stored purchases per country, after the whole feed."""
     folder = fresh_folder(spark, "country_counts")
-    stream = ingest.request_stream(spark, request_files(data_dir))
+    stream = ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
     query = ingest.start_running_counts(
         ingest.stored_country_counts(stream), f"{folder}/table", f"{folder}/checkpoint"
     )

@@ -27,20 +27,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+SCAN_PARTITIONS_CONF = "spark.tally.scan.partitions"
+"""Number of partitions that tables of whole texts, logs and requests are spread over."""
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan over as many partitions as the session setting names, if it is set.
 
     A table stored as a few large row groups is read by a few tasks, which
     leaves most cores idle during CPU-heavy per-row work (regular
-    expressions, text splitting).  Such a scan is repartitioned round-robin
-    to the default parallelism; a scan that already has enough partitions
-    is returned unchanged, so large tables never pay an extra shuffle.
+    expressions, text splitting).  Set ``spark.tally.scan.partitions`` for
+    such tables; tables of many files need no setting and no extra shuffle.
     Column pruning and pushed filters still reach the scan below.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,12 +55,12 @@ def purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request lines, spread: gating and decoding are CPU-heavy per row."""
+    """Request lines, spread if the session says so: gating and decoding are CPU-heavy."""
     return spread(read_table(spark, data_dir, "request_lines"))
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole log files, spread: each file is parsed by one task."""
+    """Whole log files, spread if the session says so: each file is parsed by one task."""
     return spread(read_table(spark, data_dir, "log_files"))
 
 
@@ -68,5 +69,5 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document texts, spread: tokenising is CPU-heavy per row."""
+    """Document texts, spread if the session says so: tokenising is CPU-heavy."""
     return spread(read_table(spark, data_dir, "documents"))
