@@ -27,27 +27,57 @@ STRETCHES = 4
 NEAR_MIN_CHARS = 20
 
 
-def _stretch_variants(code: Column) -> Column:
-    """The variants of a line without one stretch, and that stretch.
-
-    ``code`` is the line in UTF-32, four bytes per character, so that stretches are cut
-    without counting characters.  A line meets lines of its own length and, as the longer
-    one, lines with one character less; ``longer`` tells which.  What precedes the stretch
-    is counted from the start of the line and what follows from its end, so an inserted
-    character shifts neither.
+def _piece(start: Column, end: Column) -> Column:
+    """Hash of the characters of ``line`` from ``start`` (0 for the first) up to ``end``.
+
+    Where every character is one byte, bytes are cut, which needs no counting.
+    """
+    size = end - start
+    return F.when(
+        F.octet_length("line") == F.col("chars"), F.xxhash64(F.col("line").cast("binary").substr(start + 1, size))
+    ).otherwise(F.xxhash64(F.col("line").substr(start + 1, size)))
+
+
+def _stretch(number: Column, longer: Column) -> tuple[Column, Column]:
+    """Start and end of one stretch of ``line``; see :func:`stretch_variants`."""
+    length = F.col("chars") - longer
+    size = F.ceil(length / STRETCHES).cast("int")
+    return size * number, F.least(size * (number + 1), length) + longer
+
+
+def stretch_variants(lines: DataFrame) -> DataFrame:
+    """``hash``, ``key`` and ``stretch`` for each line without one of its stretches.
+
+    A line meets lines of its own length and, as the longer one, lines with one character
+    less; ``longer`` tells which.  What precedes the deleted stretch is counted from the
+    start of the line and what follows from its end, so an inserted character shifts
+    neither.  Every part of a line is hashed once; a key combines the hashes of its parts.
     """
-    variants = []
+    numbers = range(STRETCHES)
+    parts, keys = {}, []
     for longer in (0, 1):
-        length = (F.octet_length(code) / 4).cast("int") - longer
-        size = F.ceil(length / STRETCHES).cast("int")
-        for number in range(STRETCHES):
-            before = size * (4 * number)
-            after = F.greatest(length - size * (number + 1), F.lit(0)) * 4
-            rest = F.octet_length(code) - after
-            key = F.xxhash64(length, F.lit(number), code.substr(F.lit(1), before), code.substr(rest + 1, after))
-            stretch = code.substr(before + 1, rest - before)
-            variants.append(F.struct(key.alias("key"), F.lit(bool(longer)).alias("longer"), stretch.alias("stretch")))
-    return F.array(*variants)
+        for number in numbers:
+            start, end = _stretch(F.lit(number), F.lit(longer))
+            parts[f"before_{longer}_{number}"] = _piece(start, end - longer)
+            parts[f"after_{longer}_{number}"] = _piece(start + longer, end)
+        for number in numbers:
+            rest = [f"before_{longer}_{n}" for n in numbers if n < number]
+            rest += [f"after_{longer}_{n}" for n in numbers if n > number]
+            key = F.xxhash64(F.col("chars") - longer, F.lit(number), *rest)
+            keys.append(F.struct(key.alias("key"), F.lit(number).alias("number"), F.lit(longer).alias("longer")))
+    start, end = _stretch(F.col("v.number"), F.col("v.longer"))
+    return (
+        lines.withColumn("chars", F.length("line"))
+        .where(F.col("chars") >= NEAR_MIN_CHARS)
+        .select("hash", "line", "chars", *[part.alias(name) for name, part in parts.items()])
+        .select("hash", "line", "chars", F.explode(F.array(*keys)).alias("v"))
+        .select(
+            "hash",
+            "v.key",
+            (F.col("v.longer") == 1).alias("longer"),
+            F.col("line").substr(start + 1, end - start).alias("stretch"),
+        )
+    )
 
 
 def _character_variants(stretch: Column, longer: Column) -> Column:
@@ -82,24 +112,14 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> Dat
     ``lines`` has ``line`` and its ``hash``, ``firsts`` has ``hash`` and ``first``, the
     position where it first occurs.
     """
-    long_lines = lines.where(F.length("line") >= NEAR_MIN_CHARS).select("hash", F.encode("line", "UTF-32").alias("code"))
+    cut = stretch_variants(lines)
     shared = steps.store(
-        long_lines.select("hash", F.explode(_stretch_variants(F.col("code")).key).alias("key"))
-        .groupBy("key")
+        cut.groupBy("key")
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
         .where("low <> high")
         .select("key")
     )
-    stretches = (
-        keep_matching(
-            long_lines.select("hash", F.explode(_stretch_variants(F.col("code"))).alias("v")).select("hash", "v.*"),
-            shared,
-            "key",
-        )
-        .distinct()
-        .withColumn("stretch", F.decode("stretch", "UTF-32"))
-        .join(firsts, "hash")
-    )
+    stretches = keep_matching(cut, shared, "key").distinct().join(firsts, "hash")
     variants = steps.store(
         stretches.select(
             "hash", "first", "key", "stretch", F.explode(_character_variants(F.col("stretch"), F.col("longer"))).alias("v")
