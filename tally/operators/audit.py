@@ -117,3 +117,11 @@ def anomaly_share_by_member(raw: DataFrame, rules: dict[str, Column] | None = No
         F.count(F.lit(1)).alias("rows"), F.count_if(broken).cast("bigint").alias("anomalies")
     )
     return per_member.withColumn("share", F.col("anomalies") / F.col("rows"))
+
+
+def monthly_revenue(raw: DataFrame) -> DataFrame:
+    """Purchases and exact revenue of the storable rows per calendar month and country."""
+    month = F.trunc("date", "month").alias("month")
+    return storable_purchases(raw).groupBy(month, "country").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(22,2)").alias("revenue")
+    )

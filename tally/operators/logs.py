@@ -62,6 +62,30 @@ DISK_LATENCY_FIELDS = (
     (47, "ran_stat_latency"),
     (48, "ran_del_latency"),
 )
+# File operation rates of a disk result row; the CPU share follows every rate.
+DISK_FILE_FIELDS = (
+    (25, "seq_create"),
+    (27, "seq_stat"),
+    (29, "seq_del"),
+    (31, "ran_create"),
+    (33, "ran_stat"),
+    (35, "ran_del"),
+)
+# Further lines of a load-test report: column, label, form of what follows it, type, captured group.
+_PER_SECOND = rf"([0-9]+) *\(({NUMBER}) per sec\.\)"
+OLTP_REPORT_LINES = (
+    ("read_queries", "read:", "([0-9]+)", "bigint", 1),
+    ("write_queries", "write:", "([0-9]+)", "bigint", 1),
+    ("other_queries", "other:", "([0-9]+)", "bigint", 1),
+    ("total_queries", "total:", "([0-9]+)", "bigint", 1),
+    ("deadlocks", "deadlocks:", _PER_SECOND, "bigint", 1),
+    ("deadlocks_per_s", "deadlocks:", _PER_SECOND, "double", 2),
+    ("requests", "read/write requests:", _PER_SECOND, "bigint", 1),
+    ("requests_per_s", "read/write requests:", _PER_SECOND, "double", 2),
+    ("total_seconds", "total time:", f"({NUMBER})s", "double", 1),
+    ("min_ms", "min:", f"({NUMBER})ms", "double", 1),
+    ("max_ms", "max:", f"({NUMBER})ms", "double", 1),
+)
 
 SECONDS = "decimal(12,4)"
 
@@ -397,20 +421,26 @@ def _latency_us(text: Column) -> Column:
     return F.when(F.regexp_extract(text, pattern, 2) == "ms", value * 1000).otherwise(value)
 
 
+def _disk_results(lines: Column) -> Column:
+    """The CSV result rows among ``lines``: ``line_no`` and the fields ``f``."""
+    split = F.transform(lines, lambda x: F.struct(x["line_no"].alias("line_no"), F.split(x["line"], ",", -1).alias("f")))
+    return F.filter(split, lambda x: (F.size(x["f"]) == DISK_CSV_FIELDS) & F.get(x["f"], 0).rlike(DISK_VERSION))
+
+
+def _disk_number(fields: Column, position: int) -> Column:
+    return capture_number(F.get(fields, position - 1), rf"\A({NUMBER})\z")
+
+
 def disk_items(lines: Column) -> Column:
     """Disk benchmark CSV result rows in long form: ``line_no, metric, value``.
 
     Latencies are converted to microseconds; ``+++++`` and other
     non-numbers give a NULL value.
     """
-    split = F.transform(lines, lambda x: F.struct(x["line_no"].alias("line_no"), F.split(x["line"], ",", -1).alias("f")))
-    results = F.filter(
-        split, lambda x: (F.size(x["f"]) == DISK_CSV_FIELDS) & F.get(x["f"], 0).rlike(DISK_VERSION)
-    )
 
     def metrics(x: Column) -> Column:
         rates = [
-            F.struct(F.lit(name).alias("metric"), capture_number(F.get(x["f"], pos - 1), rf"\A({NUMBER})\z").alias("value"))
+            F.struct(F.lit(name).alias("metric"), _disk_number(x["f"], pos).alias("value"))
             for pos, name in DISK_RATE_FIELDS
         ]
         latencies = [
@@ -422,7 +452,7 @@ def disk_items(lines: Column) -> Column:
             lambda m: F.struct(x["line_no"].alias("line_no"), m["metric"].alias("metric"), m["value"].alias("value")),
         )
 
-    return F.flatten(F.transform(results, metrics))
+    return F.flatten(F.transform(_disk_results(lines), metrics))
 
 
 def disk_metrics(files: DataFrame) -> DataFrame:
@@ -431,6 +461,45 @@ def disk_metrics(files: DataFrame) -> DataFrame:
     return bonnie.select("path", "host", F.inline(disk_items(F.col("lines"))))
 
 
+def disk_operation_items(lines: Column) -> Column:
+    """Every operation of disk result rows: ``line_no, operation, rate, cpu_percent``."""
+
+    def operations(x: Column) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    x["line_no"].alias("line_no"),
+                    F.lit(name).alias("operation"),
+                    _disk_number(x["f"], pos).alias("rate"),
+                    _disk_number(x["f"], pos + 1).alias("cpu_percent"),
+                )
+                for pos, name in (*DISK_RATE_FIELDS, *DISK_FILE_FIELDS)
+            ]
+        )
+
+    return F.flatten(F.transform(_disk_results(lines), operations))
+
+
+def disk_operation_load(files: DataFrame) -> DataFrame:
+    """Disk operations as ``path, host, line_no, operation, rate, cpu_percent``.
+
+    A figure that the tool could not measure (``+++++``) is NULL.
+    """
+    bonnie = with_lines(in_folder(files, "bonnie"))
+    return bonnie.select("path", "host", F.inline(disk_operation_items(F.col("lines"))))
+
+
+def disk_benchmark_values(files: DataFrame) -> DataFrame:
+    """``host, metric, value`` of every measure of the disk benchmark, file operations included."""
+    names = [name for _, name in DISK_FILE_FIELDS]
+    file_rates = F.filter(disk_operation_items(F.col("lines")), lambda x: x["operation"].isin(names))
+    values = F.concat(
+        F.transform(disk_items(F.col("lines")), lambda x: F.struct(x["metric"].alias("metric"), x["value"].alias("value"))),
+        F.transform(file_rates, lambda x: F.struct(x["operation"].alias("metric"), x["rate"].alias("value"))),
+    )
+    return with_lines(in_folder(files, "bonnie")).select("host", F.inline(values)).where(F.col("value").isNotNull())
+
+
 def read_context(lines: Column) -> dict[str, Column]:
     return {
         "devices": _carried(
@@ -593,6 +662,42 @@ def oltp_runs(files: DataFrame) -> DataFrame:
     return oltp.select("path", "host", F.inline(oltp_items(columns(ctx))))
 
 
+def _labelled(lines: Column, label: str, form: str, kind: str, group: int) -> Column:
+    """Lines with a label, and their value; NULL where something else follows the label."""
+    return F.transform(
+        F.filter(lines, lambda x: F.ltrim(x["line"]).startswith(label)),
+        lambda x: F.struct(
+            x["line_no"].alias("line_no"), capture_number(x["line"], rf"\A *{label} *{form} *\z", group, kind).alias("v")
+        ),
+    )
+
+
+def oltp_full_report(files: DataFrame) -> DataFrame:
+    """The runs of :func:`oltp_runs` with queries, deadlocks, request rates and all latencies.
+
+    The first line with a label counts; its value is NULL if it has another form.
+    """
+    lines = F.col("lines")
+    further = {name: _upcoming(_labelled(lines, *line)) for name, *line in OLTP_REPORT_LINES}
+    ctx = oltp_context(lines) | further
+    oltp = with_context(in_folder(files, "oltp"), ctx, "path", "host")
+    bounds = F.transform(
+        F.col("runs"),
+        lambda r: F.struct(
+            r["run"].alias("run"), *[_first_in_run(F.col(name), r).alias(name) for name in further]
+        ),
+    )
+    both = F.transform(
+        oltp_items(columns(ctx)), lambda run: F.struct(run.alias("main"), F.get(F.col("reports"), run["run"] - 1).alias("more"))
+    )
+    reports = oltp.withColumn("reports", bounds).select("path", "host", F.explode(both).alias("r"))
+    return reports.select("path", "host", "r.main.*", *[F.col(f"r.more.{name}") for name in further]).select(
+        *["path", "host", "run", "threads", "transactions", "tps"],
+        *[name for name in further if name != "max_ms"],
+        *["avg_ms", "max_ms", "p95_ms"],
+    )
+
+
 # --- probes ------------------------------------------------------------------
 
 

@@ -258,3 +258,9 @@ def members_with_several_countries(df: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("country")).alias("countries"), F.sum("n").cast("bigint").alias("rows")
     )
     return members.where(F.size("countries") > 1)
+
+
+def serial_sharing_members(df: DataFrame) -> DataFrame:
+    """Serial numbers recorded for more than one member, with those members in order."""
+    known = df.where(F.col("serial").isNotNull() & F.col("member_id").isNotNull())
+    return values_per_key(known, "serial", "member_id", "member_ids").where(F.size("member_ids") > 1)

@@ -284,3 +284,78 @@ def stress_rate_envelope(stress: DataFrame) -> DataFrame:
         stress, ["host", "stressor"], aggregates, {"median_ops_per_s": F.col("ops_per_s")}, materialize=True
     )
     return envelope.select("host", "stressor", "runs", "min_ops_per_s", "max_ops_per_s", "median_ops_per_s")
+
+
+def cpu_slowdown(runs: DataFrame) -> DataFrame:
+    """CPU results with their place in their series and their time relative to its first.
+
+    A series is one file's results with the same settings, so a window holds no more than
+    the results of one log.
+    """
+    series = Window.partitionBy("path", "threads", "max_prime").orderBy("line_no")
+    seconds = F.col("seconds").cast("double")
+    first = F.first(seconds).over(series)
+    return runs.select(
+        "*",
+        F.row_number().over(series).alias("run"),
+        F.when(first != 0, seconds / first).alias("slowdown"),
+    )
+
+
+def cpu_thread_scaling(runs: DataFrame) -> DataFrame:
+    """Median CPU time per host, prime setting and thread count, and the gain over one thread."""
+    medians = aggregate_with_medians(
+        runs.where(F.col("threads").isNotNull() & F.col("max_prime").isNotNull()),
+        ["host", "max_prime", "threads"],
+        [F.count(F.lit(1)).alias("runs")],
+        {"median_seconds": F.col("seconds")},
+        materialize=True,
+    )
+    median = F.col("median_seconds")
+    single = F.max(F.when(F.col("threads") == 1, median)).over(Window.partitionBy("host", "max_prime"))
+    return medians.withColumn("speedup", F.when(median != 0, single / median))
+
+
+def disk_benchmark_ranking(values: DataFrame) -> DataFrame:
+    """Hosts ranked by median per disk measure; latencies are better when lower."""
+    medians = aggregate_with_medians(
+        values, ["metric", "host"], [F.count(F.lit(1)).alias("runs")], {"median_value": F.col("value")}, materialize=True
+    )
+    median = F.col("median_value")
+    return rank_within(medians, ["metric"], F.when(F.col("metric").endswith("_latency"), median).otherwise(-median))
+
+
+#: Columns of the host scorecard: the metric of the merged log table behind each, and its setting if one is chosen.
+SCORECARD = {
+    "cpu_seconds": ("cpu_seconds", "threads=8,max_prime=100000"),
+    "brk_ops": ("brk", None),
+    "bigheap_ops": ("bigheap", None),
+    "stack_ops": ("stack", None),
+    "write_mb_s": ("write_mb_s", None),
+    "read_mb_s": ("read_buffered_mb_s", None),
+    "put_block": ("put_block", None),
+    "get_block": ("get_block", None),
+    "seeks": ("seeks", None),
+    "download_mbit": ("download_mbit", None),
+    "upload_mbit": ("upload_mbit", None),
+}
+
+
+def host_scorecard(files: DataFrame) -> DataFrame:
+    """One row per host with its median in every benchmark; NULL where it has no result."""
+    merged = log_measurements(files).select(F.col("source").alias("host"), "metric", "setting", "value")
+    disk = logs.disk_benchmark_values(files).select("host", "metric", F.lit(None).cast("string").alias("setting"), "value")
+    measure = F.coalesce(
+        *[
+            F.when((F.col("metric") == metric) & (F.lit(setting is None) | (F.col("setting") == setting)), name)
+            for name, (metric, setting) in SCORECARD.items()
+        ]
+    )
+    results = merged.union(disk).select("host", measure.alias("measure"), "value").where(F.col("measure").isNotNull())
+    hosts = files.select("host", F.lit(None).cast("string"), F.lit(None).cast("double")).distinct()
+    medians = aggregate_with_medians(
+        results.union(hosts), ["host", "measure"], [], {"median": F.col("value")}, materialize=True
+    )
+    return medians.groupBy("host").agg(
+        *[F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in SCORECARD]
+    )

@@ -269,3 +269,15 @@ INVALID_PRODUCT_ID_SQL = f"SELECT * FROM purchase_rows WHERE NOT coalesce({RULE_
 INVALID_CARD_TYPE_SQL = f"SELECT * FROM purchase_rows WHERE NOT coalesce({RULE_SQL['card_type']}, false)"
 INVALID_SERIAL_SQL = f"SELECT * FROM purchase_rows WHERE NOT coalesce({RULE_SQL['serial']}, false)"
 INVALID_ZONE_SQL = f"SELECT * FROM purchase_rows WHERE NOT coalesce({RULE_SQL['zone']}, false)"
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per month and country, over the rows that can be stored."""
+    return audit.monthly_revenue(purchase_rows(spark, data_dir))
+
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, country, count(*) AS purchases,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM ({CONFORMED_SQL}) WHERE len(violations) = 0 GROUP BY ALL
+"""

@@ -541,3 +541,130 @@ FROM (
   GROUP BY f.path
 ) GROUP BY 1
 """
+
+
+def cpu_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU results relative to the first of their series, to show hosts that slow down."""
+    return summaries.cpu_slowdown(ops.cpu_runs(log_files(spark, data_dir)))
+
+
+CPU_SLOWDOWN_SQL = f"""
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS run,
+       CASE WHEN first(seconds) OVER w <> 0 THEN CAST(seconds AS DOUBLE) / CAST(first(seconds) OVER w AS DOUBLE) END AS slowdown
+FROM ({CPU_RUNS_SQL}) WINDOW w AS (PARTITION BY path, threads, max_prime ORDER BY line_no)
+"""
+
+
+def cpu_thread_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much faster each host computes with more threads."""
+    return summaries.cpu_thread_scaling(ops.cpu_runs(log_files(spark, data_dir)))
+
+
+CPU_THREAD_SCALING_SQL = f"""
+WITH medians AS (
+  SELECT host, max_prime, threads, count(*) AS runs, median(CAST(seconds AS DOUBLE)) AS median_seconds
+  FROM ({CPU_RUNS_SQL}) WHERE threads IS NOT NULL AND max_prime IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, CASE WHEN m.median_seconds <> 0 THEN one.median_seconds / m.median_seconds END AS speedup
+FROM medians m LEFT JOIN medians one ON one.threads = 1 AND one.host = m.host AND one.max_prime = m.max_prime
+"""
+
+
+def disk_operation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate and CPU share of every operation in each disk benchmark run."""
+    return ops.disk_operation_load(log_files(spark, data_dir))
+
+
+_DISK_FILE_FIELDS = [
+    (25, "seq_create"), (27, "seq_stat"), (29, "seq_del"), (31, "ran_create"), (33, "ran_stat"), (35, "ran_del"),
+]
+
+DISK_OPERATION_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT path, host, line_no, '{name}' AS operation, {_disk_value(i)} AS rate, {_disk_value(i + 1)} AS cpu_percent "
+    f"FROM (SELECT path, host, line_no, string_split(line, ',') AS f FROM ({_tool_lines('bonnie')})) "
+    "WHERE len(f) = 48 AND regexp_full_match(f[1], '[0-9]+\\.[0-9]+')"
+    for i, name in _DISK_FIELDS + _DISK_FILE_FIELDS
+)
+
+
+def disk_benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts ranked on every disk benchmark measure."""
+    ranked = summaries.disk_benchmark_ranking(ops.disk_benchmark_values(log_files(spark, data_dir)))
+    return ranked.select("metric", "host", "runs", "median_value", "rank")
+
+
+DISK_BENCHMARK_RANKING_SQL = f"""
+SELECT *, CAST(rank() OVER (PARTITION BY metric ORDER BY CASE WHEN suffix(metric, '_latency') THEN median_value
+                                                              ELSE -median_value END) AS INTEGER) AS rank
+FROM (
+  SELECT metric, host, count(*) AS runs, median(value) AS median_value FROM (
+    SELECT metric, host, value FROM ({DISK_METRICS_SQL})
+    UNION ALL SELECT operation, host, rate FROM ({DISK_OPERATION_LOAD_SQL}) WHERE regexp_matches(operation, '^(seq|ran)_')
+  ) WHERE value IS NOT NULL GROUP BY metric, host
+)
+"""
+
+
+def oltp_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report of each database load-test run."""
+    return ops.oltp_full_report(log_files(spark, data_dir))
+
+
+def _labelled_value(label: str, form: str, kind: str = "DOUBLE", group: int = 1) -> str:
+    return (
+        f"first(try_cast(nullif(regexp_extract(line, '^ *{label} *{form} *$', {group}), '') AS {kind}) ORDER BY line_no) "
+        f"FILTER (WHERE starts_with(ltrim(line, ' '), '{label}'))"
+    )
+
+
+_RATE_RE = f"([0-9]+) *\\(({_NUM}) per sec\\.\\)"
+
+OLTP_FULL_REPORT_SQL = f"""
+SELECT r.path, r.host, r.run, r.threads, r.transactions, r.tps, m.* EXCLUDE (path, run, min_ms, max_ms),
+       m.min_ms, r.avg_ms, m.max_ms, r.p95_ms
+FROM ({OLTP_RUNS_SQL}) r JOIN (
+  SELECT path, run,
+         {_labelled_value('read:', '([0-9]+)', 'BIGINT')} AS read_queries,
+         {_labelled_value('write:', '([0-9]+)', 'BIGINT')} AS write_queries,
+         {_labelled_value('other:', '([0-9]+)', 'BIGINT')} AS other_queries,
+         {_labelled_value('total:', '([0-9]+)', 'BIGINT')} AS total_queries,
+         {_labelled_value('deadlocks:', _RATE_RE, 'BIGINT')} AS deadlocks,
+         {_labelled_value('deadlocks:', _RATE_RE, group=2)} AS deadlocks_per_s,
+         {_labelled_value('read/write requests:', _RATE_RE, 'BIGINT')} AS requests,
+         {_labelled_value('read/write requests:', _RATE_RE, group=2)} AS requests_per_s,
+         {_labelled_value('total time:', f'({_NUM})s')} AS total_seconds,
+         {_labelled_value('min:', f'({_NUM})ms')} AS min_ms,
+         {_labelled_value('max:', f'({_NUM})ms')} AS max_ms
+  FROM (
+    SELECT *, sum(CASE WHEN regexp_matches(line, '^Number of threads: ([0-9]+)$') THEN 1 ELSE 0 END)
+              OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM ({_tool_lines('oltp')})
+  ) GROUP BY path, run
+) m ON m.path = r.path AND m.run = r.run
+"""
+
+
+def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host's median result in each benchmark, side by side."""
+    return summaries.host_scorecard(log_files(spark, data_dir))
+
+
+HOST_SCORECARD_SQL = f"""
+SELECT host,
+       median(value) FILTER (WHERE metric = 'cpu_seconds' AND setting = 'threads=8,max_prime=100000') AS cpu_seconds,
+       median(value) FILTER (WHERE metric = 'brk') AS brk_ops,
+       median(value) FILTER (WHERE metric = 'bigheap') AS bigheap_ops,
+       median(value) FILTER (WHERE metric = 'stack') AS stack_ops,
+       median(value) FILTER (WHERE metric = 'write_mb_s') AS write_mb_s,
+       median(value) FILTER (WHERE metric = 'read_buffered_mb_s') AS read_mb_s,
+       median(value) FILTER (WHERE metric = 'put_block') AS put_block,
+       median(value) FILTER (WHERE metric = 'get_block') AS get_block,
+       median(value) FILTER (WHERE metric = 'seeks') AS seeks,
+       median(value) FILTER (WHERE metric = 'download_mbit') AS download_mbit,
+       median(value) FILTER (WHERE metric = 'upload_mbit') AS upload_mbit
+FROM (
+  SELECT source AS host, metric, setting, value FROM ({LOG_MEASUREMENTS_SQL})
+  UNION ALL SELECT host, metric, NULL, value FROM ({DISK_METRICS_SQL})
+  UNION ALL SELECT host, NULL, NULL, NULL FROM log_files
+) GROUP BY host
+"""

@@ -225,3 +225,14 @@ SELECT member_id, min(d) AS first_date, max(d) AS last_date, count(*) AS rows,
 FROM (SELECT member_id, {STRICT_DATE_SQL} AS d FROM purchase_rows)
 WHERE member_id IS NOT NULL AND d IS NOT NULL GROUP BY member_id
 """
+
+
+def serial_sharing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serial numbers recorded for more than one member, though a serial belongs to one."""
+    return ops.serial_sharing_members(purchase_rows(spark, data_dir))
+
+
+SERIAL_SHARING_MEMBERS_SQL = """
+SELECT serial, list_sort(list(DISTINCT member_id)) AS member_ids FROM purchase_rows
+WHERE serial IS NOT NULL AND member_id IS NOT NULL GROUP BY serial HAVING count(DISTINCT member_id) > 1
+"""

@@ -186,3 +186,19 @@ def retransmitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 RETRANSMITTED_REQUESTS_SQL = """
 SELECT min(line_id) AS first_line_id, count(*) AS copies FROM request_lines GROUP BY value HAVING count(*) > 1
 """
+
+
+def stream_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's purchases, last date and VIP status, kept while the feed is ingested."""
+    folder = fresh_folder(spark, "member_status")
+    stream = ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
+    query = ingest.start_running_counts(ingest.member_status(stream), f"{folder}/table", f"{folder}/checkpoint")
+    ingest.run_to_end([query])
+    return ingest.read_running_counts(spark, f"{folder}/table")
+
+
+STREAM_MEMBER_STATUS_SQL = f"""
+SELECT member_id, count(*) AS purchases, max(date) AS last_date,
+       first(vip ORDER BY date DESC NULLS LAST, line_id) AS vip
+FROM ({INGEST_REQUESTS_STREAM_SQL}) GROUP BY member_id
+"""

@@ -55,8 +55,8 @@ def request_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     # wholetext must be passed to text() itself: its keyword default would
     # override an earlier option().
     files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"), "value")
-    text = F.regexp_replace(F.col("value"), "\r?\n\\z", "")
-    lines = files.select("source_file", F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "value"))
+    text = F.regexp_replace(F.col("value"), "\n\\z", "")
+    lines = files.select("source_file", F.posexplode(F.split(text, "\n", -1)).alias("pos", "value"))
     return lines.select(
         F.xxhash64("source_file", "pos").alias("line_id"),
         "source_file",
@@ -113,41 +113,24 @@ def start_ingest(
     return [stored, quarantined]
 
 
-PUBLISHED_BATCH = "batch_id"
-"""Partition column of a published running-count table: the micro-batch id."""
-
-PUBLISHED_ATTEMPT = "attempt"
-"""Partition column naming one write attempt of a micro-batch."""
-
-
 def _publish_complete(table: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch holds the complete counts.  Every attempt writes a
-        # folder of its own, so a batch replayed after a restart adds a copy
-        # and never deletes earlier output; a crashed attempt leaves no data
-        # files and is invisible to readers.
-        attempt = "a" + uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{table}/{PUBLISHED_BATCH}={batch_id}/{PUBLISHED_ATTEMPT}={attempt}")
+        # Each micro-batch holds the complete counts.  Every attempt writes a folder of its
+        # own, so a batch replayed after a restart never deletes earlier output.  Only when
+        # the folder is complete is it listed, in a table whose entries are single files: a
+        # crash leaves an entry or none, and unlisted folders are never read.
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{table}/attempts/{attempt}")
+        entry = batch.sparkSession.range(1).selectExpr(f"bigint({batch_id}) AS batch_id", f"'{attempt}' AS attempt")
+        entry.coalesce(1).write.mode("append").parquet(f"{table}/finished")
 
     return publish
 
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest published counts of a running-count table.
-
-    The newest micro-batch wins; its complete attempts hold the same counts,
-    so one of them is read.
-    """
-    versions = spark.read.parquet(table)
-    latest = versions.groupBy(PUBLISHED_BATCH).agg(F.min(PUBLISHED_ATTEMPT).alias("first_attempt"))
-    newest = latest.orderBy(F.col(PUBLISHED_BATCH).desc()).limit(1)
-    chosen = newest.select(
-        F.col(PUBLISHED_BATCH).alias("_batch"), F.col("first_attempt").alias("_attempt")
-    )
-    picked = versions.join(
-        chosen, (F.col(PUBLISHED_BATCH) == F.col("_batch")) & (F.col(PUBLISHED_ATTEMPT) == F.col("_attempt"))
-    )
-    return picked.drop(PUBLISHED_BATCH, PUBLISHED_ATTEMPT, "_batch", "_attempt")
+    """The counts published last; attempts that did not finish are ignored."""
+    newest = spark.read.parquet(f"{table}/finished").orderBy(F.desc("batch_id"), "attempt").first()
+    return spark.read.parquet(f"{table}/attempts/{newest.attempt}")
 
 
 def start_running_counts(
@@ -176,6 +159,20 @@ def stored_country_counts(stream: DataFrame) -> DataFrame:
     return stored.groupBy("country").agg(F.count(F.lit(1)).alias("purchases"))
 
 
+def member_status(stream: DataFrame) -> DataFrame:
+    """Per member: stored purchases, last purchase date and VIP status at that purchase.
+
+    The latest purchase has the greatest date and, among equal dates, the lowest line;
+    purchases without a date are older than all others.  Files may arrive in any order.
+    """
+    stored = ops.stored_rows(ops.decode_requests(stream))
+    latest = F.max(F.struct("date", (-F.col("line_id")).alias("order"), "vip")).alias("latest")
+    per_member = stored.groupBy("member_id").agg(F.count(F.lit(1)).alias("purchases"), latest)
+    return per_member.select(
+        "member_id", "purchases", F.col("latest.date").alias("last_date"), F.col("latest.vip").alias("vip")
+    )
+
+
 def run_to_end(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with ``available_now`` to consume all input."""
     for query in queries:

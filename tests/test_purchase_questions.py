@@ -151,3 +151,20 @@ def test_latest_per_key_is_generic(spark):
     )
     got = sorted(tuple(r) for r in purchases.latest_per_key(df, "key", "version", "seq").collect())
     assert got == [("j", None, 1, "d"), ("k", 2, 5, "b")]
+
+
+def test_serials_of_several_members(spark):
+    df = table(
+        spark,
+        [
+            {"serial": "1", "member_id": "b"},
+            {"serial": "1", "member_id": "a"},
+            {"serial": "1", "member_id": "a"},
+            {"serial": "1 ", "member_id": "c"},
+            {"serial": "2", "member_id": "a"},
+            {"serial": "2", "member_id": None},
+            {"serial": None, "member_id": "a"},
+            {"serial": None, "member_id": "b"},
+        ],
+    )
+    assert [tuple(r) for r in purchases.serial_sharing_members(df).collect()] == [("1", ["a", "b"])]

@@ -84,3 +84,26 @@ def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
         ("feed-0001.req", 1, "INSERT"), ("feed-0001.req", 2, "SELECT"),
         ("feed-0002.req", 1, "DELETE"), ("feed-0002.req", 2, "INSERT"),
     ]
+
+
+def test_unfinished_counts_are_never_read(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    publish = ingest._publish_complete(table)
+    publish(spark.createDataFrame([("ok", 3), ("bad_type", 1)], "verdict string, requests bigint"), 0)
+    # A crash left half of the next version behind, without listing it.
+    spark.createDataFrame([("ok", 9)], "verdict string, requests bigint").write.parquet(f"{table}/attempts/half")
+    assert sorted(map(tuple, ingest.read_running_counts(spark, table).collect())) == [("bad_type", 1), ("ok", 3)]
+    publish(spark.createDataFrame([("ok", 9), ("bad_type", 2)], "verdict string, requests bigint"), 1)
+    assert sorted(map(tuple, ingest.read_running_counts(spark, table).collect())) == [("bad_type", 2), ("ok", 9)]
+
+
+def test_member_status_takes_the_greatest_date_and_then_the_lowest_line(spark):
+    def insert(date: str, vip: str) -> str:  # made up for the test
+        return f"INSERT,104217,{date},CA,Female,10.0.0.1,100.00,{vip},330001,visa,123-45-6789,zone7"
+
+    lines = [(1, insert("2012-05-01", "false")), (2, insert("2012-05-01", "true")), (3, insert("2011-01-01", "true"))]
+    feed = spark.createDataFrame(
+        [(i, "feed-1.req", i, None, v) for i, v in [*lines, (0, insert("", "true"))]], ingest.REQUEST_SCHEMA
+    )
+    (row,) = ingest.member_status(feed).collect()
+    assert (row.member_id, row.purchases, str(row.last_date), row.vip) == (104217, 4, "2012-05-01", False)

@@ -68,3 +68,21 @@ def test_approx_medians_are_close(spark):
     df = spark.range(0, 20001).select(F.lit("h").alias("source"), F.col("id").cast("double").alias("value"))
     row = summaries.approx_medians(df, ["source"]).first()
     assert row["runs"] == 20001 and abs(row["median_estimate"] - 10000) <= 200
+
+
+def test_slowdown_is_relative_to_the_first_result_of_a_series(spark):
+    runs = spark.createDataFrame(
+        [("p", 3, 1, None, 10.0), ("p", 9, 1, None, 15.0), ("p", 5, 2, None, 0.0), ("p", 7, 2, None, 4.0)],
+        "path string, line_no bigint, threads int, max_prime bigint, seconds double",
+    )
+    found = {r.line_no: (r.run, r.slowdown) for r in summaries.cpu_slowdown(runs).collect()}
+    assert found == {3: (1, 1.0), 9: (2, 1.5), 5: (1, None), 7: (2, None)}
+
+
+def test_thread_scaling_compares_with_one_thread(spark):
+    runs = spark.createDataFrame(
+        [("a", 1, 7, 10.0), ("a", 1, 7, 30.0), ("a", 4, 7, 5.0), ("b", 4, 7, 5.0), ("a", None, 7, 1.0)],
+        "host string, threads int, max_prime bigint, seconds double",
+    )
+    found = {(r.host, r.threads): (r.runs, r.median_seconds, r.speedup) for r in summaries.cpu_thread_scaling(runs).collect()}
+    assert found == {("a", 1): (2, 20.0, 1.0), ("a", 4): (1, 5.0, 4.0), ("b", 4): (1, 5.0, None)}
