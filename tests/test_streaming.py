@@ -69,7 +69,8 @@ def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
     stored = spark.read.parquet(paths.stored)
     quarantined = spark.read.parquet(paths.quarantine).collect()
     assert stored.count() == 2 and stored.select("line_id").distinct().count() == 2
-    assert [(r["value"], r["reason"]) for r in quarantined] == [("DELETE,x", "bad_type")]
+    # A carriage return belongs to the line: the gate takes "SELECT" only without one.
+    assert sorted((r["value"], r["reason"]) for r in quarantined) == [("DELETE,x", "bad_type"), ("SELECT\r", "bad_type")]
 
     sink, checkpoint = str(tmp_path / "lines"), str(tmp_path / "lines-checkpoint")
     query = (
