@@ -172,12 +172,18 @@ def remove_repeated_lines(documents: DataFrame, keep_emptied: bool = True) -> Da
     numbers = kept.union(blank).groupBy("document").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
 
     rows = documents.select(F.struct("*").alias("row"), document.alias("document"))
-    pieces = F.split("row.text", "\n", -1)
-    text = F.when(
-        F.col("row.text").isNotNull(),
-        F.coalesce(F.array_join(F.transform("numbers", lambda i: F.get(F.col("pieces"), i)), "\n"), F.lit("")),
+    whole = F.col("row.text")
+    n_lines = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1
+    # The text is split inside a one-element array, so that it is split once and not for every line.
+    chosen = F.transform(
+        F.array(F.split(whole, "\n", -1)),
+        lambda pieces: F.array_join(F.transform("numbers", lambda i: F.get(pieces, i)), "\n"),
     )
-    joined = rows.join(numbers, "document", "left").withColumn("pieces", pieces).select("row", text.alias("left_over"))
+    text = (
+        F.when(F.size("numbers") == n_lines, whole)
+        .when(whole.isNotNull(), F.coalesce(F.get(chosen, F.lit(0)), F.lit("")))
+    )
+    joined = rows.join(numbers, "document", "left").select("row", text.alias("left_over"))
     if not keep_emptied:
         joined = joined.where(
             "row.text is null or trim(both ' \n' from row.text) = '' or trim(both ' \n' from left_over) <> ''"
