@@ -9,6 +9,8 @@ executor before anything is shuffled.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,14 +109,24 @@ def latest_per_member(df: DataFrame, columns: list[str] | None = None) -> DataFr
     )
 
 
+def _latest_is_vip() -> Column:
+    """Whether a member's newest row has ``vip`` exactly ``true``, as an aggregate.
+
+    Date, line and VIP flag are packed into the digits of one number, greatest for the
+    newest row.  Spark takes the greatest number in a hash aggregation, while ``max_by``
+    on a struct would sort every partition first.
+    """
+    day = (F.unix_date("purchase_date") + 1_000_000).cast("decimal(8,0)")
+    line = F.coalesce(F.lit(2**63 - 1).cast("decimal(20,0)") - F.col("line_id"), F.lit(-1)) + 1
+    vip = F.coalesce(F.col("vip") == "true", F.lit(False)).cast("int")
+    packed = day * F.lit(Decimal(10**21)) + line.cast("decimal(20,0)") * 10 + vip
+    return F.max(packed.cast("decimal(38,0)")) % 10 == 1
+
+
 def count_current_vips(df: DataFrame) -> DataFrame:
     """Members whose latest row has ``vip`` exactly ``true``."""
-    latest = (
-        strict_dated(df)
-        .groupBy("member_id")
-        .agg(F.max_by(F.col("vip"), _newest_first_key()).alias("vip"))
-    )
-    return latest.agg(F.count_if(F.col("vip") == "true").cast("bigint").alias("vip_members")).select(
+    latest = strict_dated(df).groupBy("member_id").agg(_latest_is_vip().alias("vip"))
+    return latest.agg(F.count_if("vip").cast("bigint").alias("vip_members")).select(
         F.coalesce(F.col("vip_members"), F.lit(0)).cast("bigint").alias("vip_members")
     )
 
@@ -130,7 +142,7 @@ def vip_lapsed_members(df: DataFrame) -> DataFrame:
         strict_dated(df)
         .groupBy("member_id")
         .agg(
-            F.max_by(F.coalesce(is_vip, F.lit(False)), _newest_first_key()).alias("latest_vip"),
+            _latest_is_vip().alias("latest_vip"),
             F.max(F.when(is_vip, F.col("purchase_date"))).alias("last_vip_date"),
         )
     )

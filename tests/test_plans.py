@@ -8,6 +8,7 @@ import io
 import pytest
 
 from tally.operators import logs as log_ops
+from tally.operators import purchases as purchase_ops
 from tally.operators import summaries
 from tally.plans import audit, logs, purchases, requests, text
 from tally.sources.tables import read_table
@@ -55,6 +56,13 @@ def test_no_python_evaluation(spark, data_root, query):
     assert "EvalPython" not in plan and "InPandas" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("query", [purchases.count_current_vips, purchases.vip_lapsed_members])
+def test_latest_status_is_combined_before_the_shuffle_without_a_sort(spark, data_root, query):
+    plan = plan_text(query(spark, f"{data_root}/sf0.001"))
+    assert "partial_max(" in plan and "HashAggregate" in plan
+    assert "SortAggregate" not in plan and "Sort [" not in plan
+
+
 def test_latest_row_keeps_one_candidate_per_member_before_the_shuffle(spark, data_root):
-    plan = plan_text(purchases.count_current_vips(spark, f"{data_root}/sf0.001"))
-    assert "partial_max_by" in plan
+    rows = read_table(spark, f"{data_root}/sf0.001", "purchase_rows")
+    assert "partial_max_by" in plan_text(purchase_ops.latest_per_member(rows))

@@ -41,6 +41,30 @@ def test_ingest_equals_batch_and_survives_restarts(spark, data_root, tmp_path):
     assert stored.count() + quarantined.count() + reads == batch.count()
 
 
+def test_a_crash_part_way_neither_loses_nor_repeats_lines(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    feed = str(tmp_path / "feed")
+    _feed_parts(spark, data_dir, feed, 3)
+    paths = ingest.IngestPaths.under(str(tmp_path / "out"))
+
+    def run() -> None:
+        stream = ingest.request_stream(spark, f"{feed}/part-*/*.parquet", max_files_per_trigger=1)
+        ingest.run_to_end(ingest.start_ingest(stream, paths))
+
+    run()
+    # Put both queries back to where a crash in their last batch leaves them: the stored
+    # lines were published but the batch not ticked off, the quarantine files only written.
+    for name in ("stored", "quarantine"):
+        for log in (tmp_path / "out/checkpoints" / name / "commits").glob("*2*"):
+            log.unlink()
+    for log in (tmp_path / "out/quarantine/_spark_metadata").glob("*2*"):
+        log.unlink()
+    run()
+    batch = requests.decode_requests(spark.read.parquet(table_path(data_dir, "request_lines")))
+    for table, expected in ((paths.stored, requests.stored_rows(batch)), (paths.quarantine, requests.quarantined_rows(batch))):
+        assert sorted(map(repr, spark.read.parquet(table).collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_running_counts_survive_restart(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     feed = str(tmp_path / "feed")
