@@ -23,7 +23,7 @@ LOG = "\n".join(
         "    total time taken by event execution: 28.7",
         "copied 10.5 MB/s, then 3 MB/s",
         "",
-        "    total time:                          28.7925s\r",
+        "    total time:                          28.7925s\r\n",
     ]
 )
 
