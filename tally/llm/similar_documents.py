@@ -31,6 +31,9 @@ from tally.llm.word_hashes import WordHasher, mix
 
 #: Share of each set counted under the first order; above the fifth that may differ.
 COUNTED_SHARE = 0.3
+#: Sets of this size always pass the count.  A partner with one token more may hold all their
+#: tokens, yet have one of them outside its own front, and none of four may differ.
+UNCOUNTED_SIZE = 4
 _ORDER_SEEDS = (np.uint64(0x51_7C_C1_B7_27_22_0A_95), np.uint64(0x2545F4914F6CDD1D))
 
 
@@ -190,7 +193,7 @@ def similar_document_groups(documents: DataFrame) -> DataFrame:
     )
     possible = steps.store(
         sets.join(lonely, "set_id", "left")
-        .where("coalesce(lonely, 0) <= n_shingles - ceil(n_shingles * 8 / 10.0)")
+        .where(f"n_shingles = {UNCOUNTED_SIZE} or coalesce(lonely, 0) <= n_shingles - ceil(n_shingles * 8 / 10.0)")
         .where("doc_id is not null")
         .select("doc_id")
     )

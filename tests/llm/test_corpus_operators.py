@@ -54,6 +54,9 @@ def test_similar_documents_match_brute_force(spark):
         for place in rng.sample(range(120), changes):
             edited[place] = "new" + str(rng.random())
         texts.append(" ".join(edited))
+    for seed in range(100, 112):
+        short = words(9, seed)
+        texts += [" ".join(short), " ".join(short[1:] if seed % 2 else short[:-1])]
     texts.append(" ".join(words(20_000, 4)))
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
