@@ -23,6 +23,9 @@ HASH_BITS = 32
 #: block.  Sized for vectors without any clusters, whose neighbours are hardly closer than
 #: the rest; clustered vectors reach the same recall with far less.
 CANDIDATE_SHARE = 0.75
+#: Distinct candidates compared per query beyond the neighbours asked for, if the block has
+#: as many: in a small block, the share above is soon made up of a few vectors found in every tree.
+LEAST_CANDIDATES = 400
 INDEX_BLOCK = 8_192
 QUERY_BLOCK = 4_096
 
@@ -43,27 +46,37 @@ class PrefixForest:
         weights = np.uint64(1) << np.arange(HASH_BITS - 1, -1, -1, dtype=np.uint64)
         return np.ascontiguousarray((signs * weights).sum(axis=2, dtype=np.uint64).T)
 
-    def candidates(self, queries: np.ndarray, wanted: float) -> list[np.ndarray]:
-        """For each query, the vectors that share the longest prefixes with it."""
+    def candidates(self, queries: np.ndarray, wanted: np.ndarray, least: int) -> list[np.ndarray]:
+        """For each query, the vectors that share the longest prefixes with it.
+
+        The ascent of a query ends with ``wanted`` matches over all trees, which has one
+        number per query, and ``least`` distinct vectors, or with the whole forest.
+        """
+        size = self._order.shape[1]
+        found = [np.arange(size)] * len(queries)
+        if size <= least:
+            return found
         strings = self.hash_strings(queries)
         low = np.zeros(strings.shape, dtype=np.int64)
         high = np.zeros(strings.shape, dtype=np.int64)
         open_ = np.arange(len(queries))
-        for free_bits in range(HASH_BITS + 1):
+        for free_bits in range(HASH_BITS):
             rest = np.uint64((1 << free_bits) - 1)
             for tree, values in enumerate(self._sorted):
                 first = strings[tree, open_] & ~rest
                 low[tree, open_] = np.searchsorted(values, first, side="left")
                 high[tree, open_] = np.searchsorted(values, first | rest, side="right")
-            open_ = open_[(high - low)[:, open_].sum(axis=0) < wanted]
+            done = np.zeros(len(queries), dtype=bool)
+            for query in open_[(high - low)[:, open_].sum(axis=0) >= np.maximum(wanted[open_], least)]:
+                hit = np.zeros(size, dtype=bool)
+                for tree in range(self._trees):
+                    hit[self._order[tree, low[tree, query] : high[tree, query]]] = True
+                near = np.flatnonzero(hit)
+                if len(near) >= least:
+                    found[query], done[query] = near, True
+            open_ = open_[~done[open_]]
             if not len(open_):
                 break
-        found = []
-        for query in range(len(queries)):
-            hit = np.zeros(self._order.shape[1], dtype=bool)
-            for tree in range(self._trees):
-                hit[self._order[tree, low[tree, query] : high[tree, query]]] = True
-            found.append(np.flatnonzero(hit))
         return found
 
 
@@ -85,7 +98,8 @@ def search_block(queries: pa.Table, index: pa.Table, nearest: int) -> pa.Table:
         starts = np.concatenate([[0], ends[:-1]])
         lengths = np.sqrt((distinct * distinct).sum(axis=1))
         forest = PrefixForest(distinct)
-        candidates = forest.candidates(wanted, CANDIDATE_SHARE * len(distinct))
+        own_entry = np.isin(queries["vec_id"].to_numpy(), ids) * TREES
+        candidates = forest.candidates(wanted, CANDIDATE_SHARE * len(distinct) + own_entry, LEAST_CANDIDATES + nearest)
         for query_id, query, near in zip(queries["vec_id"].to_pylist(), wanted, candidates, strict=True):
             rough = distinct[near] @ query / lengths[near]
             if len(near) > nearest + 1:

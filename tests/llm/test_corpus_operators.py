@@ -155,6 +155,21 @@ def test_neighbours_reach_the_recall_and_break_ties(spark):
     assert {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+def test_neighbours_in_small_groups_are_complete(spark):
+    rng = np.random.default_rng(4)
+    groups = {dimensions: rng.standard_normal((count, dimensions)) for dimensions, count in ((8, 1), (16, 3), (32, 40), (64, 100))}
+    rows = [(1000 * d + i, v.tolist()) for d, vectors in groups.items() for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.rank): r.vec_id for r in neighbours.nearest_neighbours(frame, frame).collect()}
+    expected = {}
+    for dimensions, vectors in groups.items():
+        units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        for query, scores in enumerate(units @ units.T):
+            best = [int(i) for i in np.argsort(-scores) if i != query][:5]
+            expected |= {(1000 * dimensions + query, rank): 1000 * dimensions + i for rank, i in enumerate(best, 1)}
+    assert found == expected
+
+
 def test_byte_bpe_agrees_with_tiktoken_and_decodes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     content = byte_bpe.read_rank_file(path)
