@@ -57,8 +57,14 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(hashes)) - np.repeat(ends - sizes, sizes)
         front = hashes[place < np.repeat(fronts, sizes)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes), pa.array(_set_ids(hashes, ends)), _lists(front, np.cumsum(fronts))],
-            ["doc_id", "n_shingles", "set_id", "front"],
+            [
+                batch.column("doc_id"),
+                batch.column("row_key"),
+                pa.array(sizes),
+                pa.array(_set_ids(hashes, ends)),
+                _lists(front, np.cumsum(fronts)),
+            ],
+            ["doc_id", "row_key", "n_shingles", "set_id", "front"],
         )
 
 
@@ -168,21 +174,37 @@ def similar_sets(token_sets: DataFrame, steps: StoredSteps) -> DataFrame:
     return connected_components(links.union(more), steps)
 
 
-def similar_document_groups(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+def _row_key() -> Column:
+    """Tells rows apart by id and text, since an id may be null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("row_key")
 
-    Two documents are linked when the sets of their distinct five-word shingles have a
-    Jaccard similarity of at least 0.8; ``component_id`` is the smallest ``doc_id`` that
-    links lead to.  A text of fewer than five words has one shingle; a null text, or one
-    without words, has none and is its own component.  Equal sets are compared once.  A
-    row whose ``doc_id`` is null takes part, but never names a component.
+
+def _one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each ``row_key`` of ``keys``; only rows that have ``copies`` are shuffled."""
+    alone = keep_matching(rows, keys.where("copies = 1").select("row_key"), "row_key")
+    repeated = keep_matching(rows, keys.where("copies > 1").select("row_key"), "row_key")
+    return alone.union(repeated.dropDuplicates(["row_key"]))
+
+
+def _grouped_rows(documents: DataFrame, steps: StoredSteps) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles`` and the ``first`` row of its group for every row.
+
+    ``first`` has the smallest ``doc_id`` of the group and that row's ``row_key``; it is
+    null for a text without shingles.
     """
-    steps = StoredSteps(documents.sparkSession, "similar-documents")
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text"), _row_key())
     profiles = steps.store(
-        texts.mapInArrow(_profiles, "doc_id bigint, n_shingles bigint, set_id bigint, front array<bigint>")
+        texts.mapInArrow(
+            _profiles, "doc_id bigint, row_key bigint, n_shingles bigint, set_id bigint, front array<bigint>"
+        )
+    )
+    sets = (
+        profiles.where("n_shingles > 0")
+        .groupBy("set_id", "n_shingles", "row_key")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("set_id", "n_shingles")
+        .agg(F.min(F.struct("copies", "row_key")).alias("row"))
     )
-    sets = profiles.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     lonely = (
         profiles.select("set_id", F.explode("front").alias("token"))
         .groupBy("token")
@@ -194,24 +216,34 @@ def similar_document_groups(documents: DataFrame) -> DataFrame:
     possible = steps.store(
         sets.join(lonely, "set_id", "left")
         .where(f"n_shingles = {UNCOUNTED_SIZE} or coalesce(lonely, 0) <= n_shingles - ceil(n_shingles * 8 / 10.0)")
-        .where("doc_id is not null")
-        .select("doc_id")
+        .select("row.*")
     )
-    owners = steps.store(profiles.select("doc_id", "n_shingles", "set_id"))
-    sets = owners.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    owners = steps.store(profiles.select("doc_id", "row_key", "n_shingles", "set_id"))
     steps.drop(profiles)
     token_sets = steps.store(
-        keep_matching(texts, possible, "doc_id")
+        _one_row_each(texts, possible)
         .select("text")
         .mapInArrow(_token_sets, "set_id bigint, n bigint, tokens array<bigint>, second array<bigint>, third array<bigint>")
     )
     linked = similar_sets(token_sets, steps)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    sets = owners.where("n_shingles > 0").groupBy("set_id").agg(F.min(row).alias("first"))
     components = (
         sets.join(linked, sets.set_id == linked.node, "left")
-        .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
-    )
-    named = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (
-        owners.join(components.join(named, "component").select("set_id", "component_id"), "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
     )
+    named = components.groupBy("component").agg(F.min("first").alias("first"))
+    return owners.join(components.drop("first").join(named, "component").select("set_id", "first"), "set_id", "left")
+
+
+def similar_document_groups(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+
+    Two documents are linked when the sets of their distinct five-word shingles have a
+    Jaccard similarity of at least 0.8; ``component_id`` is the smallest ``doc_id`` that
+    links lead to.  A text of fewer than five words has one shingle; a null text, or one
+    without words, has none and is its own component.  Equal sets are compared once.  A
+    row whose ``doc_id`` is null takes part, but never names a component.
+    """
+    grouped = _grouped_rows(documents, StoredSteps(documents.sparkSession, "similar-documents"))
+    return grouped.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))

@@ -70,6 +70,16 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents.similar_document_groups(table(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_link_documents(spark):
+    base = words(60, 8)
+    middle = base[:-5] + words(5, 12)
+    far = words(5, 13) + middle[5:]
+    texts = [(5, base), (None, middle), (None, middle), (7, far), (None, words(30, 9)), (8, words(20, 10)), (8, words(20, 11))]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    found = similar_documents.similar_document_groups(frame).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, 5), (None, 5), (None, 5), (7, 5), (None, None), (8, 8), (8, 8)], key=str)
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
         return a == b
