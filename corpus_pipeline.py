@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tally.llm import byte_bpe, line_dedup, mixing, similar_documents, toxicity
 from tally.llm.queries import RANK_FILE
-from tally.llm.stored_steps import StoredSteps, drop_matching, keep_matching
+from tally.llm.stored_steps import StoredSteps, keep_matching
 from tally.sources.tables import read_table
 
 
@@ -40,10 +40,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = StoredSteps(spark, "near-copies").store(
-        similar_documents.similar_document_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    )
-    return drop_matching(docs, groups, "doc_id")
+    return similar_documents.one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

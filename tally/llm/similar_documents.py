@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
-from tally.llm.stored_steps import StoredSteps, keep_matching
+from tally.llm.stored_steps import StoredSteps, drop_matching, keep_matching
 from tally.llm.word_hashes import WordHasher, mix
 
 #: Share of each set counted under the first order; above the fifth that may differ.
@@ -247,3 +247,19 @@ def similar_document_groups(documents: DataFrame) -> DataFrame:
     """
     grouped = _grouped_rows(documents, StoredSteps(documents.sparkSession, "similar-documents"))
     return grouped.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without near copies: one stays of each similar group.
+
+    It is the one with the smallest ``doc_id``.  Rows are told apart by id and text, so
+    another text with the id of a near copy stays.  Texts without words all stay.
+    """
+    steps = StoredSteps(documents.sparkSession, "near-copies")
+    grouped = _grouped_rows(documents, steps).where("first is not null")
+    is_first = (F.col("row_key") == F.col("first.row_key")).alias("is_first")
+    copies = F.count(F.lit(1)).alias("copies")
+    others = steps.store(grouped.groupBy("row_key", is_first).agg(copies).where("copies > 1 or not is_first"))
+    rows = documents.select(F.struct("*").alias("row"), _row_key())
+    repeated = _one_row_each(rows, others.where("is_first"))
+    return drop_matching(rows, others.select("row_key"), "row_key").unionByName(repeated).select("row.*")

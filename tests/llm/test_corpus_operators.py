@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tally.llm import (
     byte_bpe,
     chat_format,
@@ -80,6 +81,16 @@ def test_rows_without_an_id_link_documents(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(5, 5), (None, 5), (None, 5), (7, 5), (None, None), (8, 8), (8, 8)], key=str)
 
 
+def test_one_row_stays_of_each_group(spark):
+    first, near, other = words(40, 14), words(1, 15) + words(40, 14)[1:], words(30, 16)
+    texts = [(3, first), (3, first), (4, near), (4, other), (None, near), (None, words(9, 17)), (5, []), (5, [])]
+    frame = spark.createDataFrame([(i, " ".join(t), 7) for i, t in texts], "doc_id bigint, text string, row_key int")
+    found = corpus_pipeline.one_of_each_group(spark, frame, "")
+    expected = [(i, " ".join(t), 7) for i, t in [texts[k] for k in (0, 3, 5, 6, 7)]]
+    assert found.columns == frame.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
         return a == b
