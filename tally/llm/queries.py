@@ -16,6 +16,7 @@ from tally.llm import (
     mixing,
     neighbours,
     similar_documents,
+    simhash,
     toxicity,
     url_rules,
 )
@@ -101,3 +102,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to keep, judged by rules on host and path."""
     return url_rules.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_copy_groups(read_table(spark, data_dir, "documents"))
