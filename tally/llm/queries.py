@@ -15,6 +15,7 @@ from tally.llm import (
     line_dedup,
     mixing,
     neighbours,
+    phrases,
     similar_documents,
     simhash,
     toxicity,
@@ -107,3 +108,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most four bits."""
     return simhash.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of two to five words in each language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
