@@ -35,7 +35,7 @@ GROUP_LEAVES = 1_000_000
 #: Size of the filter for frequent pairs (2 MB to 16 MB); a fuller one only lets more suffixes through.
 FILTER_BITS = 2**27
 #: Bytes of text whose suffixes are combined at once; a longer text is still taken whole.
-_SLICE_BYTES = 6_000_000
+_SLICE_BYTES = 3_000_000
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -72,7 +72,7 @@ def _find_words(texts: pa.StringArray, langs: pa.StringArray) -> _Words:
         pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
     )
     words = stretches.take(pa.array(np.arange(0, len(edges) - 1, 2))).dictionary_encode()
-    piece = np.cumsum(_ENDS_PIECE[data])[starts]
+    piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts]
     last = np.flatnonzero(np.append(piece[1:] != piece[:-1], True))
     left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(starts)) + 1
     return _Words(words.indices.to_numpy().astype(np.int64), words.dictionary.cast(pa.string()), left, lang, kinds.dictionary)
