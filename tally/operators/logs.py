@@ -363,22 +363,24 @@ def sort_measurements(files: DataFrame, lexical: bool = False) -> DataFrame:
 
 
 def write_items(lines: Column) -> Column:
-    """Every ``<number> MB/s`` figure: ``line_no, mb_per_s``."""
+    """Every ``<number> MB/s`` figure: ``line_no, occurrence, mb_per_s``."""
     matched = F.filter(lines, lambda x: x["line"].rlike(MB_PER_S))
     per_line = F.transform(
         matched,
         lambda x: F.transform(
             F.regexp_extract_all(x["line"], F.lit(MB_PER_S), 1),
-            lambda m: F.struct(x["line_no"].alias("line_no"), m.try_cast("double").alias("mb_per_s")),
+            lambda m, i: F.struct(
+                x["line_no"].alias("line_no"), (i + 1).alias("occurrence"), m.try_cast("double").alias("mb_per_s")
+            ),
         ),
     )
     return F.flatten(per_line)
 
 
 def write_throughput(files: DataFrame) -> DataFrame:
-    """Write rates in MB/s from ``dd`` logs: ``path, host, line_no, mb_per_s``.
+    """Write rates in MB/s from ``dd`` logs: ``path, host, line_no, occurrence, mb_per_s``.
 
-    Figures in kB/s or GB/s are skipped, not converted.
+    ``occurrence`` numbers the rates of a line from the left, starting with 1.  Figures in kB/s or GB/s are skipped, not converted.
     """
     dd = with_lines(in_folder(files, "dd"))
     return dd.select("path", "host", F.inline(write_items(F.col("lines"))))

@@ -189,12 +189,13 @@ def write_stress_results(merged: DataFrame, per_host_path: str, merged_path: str
     ordered.select(F.concat_ws(" ", "host", "stressor", ops).alias("value")).write.mode(mode).text(merged_path)
 
 
-MEASUREMENT_ROWS = "array<struct<item:bigint,metric:string,setting:string,value:double>>"
+MEASUREMENT_ROWS = "array<struct<item:bigint,occurrence:int,metric:string,setting:string,value:double>>"
 
 
-def _measurement(item: Column, metric: Column, setting: Column, value: Column) -> Column:
+def _measurement(item: Column, metric: Column, setting: Column, value: Column, occurrence: Column | None = None) -> Column:
     return F.struct(
         item.cast("bigint").alias("item"),
+        (F.lit(1) if occurrence is None else occurrence).alias("occurrence"),
         metric.alias("metric"),
         setting.cast("string").alias("setting"),
         value.cast("double").alias("value"),
@@ -202,12 +203,13 @@ def _measurement(item: Column, metric: Column, setting: Column, value: Column) -
 
 
 def log_measurements(files: DataFrame) -> DataFrame:
-    """All parsed logs as one long-form table: ``source, path, item, metric, setting, value``.
+    """All parsed logs as one long-form table: ``source, path, item, occurrence, metric, setting, value``.
 
     One scan of the log table feeds every parser: each file gets the
     context arrays of its tool's parser only, and the per-file results of
     all parsers are combined inside one generator.  ``item`` is the line
-    number for line-based parsers and the run number for run-based ones.
+    number for line-based parsers and the run number for run-based ones;
+    ``occurrence`` tells write rates of one line apart and is 1 elsewhere.
     Disk CSV rows are not included.
     """
     lines = F.col("lines")
@@ -256,7 +258,7 @@ def log_measurements(files: DataFrame) -> DataFrame:
                  lambda r: F.array(_measurement(
                      r["line_no"], F.concat(F.lit("read_"), r["kind"], F.lit("_mb_s")), r["device"], r["mb_per_s"]))),
         per_tool(("dd",), logs.write_items(lines),
-                 lambda r: F.array(_measurement(r["line_no"], F.lit("write_mb_s"), none, r["mb_per_s"]))),
+                 lambda r: F.array(_measurement(r["line_no"], F.lit("write_mb_s"), none, r["mb_per_s"], r["occurrence"]))),
         per_tool(("speed", "speed2"), logs.speed_items(ctx("speed")), speed_rows),
         per_tool(("oltp",), logs.oltp_items(ctx("oltp")),
                  lambda r: F.array(_measurement(

@@ -285,9 +285,9 @@ FROM (
 """
 
 WRITE_THROUGHPUT_SQL = f"""
-SELECT path, host, line_no, CAST(unnest(regexp_extract_all(line, '({_NUM}) MB/s(?:[^A-Za-z]|$)', 1)) AS DOUBLE)
-       AS mb_per_s
-FROM ({_tool_lines('dd')})
+SELECT path, host, line_no, CAST(generate_subscripts(rates, 1) AS INTEGER) AS occurrence,
+       CAST(unnest(rates) AS DOUBLE) AS mb_per_s
+FROM (SELECT *, regexp_extract_all(line, '({_NUM}) MB/s(?:[^A-Za-z]|$)', 1) AS rates FROM ({_tool_lines('dd')}))
 """
 
 STRESS_METRICS_SQL = f"""
@@ -451,18 +451,18 @@ FROM ({OLTP_RUNS_SQL}) GROUP BY host, threads
 """
 
 LOG_MEASUREMENTS_SQL = f"""
-SELECT host AS source, path, line_no AS item, 'cpu_seconds' AS metric,
+SELECT host AS source, path, line_no AS item, 1 AS occurrence, 'cpu_seconds' AS metric,
        CASE WHEN threads IS NOT NULL AND max_prime IS NOT NULL
             THEN 'threads=' || threads || ',max_prime=' || max_prime END AS setting,
        CAST(seconds AS DOUBLE) AS value FROM ({CPU_RUNS_SQL})
-UNION ALL SELECT host, path, line_no, stressor, NULL, ops_per_s FROM ({STRESS_METRICS_SQL})
-UNION ALL SELECT host, path, line_no, 'read_' || kind || '_mb_s', device, mb_per_s FROM ({READ_THROUGHPUT_SQL})
-UNION ALL SELECT host, path, line_no, 'write_mb_s', NULL, mb_per_s FROM ({WRITE_THROUGHPUT_SQL})
-UNION ALL SELECT host, path, run, 'download_mbit', NULL, download_mbit FROM ({NETWORK_SPEEDS_SQL})
+UNION ALL SELECT host, path, line_no, 1, stressor, NULL, ops_per_s FROM ({STRESS_METRICS_SQL})
+UNION ALL SELECT host, path, line_no, 1, 'read_' || kind || '_mb_s', device, mb_per_s FROM ({READ_THROUGHPUT_SQL})
+UNION ALL SELECT host, path, line_no, occurrence, 'write_mb_s', NULL, mb_per_s FROM ({WRITE_THROUGHPUT_SQL})
+UNION ALL SELECT host, path, run, 1, 'download_mbit', NULL, download_mbit FROM ({NETWORK_SPEEDS_SQL})
           WHERE download_mbit IS NOT NULL
-UNION ALL SELECT host, path, run, 'upload_mbit', NULL, upload_mbit FROM ({NETWORK_SPEEDS_SQL})
+UNION ALL SELECT host, path, run, 1, 'upload_mbit', NULL, upload_mbit FROM ({NETWORK_SPEEDS_SQL})
           WHERE upload_mbit IS NOT NULL
-UNION ALL SELECT host, path, run, 'oltp_tps', 'threads=' || threads, tps FROM ({OLTP_RUNS_SQL})
+UNION ALL SELECT host, path, run, 1, 'oltp_tps', 'threads=' || threads, tps FROM ({OLTP_RUNS_SQL})
 """
 
 HOST_RANKING_FROM_LOGS_SQL = f"""

@@ -48,7 +48,7 @@ DISK_LOG = """
  Timing cached reads:   15762 MB in  2.00 seconds = 7881.10 MB/sec
 """
 
-DD_LOG = "1073741824 bytes (1.1 GB, 1.0 GiB) copied, 1.2 s, 880.4 MB/s\nx copied, 1.1 GB/s\ny 12 kB/s and 5 MB/sec"
+DD_LOG = "1073741824 bytes (1.1 GB, 1.0 GiB) copied, 1.2 s, 880.4 MB/s\nx copied, 1.1 GB/s\ny 12 kB/s and 5 MB/sec\n7 MB/s, then 1 GB/s, 31.5 MB/s"
 
 SPEED_LOG = """Retrieving speedtest.net configuration...
 Cannot retrieve speedtest configuration
@@ -153,7 +153,10 @@ def test_read_throughput_carries_device(files):
 
 
 def test_write_throughput_only_takes_mb_per_s(files):
-    assert [r["mb_per_s"] for r in logs.write_throughput(files).collect()] == [880.4]
+    got = sorted((r["line_no"], r["occurrence"], r["mb_per_s"]) for r in logs.write_throughput(files).collect())
+    assert got == [(1, 1, 880.4), (4, 1, 7.0), (4, 2, 31.5)]
+    merged = summaries.log_measurements(files).where("metric = 'write_mb_s'").collect()
+    assert sorted((r["item"], r["occurrence"], r["value"]) for r in merged) == got
 
 
 def test_network_speeds_number_failed_runs(files):
