@@ -125,3 +125,19 @@ def monthly_revenue(raw: DataFrame) -> DataFrame:
     return storable_purchases(raw).groupBy(month, "country").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(22,2)").alias("revenue")
     )
+
+
+def column_patterns(raw: DataFrame) -> DataFrame:
+    """Patterns of the values in each purchase column, how often they occur, and an example.
+
+    A pattern is the value with ASCII digits written as ``9``, capitals as ``A`` and small
+    letters as ``a``; a missing value has a missing pattern.  Equal values are counted on
+    every executor before rows are shuffled.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PURCHASE_FIELDS])
+    pattern = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Z]", "A"), "[a-z]", "a")
+    return (
+        raw.select(F.inline(cells))
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.any_value("value").alias("example"))
+    )

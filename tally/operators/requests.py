@@ -155,3 +155,19 @@ def late_files(lines: DataFrame) -> DataFrame:
         "later_file_received_at",
         (F.col("received_at").cast("double") - F.col("later_file_received_at").cast("double")).alias("late_seconds"),
     )
+
+
+def changed_on_the_way(purchases: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Purchases that were sent as requests but did not arrive as they are in the export.
+
+    ``purchases`` are the export's typed rows, ``stored`` and ``quarantined`` what became of
+    their requests.  ``outcome`` is the reason of a rejected request, with its violations as
+    ``details``, or ``altered``, with the columns that differ.
+    """
+    lost = quarantined.select("line_id", F.col("reason").alias("outcome"), F.col("violations").alias("details"))
+    arrived = stored.select("line_id", *[F.col(c).alias(f"stored_{c}") for c in PURCHASE_FIELDS])
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"stored_{c}")), F.lit(c)) for c in PURCHASE_FIELDS])
+    )
+    altered = purchases.join(arrived, "line_id").select("line_id", F.lit("altered").alias("outcome"), differing.alias("details"))
+    return lost.unionByName(altered.where(F.size("details") > 0))

@@ -304,6 +304,47 @@ def cpu_slowdown(runs: DataFrame) -> DataFrame:
     )
 
 
+def level_breaks(runs: DataFrame) -> DataFrame:
+    """The run at which each CPU series changes level, with the mean time before and after.
+
+    A series is one file's results with the same settings.  It is cut where the squared
+    distances of all times from the mean of their part add up to the least, at the earliest
+    such run.  That is where ``(n * before - k * total)^2 / (k * (n - k))`` is greatest for
+    the sum ``before`` of the first ``k`` of ``n`` times.  Times are whole numbers of 0.1
+    milliseconds here; the quotient is split into a whole part and a remainder, fine enough
+    to tell any two cuts apart in series of up to 60,000 runs.
+    """
+    keys = ["path", "host", "threads", "max_prime"]
+    series = Window.partitionBy(*keys)
+    so_far = series.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = runs.select(
+        *keys,
+        F.count(F.lit(1)).over(series).alias("runs"),
+        F.row_number().over(series.orderBy("line_no")).alias("k"),
+        F.sum((F.col("seconds") * 10000).cast("bigint")).over(so_far).alias("before"),
+        F.sum((F.col("seconds") * 10000).cast("bigint")).over(series).alias("total"),
+    ).where("k < runs")
+    parts = F.col("k") * (F.col("runs") - F.col("k"))
+    square = F.expr("cast(runs * before - k * total as decimal(19,0)) * cast(runs * before - k * total as decimal(19,0))")
+    gain = sums.withColumn("parts", parts.cast("decimal(10,0)")).withColumn("square", square)
+    rest = F.col("square") % F.col("parts")
+    best = F.struct(
+        ((F.col("square") - rest) / F.col("parts")).alias("whole"),
+        (rest * F.lit(10**18).cast("decimal(19,0)") / F.col("parts")).cast("decimal(38,0)").alias("remainder"),
+        (-F.col("k")).alias("earliest"),
+        "before",
+        "total",
+    )
+    cut = gain.groupBy(*keys, "runs").agg(F.max(best).alias("cut")).withColumn("k", -F.col("cut.earliest"))
+    return cut.select(
+        *keys,
+        "runs",
+        (F.col("k") + 1).alias("break_run"),
+        (F.col("cut.before") / F.col("k") / 10000).alias("mean_before"),
+        ((F.col("cut.total") - F.col("cut.before")) / (F.col("runs") - F.col("k")) / 10000).alias("mean_after"),
+    )
+
+
 def cpu_thread_scaling(runs: DataFrame) -> DataFrame:
     """Median CPU time per host, prime setting and thread count, and the gain over one thread."""
     medians = aggregate_with_medians(

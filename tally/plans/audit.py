@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.rules import CARD_NAMES, COUNTRY_CODES
-from tally.operators import audit
+from tally.operators import audit, members
 from tally.operators.ordering import top_k
 from tally.operators.purchases import group_count
 from tally.session import fresh_folder
@@ -281,3 +281,23 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, country, count(*) AS pu
        CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
 FROM ({CONFORMED_SQL}) WHERE len(violations) = 0 GROUP BY ALL
 """
+
+
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members by first month who buy again in each later month."""
+    return members.retention(purchase_rows(spark, data_dir))
+
+
+MEMBER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT member_id, CAST(date_trunc('month', date) AS DATE) AS month
+  FROM ({CONFORMED_SQL}) WHERE len(violations) = 0 AND date IS NOT NULL
+), started AS (SELECT *, min(month) OVER (PARTITION BY member_id) AS first_month FROM active)
+SELECT first_month, CAST(date_diff('month', first_month, month) AS INTEGER) AS months_later, count(*) AS members
+FROM started GROUP BY ALL
+"""
+
+
+def column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns of the values in each purchase column, to find format rules and odd values."""
+    return audit.column_patterns(purchase_rows(spark, data_dir))

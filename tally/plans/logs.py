@@ -555,6 +555,30 @@ FROM ({CPU_RUNS_SQL}) WINDOW w AS (PARTITION BY path, threads, max_prime ORDER B
 """
 
 
+def cpu_credit_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series of CPU results changes level, as when a machine's CPU credits run out."""
+    return summaries.level_breaks(ops.cpu_runs(log_files(spark, data_dir)))
+
+
+CPU_CREDIT_BREAKS_SQL = f"""
+WITH series AS (
+  SELECT path, host, threads, max_prime, list(CAST(seconds * 10000 AS HUGEINT) ORDER BY line_no) AS s, count(*) AS runs
+  FROM ({CPU_RUNS_SQL}) GROUP BY ALL HAVING count(*) > 1
+), cuts AS (
+  SELECT *, unnest(range(1, runs)) AS k FROM series
+), sums AS (
+  SELECT *, CAST(list_sum(s[1:k]) AS HUGEINT) AS a, CAST(list_sum(s[k + 1:]) AS HUGEINT) AS b FROM cuts
+), parts AS (
+  SELECT *, (a * (runs - k) - b * k) * (a * (runs - k) - b * k) AS top, k * (runs - k) AS bottom FROM sums
+)
+SELECT path, host, threads, max_prime, runs, CAST(k + 1 AS INTEGER) AS break_run,
+       a / k / 10000 AS mean_before, b / (runs - k) / 10000 AS mean_after
+FROM parts
+QUALIFY row_number() OVER (PARTITION BY path, threads, max_prime
+                           ORDER BY top // bottom DESC, (top % bottom) * 1000000000000 // bottom DESC, k) = 1
+"""
+
+
 def cpu_thread_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much faster each host computes with more threads."""
     return summaries.cpu_thread_scaling(ops.cpu_runs(log_files(spark, data_dir)))

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import members
 from tally.operators import requests as ops
+from tally.operators.audit import conform_purchases
 from tally.operators.delimited import first_fields
 from tally.operators.purchases import count_distinct_values, repeated_rows
-from tally.plans.audit import TYPED_SQL, VIOLATIONS_SQL
+from tally.plans.audit import CONFORMED_SQL, TYPED_SQL, VIOLATIONS_SQL
 from tally.session import fresh_folder
 from tally.sources.tables import PURCHASE_FIELDS, purchase_rows, request_lines, table_path
-from tally.streaming import ingest
+from tally.streaming import feeds, ingest
 
 
 def request_files(data_dir: str) -> str:
@@ -202,3 +204,95 @@ SELECT member_id, count(*) AS purchases, max(date) AS last_date,
        first(vip ORDER BY date DESC NULLS LAST, line_id) AS vip
 FROM ({INGEST_REQUESTS_STREAM_SQL}) GROUP BY member_id
 """
+
+
+def member_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted purchase request beside the member's last earlier purchase."""
+    stored = ops.stored_rows(ops.decode_requests(request_lines(spark, data_dir)))
+    return members.status_as_of(stored, purchase_rows(spark, data_dir))
+
+
+MEMBER_STATUS_AS_OF_SQL = f"""
+WITH bought AS (
+  SELECT member_id, date, first(vip ORDER BY line_id) AS vip
+  FROM ({CONFORMED_SQL}) WHERE len(violations) = 0 AND date IS NOT NULL GROUP BY ALL
+)
+SELECT r.line_id, r.member_id, r.date, r.vip, b.date AS last_date, b.vip AS last_vip
+FROM ({INGEST_REQUESTS_STREAM_SQL}) r ASOF LEFT JOIN bought b ON r.member_id = b.member_id AND r.date > b.date
+"""
+
+
+def transfer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that are lost or altered when the export is sent as requests and stored."""
+    purchases = purchase_rows(spark, data_dir)
+    folder = fresh_folder(spark, "transfer")
+    decoded = ops.decode_requests(ops.to_requests(purchases))
+    ops.stored_rows(decoded).write.parquet(f"{folder}/stored")
+    stored = spark.read.parquet(f"{folder}/stored")
+    return ops.changed_on_the_way(conform_purchases(purchases), stored, ops.quarantined_rows(decoded))
+
+
+_SENT_SQL = f"WITH request_lines AS ({TO_REQUESTS_SQL}) "
+
+TRANSFER_LOSSES_SQL = f"""
+WITH stored AS ({_SENT_SQL} {INGEST_REQUESTS_STREAM_SQL}),
+lost AS ({_SENT_SQL} {QUARANTINED_REQUESTS_SQL}),
+compared AS (
+  SELECT line_id, list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in PURCHASE_FIELDS)}],
+                              lambda x: x IS NOT NULL) AS details
+  FROM stored s JOIN ({CONFORMED_SQL}) p USING (line_id)
+)
+SELECT line_id, reason AS outcome, violations AS details FROM lost
+UNION ALL SELECT line_id, 'altered', details FROM compared WHERE len(details) > 0
+"""
+
+
+def _appended(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Run a stream of finished rows to the end of the feed and return its table."""
+    folder = fresh_folder(spark, name)
+    ingest.run_to_end([feeds.start_appending(rows, f"{folder}/rows", f"{folder}/checkpoint")])
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
+
+
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished bursts of requests with the same gate verdict, found while the feed arrives."""
+    return _appended(spark, feeds.request_bursts(_feed(spark, data_dir)), "request_bursts")
+
+
+REQUEST_BURSTS_SQL = f"""
+WITH lines AS (SELECT verdict, received_at FROM ({GATE_REQUESTS_SQL}) JOIN request_lines USING (line_id)),
+marked AS (
+  SELECT *, coalesce(received_at > lag(received_at) OVER w + INTERVAL 1 HOUR, true) AS starts
+  FROM lines WINDOW w AS (PARTITION BY verdict ORDER BY received_at)
+), numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY verdict ORDER BY received_at) AS burst FROM marked)
+SELECT verdict, min(received_at) AS first_received, max(received_at) AS last_received, count(*) AS requests
+FROM numbered GROUP BY verdict, burst
+HAVING max(received_at) + INTERVAL 2 HOUR <= (SELECT max(received_at) FROM lines)
+"""
+
+
+def stream_first_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request feed without retransmissions."""
+    return _appended(spark, feeds.first_requests(_feed(spark, data_dir)), "first_requests")
+
+
+def corrected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected purchase requests with the accepted ones that correct them."""
+    pairs = feeds.corrected_requests(_feed(spark, data_dir), _feed(spark, data_dir))
+    return _appended(spark, pairs, "corrected_requests")
+
+
+CORRECTED_REQUESTS_SQL = f"""
+WITH decoded AS (SELECT d.*, received_at FROM ({DECODED_REQUESTS_SQL}) d JOIN request_lines USING (line_id)),
+writes AS (SELECT * FROM decoded WHERE verdict = 'ok' AND verb = 'INSERT')
+SELECT r.line_id AS rejected_line, a.line_id AS corrected_line, r.violations, r.typed_member_id AS member_id
+FROM writes r JOIN writes a
+  ON r.typed_member_id = a.typed_member_id AND r.typed_ip_address = a.typed_ip_address
+ AND r.typed_product_id = a.typed_product_id AND a.received_at BETWEEN r.received_at AND r.received_at + INTERVAL 1 DAY
+ AND (a.received_at > r.received_at OR a.line_id > r.line_id)
+WHERE len(r.violations) > 0 AND len(a.violations) = 0
+"""

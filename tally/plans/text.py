@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import text as ops
+from tally.operators.chats import earlier_snapshots
 from tally.session import fresh_folder
-from tally.sources.tables import documents
+from tally.sources.tables import documents, read_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,19 @@ SELECT CAST(rnk AS INTEGER) AS rank, word, count FROM (
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words."""
     return ops.approx_distinct_words(documents(spark, data_dir))
+
+
+def cumulative_chat_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved chat, the number of earlier snapshots that it continues."""
+    return earlier_snapshots(read_table(spark, data_dir, "chat_snapshots"))
+
+
+CUMULATIVE_CHAT_GROWTH_SQL = """
+WITH beginnings AS (
+  SELECT snapshot_id, len(messages) AS size, unnest(range(1, len(messages))) AS length, messages FROM chat_snapshots
+), whole AS (SELECT messages, count(*) AS snapshots FROM chat_snapshots WHERE len(messages) > 0 GROUP BY messages),
+found AS (
+  SELECT snapshot_id, sum(snapshots) AS found FROM beginnings b JOIN whole w ON b.messages[1:length] = w.messages GROUP BY ALL
+)
+SELECT snapshot_id, CAST(coalesce(found, 0) AS BIGINT) AS earlier_snapshots FROM chat_snapshots LEFT JOIN found USING (snapshot_id)
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from tally.session import build_session, shared_root
 
-TABLES = ("purchase_rows", "request_lines", "log_files", "measurements", "documents")
+TABLES = ("purchase_rows", "request_lines", "log_files", "measurements", "documents", "chat_snapshots")
 
 
 @pytest.fixture(scope="session")
