@@ -2,16 +2,18 @@
 
 Near repeats are found by deletion neighbourhoods: two lines are within one edit when they
 become equal after deleting one character from either or both.  Emitting every such variant
-of a long line would cost its length squared, so this is done in two rounds:
+of a long line would cost its length squared, so this is done in rounds:
 
 1. Each line emits its variants with one of four stretches deleted.  A single edit lies in
    one stretch, so lines within one edit share a variant.  Most lines share none.
-2. Only the deleted stretches of lines that do share a variant emit all their variants with
-   one character deleted.  Equal variants are joined by grouping: each group yields its
+2. Deleted stretches of lines that do share a variant are cut again in the same way until
+   they are short, which takes a number of rounds that grows with the logarithm of a line.
+3. Short stretches that still share a variant emit all their variants with one character
+   deleted.  Equal variants are joined by grouping: each group yields its
    earliest line, never its pairs.  The edit distance to that line is then verified.
 
-Everything runs as DataFrame functions; only hashes and the few stretches of the second
-round are shuffled before the final join of the texts with their kept line numbers.
+Everything runs as DataFrame functions; only hashes and the few stretches of the later
+rounds are shuffled before the final join of the texts with their kept line numbers.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from tally.llm.stored_steps import StoredSteps, keep_matching
 
 #: Stretches that a line is cut into in the first round.
 STRETCHES = 4
+#: Longer stretches are cut again before they emit one-character variants.
+SHORT_STRETCH = 500
 #: Lines below this length must be equal to count as repeats: "Page 1" is not "Page 2".
 NEAR_MIN_CHARS = 20
 
@@ -39,13 +43,16 @@ def _piece(start: Column, end: Column) -> Column:
 
 
 def _stretch(number: Column, longer: Column) -> tuple[Column, Column]:
-    """Start and end of one stretch of ``line``; see :func:`stretch_variants`."""
+    """Start and end of one stretch of ``line``; see :func:`stretch_variants`.
+
+    ``longer`` is 1 where the line is taken as the longer one of a pair, else 0.
+    """
     length = F.col("chars") - longer
     size = F.ceil(length / STRETCHES).cast("int")
     return size * number, F.least(size * (number + 1), length) + longer
 
 
-def stretch_variants(lines: DataFrame) -> DataFrame:
+def stretch_variants(lines: DataFrame, min_chars: int = NEAR_MIN_CHARS) -> DataFrame:
     """``hash``, ``key`` and ``stretch`` for each line without one of its stretches.
 
     A line meets lines of its own length and, as the longer one, lines with one character
@@ -68,7 +75,7 @@ def stretch_variants(lines: DataFrame) -> DataFrame:
     start, end = _stretch(F.col("v.number"), F.col("v.longer"))
     return (
         lines.withColumn("chars", F.length("line"))
-        .where(F.col("chars") >= NEAR_MIN_CHARS)
+        .where(F.col("chars") >= min_chars)
         .select("hash", "line", "chars", *[part.alias(name) for name, part in parts.items()])
         .select("hash", "line", "chars", F.explode(F.array(*keys)).alias("v"))
         .select(
@@ -80,6 +87,52 @@ def stretch_variants(lines: DataFrame) -> DataFrame:
     )
 
 
+def _cut_again(stretches: DataFrame) -> DataFrame:
+    """Variants of stretches without one of their own stretches, as in :func:`stretch_variants`."""
+    longer, numbers = F.col("longer").cast("int"), range(STRETCHES)
+    lines = stretches.select("hash", "longer", F.col("key").alias("outer"), F.col("stretch").alias("line"))
+    parts = {}
+    for number in numbers:
+        start, end = _stretch(F.lit(number), longer)
+        parts[f"before_{number}"] = _piece(start, end - longer)
+        parts[f"after_{number}"] = _piece(start + longer, end)
+    keys = [
+        F.struct(
+            F.xxhash64("outer", F.lit(number), *[f"{'before' if n < number else 'after'}_{n}" for n in numbers if n != number]).alias("key"),
+            F.lit(number).alias("number"),
+        )
+        for number in numbers
+    ]
+    start, end = _stretch(F.col("v.number"), longer)
+    return (
+        lines.withColumn("chars", F.length("line"))
+        .select("*", *[part.alias(name) for name, part in parts.items()])
+        .select("hash", "longer", "line", "chars", F.explode(F.array(*keys)).alias("v"))
+        .select("hash", "v.key", "longer", F.col("line").substr(start + 1, end - start).alias("stretch"))
+    )
+
+
+def _sharing(cut: DataFrame, steps: StoredSteps) -> DataFrame:
+    """The variants in ``cut`` that belong to more than one line."""
+    shared = steps.store(
+        cut.groupBy("key")
+        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+        .where("low <> high")
+        .select("key")
+    )
+    return keep_matching(cut, shared, "key").select("hash", "key", "longer", "stretch").distinct()
+
+
+def _short_stretches(lines: DataFrame, min_chars: int, steps: StoredSteps) -> DataFrame:
+    """Stretches that lines differ in, none longer than :data:`SHORT_STRETCH` characters."""
+    stretches = steps.store(_sharing(stretch_variants(lines, min_chars), steps))
+    too_long = F.length("stretch") - F.col("longer").cast("int") > SHORT_STRETCH
+    while not stretches.where(too_long).isEmpty():
+        shorter = _sharing(_cut_again(stretches.where(too_long)), steps)
+        stretches = steps.store(stretches.where(~too_long).unionByName(shorter))
+    return stretches
+
+
 def _character_variants(stretch: Column, longer: Column) -> Column:
     """All variants of a stretch without one character, hashed with the role they play.
 
@@ -106,20 +159,13 @@ def _character_variants(stretch: Column, longer: Column) -> Column:
     return F.when(longer, shortened).otherwise(F.concat(whole, replaced))
 
 
-def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> DataFrame:
+def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps, min_chars: int = NEAR_MIN_CHARS) -> DataFrame:
     """``hash`` of lines that are one edit away from a line that occurs earlier.
 
     ``lines`` has ``line`` and its ``hash``, ``firsts`` has ``hash`` and ``first``, the
-    position where it first occurs.
+    position where it first occurs.  Lines of fewer than ``min_chars`` characters take no part.
     """
-    cut = stretch_variants(lines)
-    shared = steps.store(
-        cut.groupBy("key")
-        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-        .where("low <> high")
-        .select("key")
-    )
-    stretches = keep_matching(cut, shared, "key").distinct().join(firsts, "hash")
+    stretches = _short_stretches(lines, min_chars, steps).join(firsts, "hash")
     variants = steps.store(
         stretches.select(
             "hash", "first", "key", "stretch", F.explode(_character_variants(F.col("stretch"), F.col("longer"))).alias("v")
@@ -147,11 +193,13 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, steps: StoredSteps) -> Dat
     )
 
 
-def remove_repeated_lines(documents: DataFrame, keep_emptied: bool = True) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, keep_emptied: bool = True, near_min_chars: int = NEAR_MIN_CHARS
+) -> DataFrame:
     """``documents`` with every line removed that repeats an earlier one.
 
     Lines end in line feeds.  The earliest occurrence is the one in the smallest ``doc_id``,
-    then the highest up.  A line of at least ``NEAR_MIN_CHARS`` characters also goes when an
+    then the highest up.  A line of at least ``near_min_chars`` characters also goes when an
     earlier line differs from it by one inserted, deleted or replaced character.  Blank
     lines stay and null texts stay null.  A document whose lines all go keeps its row, with
     what blank lines it had, unless ``keep_emptied`` is false.  Rows equal in ``doc_id`` and ``text`` count as one document and are
@@ -166,7 +214,7 @@ def remove_repeated_lines(documents: DataFrame, keep_emptied: bool = True) -> Da
     firsts = steps.store(
         filled.groupBy("hash").agg(F.min(F.struct("doc_id", "document", "number")).alias("first"))
     )
-    repeats = near_repeats(filled.select("line", "hash"), firsts, steps)
+    repeats = near_repeats(filled.select("line", "hash"), firsts, steps, near_min_chars)
     kept = firsts.join(repeats, "hash", "left_anti").select("first.document", "first.number")
     blank = lines.where(F.trim("line") == "").select("document", "number").distinct()
     numbers = kept.union(blank).groupBy("document").agg(F.array_sort(F.collect_list("number")).alias("numbers"))

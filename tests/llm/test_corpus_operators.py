@@ -98,7 +98,9 @@ def one_edit(a, b):
     return a[start + 1 :] == b[start + 1 :] or a[start + 1 :] == b[start:] or a[start:] == b[start + 1 :]
 
 
-def test_repeated_lines_match_brute_force(spark):
+@pytest.mark.parametrize("short_stretch", [3, line_dedup.SHORT_STRETCH])
+def test_repeated_lines_match_brute_force(spark, monkeypatch, short_stretch):
+    monkeypatch.setattr(line_dedup, "SHORT_STRETCH", short_stretch)
     rng = random.Random(5)
     pool = [" ".join(words(n, n)) + "é\U0001f600" for n in (5, 6, 9, 30, 60)] + ["short", "shirt", "", "  "]
     texts = []
@@ -127,6 +129,16 @@ def test_repeated_lines_match_brute_force(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3]
 
 
+def test_near_repeats_of_very_long_lines(spark):
+    line = "".join(random.Random(12).choices("abcdefgh é", k=1_000_000))
+    texts = [line, line[:400_000] + "X" + line[400_001:], line[:-1], line[:9] + "XY" + line[9:], "é" + line, "12345", "12346"]
+    result = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [bool(r.text) for r in result] == [True, False, False, True, False, True, True]
+    near = line_dedup.remove_repeated_lines(table(spark, texts[-2:]), near_min_chars=5)
+    assert sorted(r.text for r in near.collect()) == ["", "12345"]
+    assert line_dedup.remove_repeated_lines(table(spark, [])).count() == 0
+
+
 def test_mixing_reaches_the_target_weights(spark):
     rows = spark.range(6000).select(
         F.col("id").alias("doc_id"),
