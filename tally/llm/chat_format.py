@@ -26,7 +26,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     hashes are shuffled; a first turn shared by very many conversations is reduced to one
     row on each executor before it is.
     """
-    hashed = turns.select("conv_id", "turn", F.xxhash64("role", "text").alias("hash")).distinct()
+    # A hash skips nulls, so whether a value is missing is hashed too.
+    message = [part for name in ("role", "text") for part in (F.col(name).isNull(), F.col(name))]
+    hashed = turns.select("conv_id", "turn", F.xxhash64(*message).alias("hash")).distinct()
     chains = (
         hashed.groupBy("conv_id")
         .agg(F.array_sort(F.collect_list(F.struct("turn", "hash"))).alias("turns"))

@@ -43,5 +43,20 @@ def count_by_class(training: DataFrame, make_features: Callable[[], Features], b
 
 
 def fitting_sample(training: DataFrame, rows: int) -> pa.Table:
-    """At most ``rows`` rows, chosen by a hash of their text, to fit weights on in one process."""
-    return training.select("text", "class").orderBy(F.xxhash64("text"), "class").limit(rows).toArrow()
+    """At most ``rows`` different texts, chosen by their hash, to fit weights on in one process.
+
+    The number of different texts tells below which hash about twice as many lie.  Only
+    those are sorted, so what reaches one task is bounded whatever the size of the table.
+    """
+    hashed = training.select("text", "class", F.xxhash64("text").alias("hash"))
+    different = hashed.agg(F.approx_count_distinct("hash")).first()[0]
+    share = min(1.0, 2 * rows / max(1, different))
+    highest = min(2**63 - 1, int(2**64 * share) - 2**63)
+    return (
+        hashed.where(F.col("hash") <= highest)
+        .dropDuplicates(["hash", "class"])
+        .orderBy("hash", "class")
+        .limit(rows)
+        .select("text", "class")
+        .toArrow()
+    )

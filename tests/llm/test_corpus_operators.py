@@ -17,6 +17,7 @@ import corpus_pipeline
 from tally.llm import (
     byte_bpe,
     chat_format,
+    class_counts,
     fingerprints,
     language_tagger,
     line_dedup,
@@ -249,15 +250,26 @@ def test_chat_snapshots_collapse(spark):
     # Made-up chat turns.
     chats = {1: ["hi", "yes?"], 2: ["hi", "yes?", "bye"], 3: ["hi", "no"], 4: ["hi", "yes?", "bye"], 5: ["hi"], None: ["x"]}
     rows = [(c, i, "user" if i % 2 == 0 else "assistant", t) for c, turns in chats.items() for i, t in enumerate(turns)]
-    rows += [(2, 0, "user", "hi"), (6, None, None, None)]
+    rows += [(2, 0, "user", "hi"), (6, None, None, None), (7, 0, "user", None), (8, 0, None, "user")]
     frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     found = {r.conv_id: r for r in chat_format.format_conversations(frame).collect()}
-    assert set(found) == {2, 3, 6} and found[2].n_turns == 3
+    assert set(found) == {2, 3, 6, 7, 8} and found[2].n_turns == 3
     assert found[3].text == "<|user|>\nhi<|end|>\n<|assistant|>\nno<|end|>\n"
     assert found[6].text == "<|unknown|>\n<|end|>\n"
     assert chat_format.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_fitting_sample_takes_each_text_once(spark):
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, "copy").otherwise(F.concat(F.lit("text"), "id")).alias("text"), F.lit(1).alias("class")
+    )
+    sample = class_counts.fitting_sample(rows, 500)
+    texts = sample["text"].to_pylist()
+    assert len(texts) == len(set(texts)) == 500
+    assert class_counts.fitting_sample(rows.limit(40), 500).num_rows <= 40
+    assert class_counts.fitting_sample(rows.limit(0), 500).num_rows == 0
+
+
 def test_url_rules(spark):
     urls = {
         "http://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
