@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tally.functions.lines import has_folder, plain_number
 from tally.operators import logs
 from tally.operators.ordering import number_rows
-from tally.operators.quantiles import aggregate_with_medians
+from tally.operators.quantiles import aggregate_with_medians, group_medians
 
 LOWER_IS_BETTER = ("cpu_seconds",)
 """Metrics where a smaller value is better; higher is better for all others."""
@@ -34,7 +34,7 @@ def distinct_results(measurements: DataFrame) -> DataFrame:
 
 def median_by_group(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """``keys``, ``runs`` (non-NULL values) and their exact ``median_value``."""
-    return aggregate_with_medians(df, keys, [F.count(value).alias("runs")], {"median_value": F.col(value)})
+    return group_medians(df, keys, {"median_value": F.col(value)}, runs="runs")
 
 
 def run_envelope(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
@@ -69,7 +69,7 @@ def compare_series(df: DataFrame, index: list[str], series: str, names: list[str
     ``_``.  Series not chosen only make their index rows appear.
     """
     medians = {_column_name(name): F.when(F.col(series) == name, F.col(value)) for name in names}
-    return aggregate_with_medians(df, index, [], medians)
+    return group_medians(df, index, medians)
 
 
 def _column_name(name: str) -> str:
@@ -104,12 +104,7 @@ def rank_within(df: DataFrame, partition: list[str], key: Column, name: str = "r
 
 def rank_hosts(df: DataFrame, value: str = "value", source: str = "source") -> DataFrame:
     """Median per metric, setting and source, ranked within metric and setting."""
-    medians = aggregate_with_medians(
-        df.where(F.col(value).isNotNull()),
-        ["metric", "setting", source],
-        [F.count(value).alias("runs")],
-        {"median_value": F.col(value)},
-    )
+    medians = median_by_group(df.where(F.col(value).isNotNull()), ["metric", "setting", source], value)
     return rank_within(medians, ["metric", "setting"], better_first(F.col("metric"), F.col("median_value")))
 
 
