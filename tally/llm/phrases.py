@@ -32,7 +32,7 @@ MIN_COUNT = 100
 TOP_PHRASES = 2000
 #: Leaves that one group's subtree is built from.
 GROUP_LEAVES = 1_000_000
-#: Size of the filter for frequent pairs (2 MB to 16 MB); a fuller one only lets more suffixes through.
+#: Size of the filter for frequent pairs (16 MB); a fuller one only lets more suffixes through.
 FILTER_BITS = 2**27
 #: Bytes of text whose suffixes are combined at once; a longer text is still taken whole.
 _SLICE_BYTES = 3_000_000
