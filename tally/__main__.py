@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("name")
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the full result as parquet to this new folder")
+    run.add_argument("--replace", metavar="FOLDER", help="folder whose stored result the query replaces, if it keeps one")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:32s} {(catalog[name].__doc__ or '').strip().splitlines()[0]}")
         return
     spark = build_session(app_name=f"tally-{args.name}")
-    result = catalog[args.name](spark, args.data_dir)
+    result = catalog[args.name](spark, args.data_dir, **({"output": args.replace} if args.replace else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

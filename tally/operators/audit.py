@@ -127,6 +127,26 @@ def monthly_revenue(raw: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(raw: DataFrame) -> DataFrame:
+    """Purchases and exact revenue per month, country and card type, with all subtotals.
+
+    ``all_months``, ``all_countries`` and ``all_card_types`` tell a subtotal from a missing
+    value.  Rows are added up to one per cell first, so only cells are copied for the eight
+    kinds of subtotal.
+    """
+    axes = {"month": "all_months", "country": "all_countries", "card_type": "all_card_types"}
+    cells = storable_purchases(raw).groupBy(F.trunc("date", "month").alias("month"), "country", "card_type").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue")
+    )
+    summed = cells.cube(*axes).agg(
+        *[(F.grouping(axis) == 1).alias(name) for axis, name in axes.items()],
+        F.sum("purchases").alias("purchases"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+    )
+    order = [column for axis, name in axes.items() for column in (name, axis)]
+    return summed.where("purchases > 0").select(*order, "purchases", "revenue")
+
+
 def column_patterns(raw: DataFrame) -> DataFrame:
     """Patterns of the values in each purchase column, how often they occur, and an example.
 

@@ -110,15 +110,15 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def stored_rows(decoded: DataFrame) -> DataFrame:
-    """``line_id`` and the eleven typed columns of the requests to store."""
-    return decoded.where(F.col("outcome") == "stored").select("line_id", *PURCHASE_FIELDS)
+def stored_rows(decoded: DataFrame, keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """``keys`` and the eleven typed columns of the requests to store."""
+    return decoded.where(F.col("outcome") == "stored").select(*keys, *PURCHASE_FIELDS)
 
 
-def quarantined_rows(decoded: DataFrame) -> DataFrame:
-    """Rejected lines with their reason: ``line_id, value, reason, violations``."""
+def quarantined_rows(decoded: DataFrame, keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Rejected lines with their reason: ``keys``, ``value, reason, violations``."""
     return decoded.where(~F.col("outcome").isin("stored", "read")).select(
-        "line_id", "value", F.col("outcome").alias("reason"), "violations"
+        *keys, "value", F.col("outcome").alias("reason"), "violations"
     )
 
 

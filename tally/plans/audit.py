@@ -15,6 +15,7 @@ from tally.operators.ordering import top_k
 from tally.operators.purchases import group_count
 from tally.session import fresh_folder
 from tally.sources import export, store
+from tally.sources.parts import store_output
 from tally.sources.tables import PURCHASE_COLUMNS, purchase_rows
 
 # --- equivalent SQL pieces -------------------------------------------------
@@ -108,17 +109,17 @@ SELECT line_id, {FAILED_RULES_SQL} AS failed_rules, len({FAILED_RULES_SQL}) = 0
 """
 
 
-def find_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows breaking any rule, written as headerless CSV files and read back.
 
     The export is lossless, so reading it back returns the anomalies without
-    scanning and validating the whole table a second time.
+    scanning and validating the whole table a second time.  Anomalies that an
+    earlier run stored in ``output`` are replaced.
     """
     anomalies = audit.find_anomalies(purchase_rows(spark, data_dir))
-    target = fresh_folder(spark, "anomalies")
-    export.write_delimited_csv(anomalies, target, mode="overwrite")
+    stored = store_output(spark, "anomalies", output, lambda path: export.write_delimited_csv(anomalies, path))
     schema = export.text_schema(list(PURCHASE_COLUMNS), long_columns=("line_id",))
-    return export.read_delimited_csv(spark, target, schema)
+    return export.read_delimited_csv(spark, stored, schema)
 
 
 FIND_ANOMALIES_SQL = f"SELECT * FROM purchase_rows WHERE NOT ({ALL_RULES_HOLD_SQL})"
@@ -194,12 +195,15 @@ STORE_PURCHASES_SQL = (
 )
 
 
-def purchase_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export purchases as header CSV files and read them back as text."""
-    target = fresh_folder(spark, "purchase_csv")
-    export.write_header_csv(purchase_rows(spark, data_dir), target, mode="overwrite")
+def purchase_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export purchases as header CSV files and read them back as text.
+
+    An export that an earlier run stored in ``output`` is replaced.
+    """
+    rows = purchase_rows(spark, data_dir)
+    stored = store_output(spark, "purchase_csv", output, lambda path: export.write_header_csv(rows, path))
     schema = export.text_schema(list(PURCHASE_COLUMNS), long_columns=("line_id",))
-    return export.read_header_csv(spark, target, schema)
+    return export.read_header_csv(spark, stored, schema)
 
 
 PURCHASE_CSV_ROUNDTRIP_SQL = "SELECT * FROM purchase_rows"
@@ -283,6 +287,20 @@ FROM ({CONFORMED_SQL}) WHERE len(violations) = 0 GROUP BY ALL
 """
 
 
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month, country and card type, with the subtotals of every combination."""
+    return audit.revenue_cube(purchase_rows(spark, data_dir))
+
+
+REVENUE_CUBE_SQL = f"""
+SELECT grouping(month) = 1 AS all_months, month, grouping(country) = 1 AS all_countries, country,
+       grouping(card_type) = 1 AS all_card_types, card_type,
+       count(*) AS purchases, CAST(sum(amount) AS DECIMAL(22,2)) AS revenue
+FROM (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM ({CONFORMED_SQL}) WHERE len(violations) = 0)
+GROUP BY CUBE (month, country, card_type) HAVING count(*) > 0
+"""
+
+
 def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members by first month who buy again in each later month."""
     return members.retention(purchase_rows(spark, data_dir))

@@ -19,11 +19,14 @@ AREAS = {
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public ``(spark, data_dir)`` functions of the plan modules, by name."""
+    """Public ``(spark, data_dir)`` functions of the plan modules, by name.
+
+    Those that keep a stored result also take the ``output`` folder whose contents it replaces.
+    """
     found = {}
     for module in AREAS.values():
         for name, func in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(func).parameters)
-            if not name.startswith("_") and func.__module__ == module.__name__ and params == ["spark", "data_dir"]:
+            if not name.startswith("_") and func.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and params[2:] in ([], ["output"]):
                 found[name] = func
     return found

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import logs as ops
-from tally.operators import summaries
+from tally.operators import sketches, summaries
 from tally.operators.quantiles import aggregate_with_medians
 from tally.session import fresh_folder
+from tally.sources.parts import store_output
 from tally.sources.tables import log_files, measurements
 
 RUN_TIME_PATTERN = "total time:"
@@ -161,12 +162,13 @@ def oltp_summary_by_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.oltp_summary_by_threads(ops.oltp_runs(log_files(spark, data_dir)))
 
 
-def log_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All parsed logs as one metric table, written as a stored table and read back."""
+def log_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All parsed logs as one metric table, written as a stored table and read back.
+
+    A table that an earlier run stored in ``output`` is replaced.
+    """
     table = summaries.log_measurements(log_files(spark, data_dir))
-    target = fresh_folder(spark, "log_measurements")
-    table.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(store_output(spark, "log_measurements", output, table.write.parquet))
 
 
 def host_ranking_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +216,20 @@ def approx_run_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_medians(summaries.distinct_results(measurements(spark, data_dir)), _GROUP)
 
 
+def stored_run_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of all benchmark results, brought up to date from new logs only.
+
+    The logs are loaded in two steps, those collected before the middle of the whole period
+    first, as a job would that runs whenever logs have been collected.
+    """
+    files = log_files(spark, data_dir)
+    folder = fresh_folder(spark, "run_sketches")
+    middle = files.agg(F.timestamp_seconds(F.avg(F.col("collected_at").cast("double")))).first()[0]
+    for arrived in (files.where(F.col("collected_at") < F.lit(middle)), files):
+        sketches.add_new_logs(spark, folder, arrived)
+    return sketches.run_quantiles(spark, folder)
+
+
 # --- equivalent SQL ----------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the tables as views.  Lines
 # are unnested and context is carried with window functions, an independent

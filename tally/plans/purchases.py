@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import purchases as ops
-from tally.session import fresh_folder
+from tally.operators.sketches import shared_members
+from tally.sources.parts import store_output
 from tally.sources.tables import PURCHASE_FIELDS, purchase_rows
 
 SEGMENT = {"gender": "Female", "country": "CA", "zone": "zone7"}
@@ -127,16 +128,13 @@ def purchases_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASES_PER_COUNTRY_SQL = "SELECT country, count(*) AS purchases FROM purchase_rows GROUP BY country"
 
 
-def latest_purchase_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_purchase_per_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each member's newest row, written as the current-member table and read back.
 
-    The table is written to a fresh folder below the shared checkpoint
-    folder, replacing whatever the folder held.
+    A table that an earlier run stored in ``output`` is replaced.
     """
     latest = ops.latest_per_member(purchase_rows(spark, data_dir))
-    target = fresh_folder(spark, "current_members")
-    latest.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(store_output(spark, "current_members", output, latest.write.parquet))
 
 
 LATEST_PURCHASE_PER_MEMBER_SQL = f"SELECT * EXCLUDE (rn) FROM ({LATEST_ROWS_SQL})"
@@ -236,3 +234,8 @@ SERIAL_SHARING_MEMBERS_SQL = """
 SELECT serial, list_sort(list(DISTINCT member_id)) AS member_ids FROM purchase_rows
 WHERE serial IS NOT NULL AND member_id IS NOT NULL GROUP BY serial HAVING count(DISTINCT member_id) > 1
 """
+
+
+def shared_members_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of members that bought in both of two countries, for every pair."""
+    return shared_members(purchase_rows(spark, data_dir))

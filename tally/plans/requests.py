@@ -194,9 +194,9 @@ def stream_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's purchases, last date and VIP status, kept while the feed is ingested."""
     folder = fresh_folder(spark, "member_status")
     stream = ingest.request_stream(spark, request_files(data_dir), FILES_PER_BATCH)
-    query = ingest.start_running_counts(ingest.member_status(stream), f"{folder}/table", f"{folder}/checkpoint")
+    query = ingest.start_changed_rows(ingest.member_status(stream), f"{folder}/table", f"{folder}/checkpoint")
     ingest.run_to_end([query])
-    return ingest.read_running_counts(spark, f"{folder}/table")
+    return ingest.read_changed_rows(spark, f"{folder}/table", "member_id")
 
 
 STREAM_MEMBER_STATUS_SQL = f"""

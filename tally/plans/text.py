@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import text as ops
 from tally.operators.chats import earlier_snapshots
-from tally.session import fresh_folder
+from tally.sources.parts import store_output
 from tally.sources.tables import documents, read_table
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of every whitespace-separated word, written to a folder and read back."""
-    target = fresh_folder(spark, "word_counts")
-    ops.write_word_counts(ops.word_count(documents(spark, data_dir)), target, mode="overwrite")
-    return ops.read_word_counts(spark, target)
+def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Counts of every whitespace-separated word, written to a folder and read back.
+
+    Counts that an earlier run stored in ``output`` are replaced.
+    """
+    counts = ops.word_count(documents(spark, data_dir))
+    stored = store_output(spark, "word_counts", output, lambda path: ops.write_word_counts(counts, path))
+    return ops.read_word_counts(spark, stored)
 
 
 WORD_TOKENS_SQL = """

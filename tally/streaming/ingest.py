@@ -13,7 +13,6 @@ batch.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tally.operators import requests as ops
+from tally.sources import parts
 
 REQUEST_SCHEMA = StructType(
     [
@@ -34,6 +34,9 @@ REQUEST_SCHEMA = StructType(
 )
 """Schema of request records: one row per line of an incoming request file."""
 
+FILE_AND_LINE = ("source_file", "line_no")
+"""Columns that identify a line of a raw request file."""
+
 
 def request_stream(spark: SparkSession, files: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Request records from parquet files under ``files`` (a folder or a glob), as a stream."""
@@ -46,8 +49,9 @@ def request_stream(spark: SparkSession, files: str, max_files_per_trigger: int |
 def request_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Request records from raw request text files, as a stream.
 
-    Each file is read whole, so its lines keep their numbers; ``line_id`` is
-    a 64-bit hash of file and line number, stable across restarts.
+    Each file is read whole, so its lines keep their numbers.  ``source_file`` and
+    ``line_no`` identify a line (see :data:`FILE_AND_LINE`); ``line_id`` is a hash of both,
+    stable across restarts, which serves to order lines and may in rare cases repeat.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -89,9 +93,11 @@ def start_ingest(
     available_now: bool = True,
     interval: str = "30 seconds",
     spread_to: int | None = None,
+    keys: tuple[str, ...] = ("line_id",),
 ) -> list[StreamingQuery]:
     """Start the two sink queries: stored purchases and quarantined lines.
 
+    ``keys`` are the columns that identify a line in both tables.
     ``spread_to`` repartitions each micro-batch round-robin before decoding,
     for feeds whose batches arrive as a few large files.
     """
@@ -99,13 +105,13 @@ def start_ingest(
         stream = stream.repartition(spread_to)
     decoded = ops.decode_requests(stream)
     stored = _trigger(
-        ops.stored_rows(decoded).writeStream.format("parquet").outputMode("append")
+        ops.stored_rows(decoded, keys).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{paths.checkpoints}/stored"),
         available_now,
         interval,
     ).start(paths.stored)
     quarantined = _trigger(
-        ops.quarantined_rows(decoded).writeStream.format("parquet").outputMode("append")
+        ops.quarantined_rows(decoded, keys).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{paths.checkpoints}/quarantine"),
         available_now,
         interval,
@@ -113,24 +119,17 @@ def start_ingest(
     return [stored, quarantined]
 
 
-def _publish_complete(table: str):
+def _publish(table: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch holds the complete counts.  Every attempt writes a folder of its
-        # own, so a batch replayed after a restart never deletes earlier output.  Only when
-        # the folder is complete is it listed, in a table whose entries are single files: a
-        # crash leaves an entry or none, and unlisted folders are never read.
-        attempt = uuid.uuid4().hex
-        batch.write.parquet(f"{table}/attempts/{attempt}")
-        entry = batch.sparkSession.range(1).selectExpr(f"bigint({batch_id}) AS batch_id", f"'{attempt}' AS attempt")
-        entry.coalesce(1).write.mode("append").parquet(f"{table}/finished")
+        # A batch replayed after a restart writes a part of its own and deletes nothing.
+        parts.add_part(batch.sparkSession, table, batch_id, batch.write.parquet)
 
     return publish
 
 
 def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts published last; attempts that did not finish are ignored."""
-    newest = spark.read.parquet(f"{table}/finished").orderBy(F.desc("batch_id"), "attempt").first()
-    return spark.read.parquet(f"{table}/attempts/{newest.attempt}")
+    """The counts published last; batches that were not written to the end are ignored."""
+    return spark.read.parquet(parts.newest_part(spark, table)[1])
 
 
 def start_running_counts(
@@ -143,11 +142,29 @@ def start_running_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish_complete(table))
+        .foreachBatch(_publish(table))
     )
     return _trigger(writer, available_now, interval).start()
 
 
+def start_changed_rows(
+    totals: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"
+) -> StreamingQuery:
+    """Keep an aggregated stream's totals in state and store only the rows each batch changed.
+
+    For totals with many groups.  Read the current rows with :func:`read_changed_rows`.
+    """
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish(table))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_changed_rows(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """Each group's row from the last batch that changed it."""
+    rows = parts.read_parts(spark, table)
+    others = [c for c in rows.columns if c not in (key, "number")]
+    return rows.groupBy(key).agg(*[F.max_by(c, "number").alias(c) for c in others])
+
+
 def verdict_counts(stream: DataFrame) -> DataFrame:
     """Running number of request lines per gate verdict."""
     return ops.gate_requests(stream).groupBy("verdict").agg(F.count(F.lit(1)).alias("requests"))

@@ -89,10 +89,10 @@ def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
     (feed / "feed-0002.req").write_text("DELETE,x\nINSERT,104217,2012-03-04,CA,Female,1.2.3.4,1234.50,true,330007,visa,123-45-6789,zone7")
     paths = ingest.IngestPaths.under(str(tmp_path / "out"))
     for _ in range(2):
-        ingest.run_to_end(ingest.start_ingest(ingest.request_file_stream(spark, str(feed)), paths))
+        ingest.run_to_end(ingest.start_ingest(ingest.request_file_stream(spark, str(feed)), paths, keys=ingest.FILE_AND_LINE))
     stored = spark.read.parquet(paths.stored)
     quarantined = spark.read.parquet(paths.quarantine).collect()
-    assert stored.count() == 2 and stored.select("line_id").distinct().count() == 2
+    assert sorted((r["source_file"][-13:], r["line_no"]) for r in stored.collect()) == [("feed-0001.req", 1), ("feed-0002.req", 2)]
     # A carriage return belongs to the line: the gate takes "SELECT" only without one.
     assert sorted((r["value"], r["reason"]) for r in quarantined) == [("DELETE,x", "bad_type"), ("SELECT\r", "bad_type")]
 
@@ -113,10 +113,10 @@ def test_raw_request_files_stream_with_stable_line_ids(spark, tmp_path):
 
 def test_unfinished_counts_are_never_read(spark, tmp_path):
     table = str(tmp_path / "counts")
-    publish = ingest._publish_complete(table)
+    publish = ingest._publish(table)
     publish(spark.createDataFrame([("ok", 3), ("bad_type", 1)], "verdict string, requests bigint"), 0)
     # A crash left half of the next version behind, without listing it.
-    spark.createDataFrame([("ok", 9)], "verdict string, requests bigint").write.parquet(f"{table}/attempts/half")
+    spark.createDataFrame([("ok", 9)], "verdict string, requests bigint").write.parquet(f"{table}/parts/half")
     assert sorted(map(tuple, ingest.read_running_counts(spark, table).collect())) == [("bad_type", 1), ("ok", 3)]
     publish(spark.createDataFrame([("ok", 9), ("bad_type", 2)], "verdict string, requests bigint"), 1)
     assert sorted(map(tuple, ingest.read_running_counts(spark, table).collect())) == [("bad_type", 2), ("ok", 9)]
@@ -132,3 +132,20 @@ def test_member_status_takes_the_greatest_date_and_then_the_lowest_line(spark):
     )
     (row,) = ingest.member_status(feed).collect()
     assert (row.member_id, row.purchases, str(row.last_date), row.vip) == (104217, 4, "2012-05-01", False)
+
+
+def test_member_status_stores_changed_members_only(spark, tmp_path):
+    def insert(member: int, date: str) -> str:  # made up for the test
+        return f"INSERT,{member},{date},CA,Female,10.0.0.1,100.00,true,330001,visa,123-45-6789,zone7"
+
+    batches = [[insert(104217, "2012-05-01"), insert(100001, "")], [insert(104217, "2012-04-01")], [insert(100002, "2012-01-01")]]
+    table = str(tmp_path / "status")
+    for number, values in enumerate(batches):
+        rows = [(number * 10 + i, f"feed-{number}.req", i, None, v) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, ingest.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed/part-{number}")
+        stream = ingest.request_stream(spark, f"{tmp_path}/feed/part-*/*.parquet")
+        ingest.run_to_end([ingest.start_changed_rows(ingest.member_status(stream), table, str(tmp_path / "checkpoint"))])
+    changed = ingest.parts.read_parts(spark, table)
+    assert sorted((r.number, r.member_id) for r in changed.collect()) == [(0, 100001), (0, 104217), (1, 104217), (2, 100002)]
+    found = {r.member_id: (r.purchases, r.last_date and str(r.last_date)) for r in ingest.read_changed_rows(spark, table, "member_id").collect()}
+    assert found == {100001: (1, None), 104217: (2, "2012-05-01"), 100002: (1, "2012-01-01")}
