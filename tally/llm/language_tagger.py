@@ -22,13 +22,14 @@ from tally.llm.word_hashes import WordHasher, mix, roll, slices, text_buffer
 BUCKET_BITS = 17
 #: Training texts that the weights are fitted on; the lexicon is counted over all of them.
 FITTING_ROWS = 2_000
-#: Words taken from one text before a training sequence switches to another.
+#: Words taken from one text, if it has as many, before a training sequence switches to another.
 RUN_WORDS = 8
 SEQUENCE_RUNS = 4
-#: Words in one chain; longer texts go on with a new chain.
-CHAIN_WORDS = 256
+#: Words that are worked through one after the other.  Parts of a longer text advance side by
+#: side, and messages between them make it one chain.
+PART_WORDS = 256
 UNDETERMINED = "und"
-_AFFIXES, _NGRAM, _LONGEST = (1, 2, 3), 3, 12
+_AFFIXES = (1, 2, 3)
 _STEPS, _RATE, _SHRINK = 60, 0.1, 1e-5
 
 
@@ -43,37 +44,39 @@ def lexicon_features() -> Features:
     return features
 
 
-def _word_features(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Hashed affixes and n-grams of words, one row each; bucket 0 fills the rest.
+def _word_features(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed affixes and three-byte n-grams of words, word after word, and where each word's begin.
 
-    N-grams of a longer word than ``_LONGEST`` bytes are those of its first bytes, its end
-    being covered by the affixes.
+    Every byte of a word is the middle of one n-gram, whatever the length of the word.
     """
     size = stops - starts
-    letters = np.zeros((len(starts), _LONGEST + 2), dtype=np.uint64)
-    for place in range(_LONGEST):
-        inside = place < size
-        letters[inside, place + 1] = data[starts[inside] + place] | np.uint8(0x20)
-    columns = []
-    for length in _AFFIXES:
+    first = np.cumsum(size + 2 * len(_AFFIXES)) - size - 2 * len(_AFFIXES)
+    features = np.zeros(int(size.sum()) + 2 * len(_AFFIXES) * len(size), dtype=np.uint64)
+    for number, length in enumerate(_AFFIXES):
         before = after = np.full(len(starts), length, dtype=np.uint64)
         for place in range(length):
-            before = before * np.uint64(257) + letters[:, place + 1]
+            letter = data[np.minimum(starts + place, stops - 1)] | np.uint8(0x20)
+            before = before * np.uint64(257) + np.where(place < size, letter, np.uint8(0))
             last = np.maximum(stops - 1 - place, starts)
             after = after * np.uint64(257) + (data[last] | np.uint8(0x20))
-        columns += [mix(before), mix(after + np.uint64(1 << 40))]
-    for place in range(_LONGEST + 2 - _NGRAM + 1):
-        gram = np.full(len(starts), 99, dtype=np.uint64)
-        for offset in range(_NGRAM):
-            gram = gram * np.uint64(257) + letters[:, place + offset]
-        columns.append(np.where(place < size, mix(gram), np.uint64(0)))
-    return (np.stack(columns, axis=1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        features[first + 2 * number] = mix(before)
+        features[first + 2 * number + 1] = mix(after + np.uint64(1 << 40))
+    place = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+    middle = np.repeat(starts, size) + place
+    gram = np.full(len(place), 99, dtype=np.uint64)
+    for offset in (-1, 0, 1):
+        inside = (place + offset >= 0) & (place + offset < np.repeat(size, size))
+        letter = data[np.where(inside, middle + offset, middle)] | np.uint8(0x20)
+        gram = gram * np.uint64(257) + np.where(inside, letter, np.uint8(0))
+    features[np.repeat(first + 2 * len(_AFFIXES), size) + place] = mix(gram)
+    return (features >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), first
 
 
 class Words(NamedTuple):
     """Distinct words of some texts, and which of them stands where."""
 
     features: np.ndarray
+    first_feature: np.ndarray
     entries: np.ndarray
     number: np.ndarray
     has_letter: np.ndarray
@@ -87,7 +90,7 @@ def find_words(hasher: WordHasher, texts: pa.StringArray) -> Words:
     letter = (data >= 0x80) | (((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z")))
     letters = np.concatenate([[0], np.cumsum(letter)])
     return Words(
-        _word_features(data, starts[first], stops[first]),
+        *_word_features(data, starts[first], stops[first]),
         (roll(distinct, 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
         number,
         letters[stops] > letters[starts],
@@ -96,22 +99,31 @@ def find_words(hasher: WordHasher, texts: pa.StringArray) -> Words:
 
 
 def forward_backward(
-    emissions: np.ndarray, starts: np.ndarray, sizes: np.ndarray, transitions: np.ndarray
+    emissions: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    transitions: np.ndarray,
+    entering: np.ndarray | None = None,
+    returning: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scaled forward and backward messages and the evidence of each word.
 
     All chains advance together, one word per step; the longest come first, so those still
-    running are always the front part.
+    running are always the front part.  ``entering`` and ``returning`` are the messages that
+    reach the first and last word of each chain from outside, if it is part of a longer one.
     """
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = starts[order], sizes[order]
     evidence = np.exp(emissions - emissions.max(axis=1, keepdims=True))
     forward, backward = np.ones_like(evidence), np.ones_like(evidence)
+    if entering is not None:
+        forward[starts] = entering[order]
+        backward[starts + sizes - 1] = returning[order]
     running = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")
     moves = np.exp(transitions)
     for step, count in enumerate(running):
         here = starts[:count] + step
-        state = evidence[here] if step == 0 else (forward[here - 1] @ moves) * evidence[here]
+        state = (forward[here] if step == 0 else forward[here - 1] @ moves) * evidence[here]
         forward[here] = state / state.sum(axis=1, keepdims=True)
     for step in range(len(running) - 2, -1, -1):
         here = starts[: running[step + 1]] + step
@@ -120,6 +132,38 @@ def forward_backward(
     return forward, backward, evidence
 
 
+def _outer_messages(
+    emissions: np.ndarray, starts: np.ndarray, sizes: np.ndarray, goes_on: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Messages that reach each part of a text from the parts before and after it.
+
+    ``goes_on`` marks parts that continue the one before.  A part passes a message on as one
+    small matrix, the product of its words' steps, found for all such parts side by side.
+    """
+    kinds, moves = transitions.shape[0], np.exp(transitions.astype(np.float64))
+    entering, returning = np.ones((2, len(starts), kinds))
+    parts = np.flatnonzero(goes_on | np.append(goes_on[1:], False))
+    if not len(parts):
+        return entering, returning
+    parts = parts[np.argsort(-sizes[parts], kind="stable")]
+    passing = np.tile(np.eye(kinds), (len(parts), 1, 1))
+    for step in range(sizes[parts[0]]):
+        count = np.searchsorted(-sizes[parts], -step, side="left")
+        scores = emissions[starts[parts[:count]] + step].astype(np.float64)
+        state = passing[:count] if step == 0 else passing[:count] @ moves
+        state = state * np.exp(scores - scores.max(axis=1, keepdims=True))[:, None, :]
+        passing[:count] = state / state.sum(axis=(1, 2), keepdims=True)
+    passing = dict(zip(parts.tolist(), passing, strict=True))
+    later = np.flatnonzero(goes_on).tolist()
+    for part in later:
+        message = entering[part - 1] @ passing[part - 1] @ moves
+        entering[part] = message / message.sum()
+    for part in reversed(later):
+        message = moves @ (passing[part] @ returning[part])
+        returning[part - 1] = message / message.sum()
+    return entering, returning
+
+
 class LanguageModel(NamedTuple):
     languages: list[str]
     lexicon: np.ndarray
@@ -129,15 +173,20 @@ class LanguageModel(NamedTuple):
 
     def emissions(self, words: Words) -> np.ndarray:
         """Score of every distinct word in every language."""
-        return self.weights[words.features].sum(axis=1) + self.trust * self.lexicon[words.entries]
+        by_language = [np.add.reduceat(column[words.features], words.first_feature) for column in self.weights.T]
+        return np.stack(by_language, axis=1) + self.trust * self.lexicon[words.entries]
 
     def probabilities(self, words: Words) -> np.ndarray:
-        """Probability of every language for every word of the texts."""
+        """Probability of every language for every word, given the whole text it stands in."""
+        if not len(words.number):
+            return np.zeros((0, self.weights.shape[1]))
         counts = np.diff(np.concatenate([[0], words.ends]))
         place = np.arange(len(words.number)) - np.repeat(words.ends - counts, counts)
-        starts = np.flatnonzero(place % CHAIN_WORDS == 0)
+        starts = np.flatnonzero(place % PART_WORDS == 0)
         sizes = np.diff(np.concatenate([starts, [len(place)]]))
-        forward, backward, _ = forward_backward(self.emissions(words)[words.number], starts, sizes, self.transitions)
+        emissions = self.emissions(words)[words.number]
+        outer = _outer_messages(emissions, starts, sizes, place[starts] > 0, self.transitions)
+        forward, backward, _ = forward_backward(emissions, starts, sizes, self.transitions, *outer)
         both = forward * backward
         return both / both.sum(axis=1, keepdims=True)
 
@@ -167,23 +216,27 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 def _fit_weights(model: LanguageModel, words: Words, language: np.ndarray) -> LanguageModel:
     random = np.random.default_rng(11)
     counts = np.diff(np.concatenate([[0], words.ends]))
-    usable = [np.flatnonzero((language == kind) & (counts >= RUN_WORDS)) for kind in range(len(model.languages))]
+    usable = [np.flatnonzero((language == kind) & (counts > 0)) for kind in range(len(model.languages))]
     present = [kind for kind, texts in enumerate(usable) if len(texts)]
     if not present:
         return model
     runs = np.array([random.choice(usable[kind]) for kind in random.choice(present, FITTING_ROWS * SEQUENCE_RUNS)])
-    begin = (words.ends - counts)[runs] + (random.random(len(runs)) * (counts[runs] - RUN_WORDS + 1)).astype(np.int64)
-    place = (begin[:, None] + np.arange(RUN_WORDS)).ravel()
-    length = RUN_WORDS * SEQUENCE_RUNS
-    starts, sizes = np.arange(0, len(place), length), np.full(len(place) // length, length)
+    taken = np.minimum(counts[runs], RUN_WORDS)
+    begin = (words.ends - counts)[runs] + (random.random(len(runs)) * (counts[runs] - taken + 1)).astype(np.int64)
+    place = np.arange(taken.sum()) + np.repeat(begin - np.cumsum(taken) + taken, taken)
+    sizes = taken.reshape(-1, SEQUENCE_RUNS).sum(axis=1)
+    starts = np.cumsum(sizes) - sizes
     used, number = np.unique(words.number[place], return_inverse=True)
-    part = words._replace(features=words.features[used], entries=words.entries[used])
-    truth = np.eye(len(model.languages))[np.repeat(language[runs], RUN_WORDS)]
-    linked = np.flatnonzero(np.arange(len(place)) % length != length - 1)
+    lengths = np.diff(np.append(words.first_feature, len(words.features)))[used]
+    first = np.cumsum(lengths) - lengths
+    repeated = np.repeat(np.arange(len(used)), lengths)
+    features = words.features[np.arange(len(repeated)) + (words.first_feature[used] - first)[repeated]]
+    part = words._replace(features=features, first_feature=first, entries=words.entries[used])
+    truth = np.eye(len(model.languages))[np.repeat(language[runs], taken)]
+    linked = np.setdiff1d(np.arange(len(place)), starts + sizes - 1)
     seen = truth[linked].T @ truth[linked + 1]
     weights, transitions, trust = model.weights.astype(np.float64), model.transitions.astype(np.float64), model.trust
     squares = [np.full(weights.shape, 1e-8), np.full(transitions.shape, 1e-8), 1e-8]
-    repeated = np.repeat(np.arange(len(used)), part.features.shape[1])
     for _ in range(_STEPS):
         current = model._replace(weights=weights, transitions=transitions, trust=trust)
         forward, backward, evidence = forward_backward(current.emissions(part)[number], starts, sizes, transitions)
@@ -195,7 +248,7 @@ def _fit_weights(model: LanguageModel, words: Words, language: np.ndarray) -> La
         slopes = [
             np.stack(
                 [
-                    np.bincount(part.features.ravel(), weights=column[repeated], minlength=len(weights))
+                    np.bincount(features, weights=column[repeated], minlength=len(weights))
                     for column in by_word.T
                 ],
                 axis=1,
@@ -205,7 +258,6 @@ def _fit_weights(model: LanguageModel, words: Words, language: np.ndarray) -> La
             (pairs.sum(axis=0) - seen) / len(sizes),
             float((by_word * model.lexicon[part.entries]).sum()) / len(sizes),
         ]
-        slopes[0][0] = 0
         squares = [square + slope**2 for square, slope in zip(squares, slopes, strict=True)]
         weights, transitions, trust = (
             value - _RATE * slope / np.sqrt(square)

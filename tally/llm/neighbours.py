@@ -111,7 +111,8 @@ def search_block(queries: pa.Table, index: pa.Table, nearest: int) -> pa.Table:
             own = ids[np.concatenate(copies)] if copies else ids[:0]
             others = own != query_id
             own, score = own[others], score[others]
-            best = np.lexsort((own, -score))[:nearest]
+            best = np.lexsort((own, -score))
+            best = best[np.sort(np.unique(own[best], return_index=True)[1])][:nearest]
             for part, values in zip(found, (np.full(len(best), query_id), own[best], score[best]), strict=True):
                 part.append(values)
     types = [pa.int64(), pa.int64(), pa.float64()]
@@ -123,7 +124,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
 
     Both tables have ``vec_id`` and ``embedding``.  Nearness is the cosine, computed in
     double precision on the original vectors; equal ones are ordered by ``vec_id``.  A
-    query is never its own neighbour.  Vectors that are null, empty, zero or hold a null
+    query is never its own neighbour.  A ``vec_id`` that occurs several times counts once, at
+    its highest cosine to any vector of the query's id.  Vectors that are null, empty, zero or hold a null
     or non-finite component take no part, and only vectors of equal length are compared.
     """
     searched, asked = _usable(vectors), _usable(queries)
@@ -149,6 +151,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5)
         .cogroup(index_rows.groupBy(*keys))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))

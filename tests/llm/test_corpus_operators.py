@@ -313,3 +313,44 @@ def test_languages_are_tagged_word_by_word(spark):
     assert [found[i].lang_pred for i in range(6)] == ["xa", "xb", "xb", "und", "und", "und"]
     assert [(run.lang, run.words) for run in found[2].runs] == [("xa", 12), ("xb", 20)]
     assert found[1].score > 0.9
+
+
+def test_a_text_of_any_length_is_one_chain():
+    rng = np.random.default_rng(3)
+    scores, transitions = rng.normal(size=(1700, 3)) * 0.3, rng.normal(size=(3, 3)) * 2 + 4 * np.eye(3)
+    ends = np.array([5, 5, 1300, 1301, 1700])
+    flat = np.zeros(0, dtype=np.int64)
+    words = language_tagger.Words(flat, flat, flat, np.arange(1700), flat, ends)
+
+    class Given(language_tagger.LanguageModel):
+        def emissions(self, words):
+            return scores
+
+    found = Given(["a", "b", "c"], scores, np.zeros((1, 3)), 1.0, transitions).probabilities(words)
+    starts = np.array([0, 5, 1300, 1301])
+    forward, backward, _ = language_tagger.forward_backward(scores, starts, np.diff(np.append(starts, 1700)), transitions)
+    expected = forward * backward
+    assert np.allclose(found, expected / expected.sum(axis=1, keepdims=True), atol=1e-9)
+
+
+def test_the_end_of_a_long_word_and_short_texts_tell_the_language(spark):
+    # Made-up languages written without spaces, in texts of one or two words.
+    def text(letters, count, seed):
+        return "".join(random.Random(seed).choices(letters, k=count))
+
+    rows = [(i, text("aostn" if i % 2 else "ukimz", 6, i), "xa" if i % 2 else "xb") for i in range(400)]
+    model = language_tagger.fit_languages(spark.createDataFrame(rows * 2, "doc_id bigint, text string, lang string"))
+    tests = [text("aostn", 12, 1) + text("ukimz", 290, 2) + "aos", text("ukimz", 12, 3) + text("aostn", 290, 4) + "uki", "aos", "uki"]
+    tagged = language_tagger.tag_languages(table(spark, tests), model)
+    assert {r.doc_id: r.lang_pred for r in tagged.collect()} == {0: "xb", 1: "xa", 2: "xa", 3: "xb"}
+    assert language_tagger.tag_languages(table(spark, []), model).count() == 0
+
+
+def test_repeated_vectors_are_one_neighbour(spark):
+    vectors = np.random.default_rng(8).standard_normal((30, 8)).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    asked = frame.where("vec_id < 3")
+    once = neighbours.nearest_neighbours(frame, asked).collect()
+    twice = neighbours.nearest_neighbours(frame.union(frame), asked.union(asked)).collect()
+    assert sorted(once) == sorted(twice) and len(once) == 15
+    assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
