@@ -113,6 +113,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A column of that name is replaced.  Only ``text`` is looked at, as a whole.  A null text scores like an empty one.
     """
+    scored = _scored_rows(documents, model)
+    return scored.select("score", *[F.col("row")[c].alias(c) for c in documents.columns if c != "score"])
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns as they are."""
+    return _scored_rows(documents, model).where(F.col("score") < threshold).select("row.*")
+
+
+def _scored_rows(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,5 +136,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     rows = documents.select(F.struct("*").alias("row"), "text")
     kind = rows.schema["row"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"row {kind}, score double")
-    return scored.select("score", *[F.col("row")[c].alias(c) for c in documents.columns if c != "score"])
+    return rows.mapInArrow(score, f"row {kind}, score double")
