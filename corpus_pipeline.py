@@ -28,8 +28,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Documents that score below the toxicity threshold, by a model of the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(keep_matching(docs.select("doc_id", "text"), labels, "doc_id"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
