@@ -13,7 +13,9 @@ Links are found exactly, by prefix filters under several global token orders:
 
 Large groups of near copies are not expanded into pairs.  In each group the set with the
 fewest tokens of its own is compared with the others; after that, only sets that are
-still in different components are compared, and only links leave the join.
+still in different components are compared, and only links leave the join.  Their parity
+bits come first: texts put together from the same passages meet in great numbers, and most
+such pairs differ in too many bits to be similar.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ COUNTED_SHARE = 0.3
 #: Sets of this size always pass the count.  A partner with one token more may hold all their
 #: tokens, yet have one of them outside its own front, and none of four may differ.
 UNCOUNTED_SIZE = 4
+#: Parity bits per set: each tells whether an odd number of tokens falls on it.  They settle
+#: most pairs of up to about 2,000 tokens; larger sets fill them, and are compared in full.
+PARITY_BITS = 1024
 _ORDER_SEEDS = (np.uint64(0x51_7C_C1_B7_27_22_0A_95), np.uint64(0x2545F4914F6CDD1D))
 
 
@@ -68,6 +73,15 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _parities(hashes: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    words, start = [np.zeros(0, np.uint64)], 0
+    for end in ends.tolist():
+        hits = np.bincount((hashes[start:end] % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+        words.append(np.packbits((hits & 1).astype(np.uint8)).view(np.uint64))
+        start = end
+    return _lists(np.concatenate(words), np.arange(1, len(ends) + 1) * (PARITY_BITS // 64))
+
+
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
@@ -82,22 +96,35 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start = end
             fronts.append(_lists(np.concatenate(parts), np.cumsum(prefix)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_set_ids(hashes, ends)), pa.array(sizes), _lists(hashes, ends), *fronts],
-            ["set_id", "n", "tokens", "second", "third"],
+            [pa.array(_set_ids(hashes, ends)), pa.array(sizes), _parities(hashes, ends), _lists(hashes, ends), *fronts],
+            ["set_id", "n", "parity", "tokens", "second", "third"],
         )
 
 
+_TOKEN_SETS = (
+    "set_id bigint, n bigint, parity array<bigint>, tokens array<bigint>, second array<bigint>, third array<bigint>"
+)
+
+
 def _prefix_length(sizes: np.ndarray) -> np.ndarray:
     """Tokens of a set of which a similar set must hold one, whatever the order."""
     return np.where(sizes > 0, sizes - (8 * sizes + 9) // 10 + 1, 0)
 
 
+def _few_bits_differ(left: str, right: str) -> Column:
+    """Similar sets have at most a ninth of their tokens alone, and each turns one parity bit."""
+    words = range(PARITY_BITS // 64)
+    differing = [F.bit_count(F.get(f"{left}.parity", F.lit(i)).bitwiseXOR(F.get(f"{right}.parity", F.lit(i)))) for i in words]
+    return sum(differing[1:], differing[0]) * 9 <= F.col(f"{left}.n") + F.col(f"{right}.n")
+
+
 def _similar(left: str, right: str) -> Column:
     """The two sets share prefix tokens under the further orders, and are similar."""
     common = F.size(F.array_intersect(f"{left}.tokens", f"{right}.tokens"))
     union = F.col(f"{left}.n") + F.col(f"{right}.n") - common
     return (
-        F.arrays_overlap(f"{left}.second", f"{right}.second")
+        _few_bits_differ(left, right)
+        & F.arrays_overlap(f"{left}.second", f"{right}.second")
         & F.arrays_overlap(f"{left}.third", f"{right}.third")
         & (common * 100 >= union * 80)
     )
@@ -223,7 +250,7 @@ def _grouped_rows(documents: DataFrame, steps: StoredSteps) -> DataFrame:
     token_sets = steps.store(
         _one_row_each(texts, possible)
         .select("text")
-        .mapInArrow(_token_sets, "set_id bigint, n bigint, tokens array<bigint>, second array<bigint>, third array<bigint>")
+        .mapInArrow(_token_sets, _TOKEN_SETS)
     )
     linked = similar_sets(token_sets, steps)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
