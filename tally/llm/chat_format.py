@@ -6,22 +6,14 @@ a series of growing snapshots.  Only conversations that no longer one continues
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _prefix_hashes(turns: Column) -> Column:
-    """Rolling hash after each turn: equal for conversations that begin with the same turns."""
-    start = F.array(F.lit(42).cast("bigint"))
-    rolled = F.aggregate(
-        turns, start, lambda done, turn: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), turn.hash)))
-    )
-    return F.slice(rolled, 2, F.size(turns))
-
-
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of the conversations that are not the beginning of a longer one.
 
+    A rolling hash after each turn is equal for conversations that begin with the same turns.
     Of conversations with exactly the same turns the smallest ``conv_id`` is kept.  Only
     hashes are shuffled; a first turn shared by very many conversations is reduced to one
     row on each executor before it is.
@@ -29,19 +21,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     # A hash skips nulls, so whether a value is missing is hashed too.
     message = [part for name in ("role", "text") for part in (F.col(name).isNull(), F.col(name))]
     hashed = turns.select("conv_id", "turn", F.xxhash64(*message).alias("hash")).distinct()
-    chains = (
-        hashed.groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "hash"))).alias("turns"))
-        .select("conv_id", _prefix_hashes(F.col("turns")).alias("prefixes"))
-    )
-    whole = chains.groupBy(F.element_at("prefixes", -1).alias("prefix"), F.size("prefixes").alias("length")).agg(
-        F.min("conv_id").alias("conv_id")
-    )
-    beginnings = (
-        chains.select(F.posexplode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias("place", "prefix"))
-        .select("prefix", (F.col("place") + 1).alias("length"))
-        .distinct()
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "hash")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefixes = (
+        hashed.withColumn("length", F.row_number().over(in_order))
+        .withColumn("is_whole", F.lead("length").over(in_order).isNull())
+        .withColumn("prefix", F.bit_xor(F.xxhash64("length", "hash")).over(so_far))
     )
+    whole = prefixes.where("is_whole").groupBy("prefix", "length").agg(F.min("conv_id").alias("conv_id"))
+    beginnings = prefixes.where("not is_whole").select("prefix", "length").distinct()
     return whole.join(beginnings, ["prefix", "length"], "left_anti").select("conv_id")
 
 
