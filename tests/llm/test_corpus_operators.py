@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -60,16 +61,33 @@ def test_similar_documents_match_brute_force(spark):
         short = words(9, seed)
         texts += [" ".join(short), " ".join(short[1:] if seed % 2 else short[:-1])]
     texts.append(" ".join(words(20_000, 4)))
+    assert_groups_match(spark, texts)
+    assert similar_documents.similar_document_groups(table(spark, [])).count() == 0
+
+
+def test_texts_built_from_shared_passages_match_brute_force(spark):
+    rng = random.Random(6)
+    passages = [words(rng.randint(20, 90), seed) for seed in range(200, 212)]
+    texts = []
+    for _ in range(60):
+        text = sum(rng.sample(passages, 5), [])
+        texts.append(" ".join(text))
+        place = rng.randrange(len(text))
+        texts.append(" ".join(text[:place] + text[place + rng.choice([1, 8, 25, 40]) :]))
+    assert_groups_match(spark, texts)
+
+
+def assert_groups_match(spark, texts):
     sets = [shingles(t) for t in texts]
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 80 * len(a | b)
+    ]
     group = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_document_groups(table(spark, texts)).collect()}
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
-    assert similar_documents.similar_document_groups(table(spark, [])).count() == 0
 
 
 def test_rows_without_an_id_link_documents(spark):
@@ -165,6 +183,18 @@ def test_poisson_counts_have_their_mean_and_variance(spark):
         assert variance == pytest.approx(mean, rel=0.2)
 
 
+def test_poisson_counts_invert_the_distribution(spark):
+    for mean in (0.2, 1.0, 7.5, 120.0):
+        identity = F.col("id").cast("string")
+        drawn = spark.range(500).select(
+            mixing.uniform_hash(F.lit(9), F.lit(1), identity).alias("chance"),
+            mixing.poisson_count(F.lit(mean), 9, identity).alias("count"),
+        )
+        for chance, count in drawn.collect():
+            terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(count + 1)]
+            assert sum(terms[:-1]) - 1e-9 <= chance <= sum(terms) + 1e-9
+
+
 def test_neighbours_reach_the_recall_and_break_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16))
@@ -259,6 +289,22 @@ def test_chat_snapshots_collapse(spark):
     assert chat_format.format_conversations(frame.limit(0)).count() == 0
 
 
+def test_maximal_conversations_match_brute_force(spark):
+    # Made-up chat turns.
+    rng = random.Random(7)
+    chats = {i: [(rng.choice(["user", None]), rng.choice(["a", "b", None])) for _ in range(rng.randint(1, 6))] for i in range(150)}
+    long = [("user", str(i)) for i in range(20_000)]
+    chats |= {200: long, 201: long[:-1], 202: [*long[:-1], ("user", "end")]}
+    rows = [(i, turn, *message) for i, turns in chats.items() for turn, message in enumerate(turns)]
+    found = chat_format.maximal_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    expected = {
+        i
+        for i, a in chats.items()
+        if not any(b[: len(a)] == a and (len(b) > len(a) or j < i) for j, b in chats.items() if j != i)
+    }
+    assert {r.conv_id for r in found.collect()} == expected
+
+
 def test_fitting_sample_takes_each_text_once(spark):
     rows = spark.range(60_000).select(
         F.when(F.col("id") % 3 == 0, "copy").otherwise(F.concat(F.lit("text"), "id")).alias("text"), F.lit(1).alias("class")
@@ -288,6 +334,22 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(frame, [], "block").where("verdict = 'block'").count() == len(urls)
 
 
+def test_url_verdicts_match_trying_every_rule(spark):
+    rng = random.Random(8)
+    hosts = ["com", "a.com", "b.a.com", "aa.com", "net", "x-a.net", "a.net"]
+    paths = ["/", "/en/", "/en/a/", "/e", "/fr-1/", "/en"]
+    rules = [url_rules.UrlRule(rng.choice(["allow", "block"]), h, p) for h in hosts for p in paths if rng.random() < 0.4]
+    addresses = [(rng.choice(["", "m.", "b.", "x"]) + rng.choice(hosts), rng.choice(["", *paths]) + rng.choice(["", "a/", "q"])) for _ in range(600)]
+    addresses = [(host, path if path.startswith("/") else "") for host, path in addresses]
+    frame = spark.createDataFrame([(i, f"http://{h}{p}?u=/en/") for i, (h, p) in enumerate(addresses)], "page_id bigint, url string")
+    for row in url_rules.judge_urls(frame, rules, "none").collect():
+        host, path = addresses[row.page_id]
+        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fitting, key=lambda r: len(r.text), default=None)
+        assert (row.rule, row.verdict) == ((best.text, best.action) if best else (None, "none"))
+    assert url_rules.judge_urls(frame.limit(0), rules).count() == 0
+
+
 def test_toxicity_learns_from_labels(spark):
     # Made-up insults mark the toxic texts.
     rng = random.Random(2)
