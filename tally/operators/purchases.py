@@ -231,14 +231,26 @@ def approx_count_members(df: DataFrame, relative_error: float = 0.01) -> DataFra
     )
 
 
+def _same_text_digest(fields: list[str]) -> Column:
+    """SHA-256 of all fields, equal for rows whose fields are equal as exact text (NULLs equal).
+
+    Each text is preceded by its length, so no two different rows give the same input.
+    """
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in fields]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def repeated_rows(df: DataFrame, fields: list[str], key: str = "line_id") -> DataFrame:
-    """Sets of rows with identical ``fields`` (NULLs equal) and more than one row.
+    """Sets of rows with identical text ``fields`` (NULLs equal) and more than one row.
 
     One row per set: ``first_<key>`` (the lowest key) and ``copies`` (rows in
-    the set).  A single partially aggregated ``groupBy``, so even a set
-    holding a large share of the table is combined on every executor first.
+    the set).  Rows are compared by a digest of their fields and dealt out in
+    even shares first, so a task's memory depends neither on the length of the
+    texts nor on the size of the files read.  Each share combines its copies
+    before they are gathered, even of a set holding most of the table.
     """
-    groups = df.groupBy(*fields).agg(F.min(key).alias(f"first_{key}"), F.count(F.lit(1)).alias("copies"))
+    digests = df.select(_same_text_digest(fields).alias("digest"), key).repartition("digest", key)
+    groups = digests.groupBy("digest").agg(F.min(key).alias(f"first_{key}"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select(f"first_{key}", "copies")
 
 

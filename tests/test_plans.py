@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -66,3 +67,9 @@ def test_latest_status_is_combined_before_the_shuffle_without_a_sort(spark, data
 def test_latest_row_keeps_one_candidate_per_member_before_the_shuffle(spark, data_root):
     rows = read_table(spark, f"{data_root}/sf0.001", "purchase_rows")
     assert "partial_max_by" in plan_text(purchase_ops.latest_per_member(rows))
+
+
+def test_repeated_rows_are_grouped_by_one_short_value(spark, data_root):
+    plan = plan_text(purchases.duplicate_purchase_groups(spark, f"{data_root}/sf0.001"))
+    assert set(re.findall(r"Keys \[(\d+)\]", plan)) == {"1"}
+    assert "repartition" in plan.lower()

@@ -168,3 +168,21 @@ def test_serials_of_several_members(spark):
         ],
     )
     assert [tuple(r) for r in purchases.serial_sharing_members(df).collect()] == [("1", ["a", "b"])]
+
+
+def test_repeated_rows_compare_whole_fields(spark):
+    df = table(
+        spark,
+        [
+            {"member_id": "1", "date": "23"},
+            {"member_id": "12", "date": "3"},
+            {"member_id": "1", "date": "23"},
+            {"member_id": None, "date": "1"},
+            {"member_id": "1", "date": None},
+            {"member_id": "", "date": "1"},
+            {"member_id": None, "date": "1"},
+            {"member_id": None, "date": "1"},
+            {"member_id": "-", "date": "1"},
+        ],
+    )
+    assert sorted(tuple(r) for r in purchases.repeated_rows(df, list(PURCHASE_FIELDS)).collect()) == [(0, 2), (3, 3)]
