@@ -16,6 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 # an empty string is written as "".  Reading: quoted values may span lines
 # and only an empty *unquoted* field reads as NULL (the reader's NULL marker
 # is a text no export ever contains, so a quoted "" stays an empty string).
+# Such files are read by one task each, so a long partition is written as
+# several files.
 CSV_WRITE = {
     "quote": '"',
     "escape": '"',
@@ -25,6 +27,7 @@ CSV_WRITE = {
     "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "maxRecordsPerFile": "250000",
 }
 CSV_READ = {
     "quote": '"',

@@ -59,6 +59,15 @@ def test_header_csv_round_trip_is_lossless(spark, tmp_path):
     assert sorted(back.collect(), key=lambda r: r["line_id"]) == sorted(df.collect(), key=lambda r: r["line_id"])
 
 
+def test_long_partition_is_exported_as_several_csv_files(spark, tmp_path):
+    df = spark.range(600_000).selectExpr("id AS line_id", "concat('line', chr(10), id) AS note").coalesce(1)
+    schema = export.text_schema(["line_id", "note"], long_columns=("line_id",))
+    export.write_header_csv(df, str(tmp_path / "csv"))
+    back = export.read_header_csv(spark, str(tmp_path / "csv"), schema)
+    assert len(back.inputFiles()) >= 3
+    assert back.count() == 600_000 and back.exceptAll(df).count() == 0
+
+
 def test_stored_table_appends_and_keeps_duplicates(spark, tmp_path):
     target = str(tmp_path / "purchases")
     store.create_purchase_table(spark, target)
