@@ -71,8 +71,15 @@ def strict_dated(df: DataFrame) -> DataFrame:
 
 
 def _newest_first_key() -> Column:
-    """Orders a member's rows: greatest date first, then lowest ``line_id``."""
-    return F.struct(F.col("purchase_date"), (-F.col("line_id")).alias("neg_line_id"))
+    """Orders a member's rows: greatest date first, then lowest ``line_id``.
+
+    Date and line are packed into the digits of one number, greatest for the newest row.
+    Spark takes the greatest number in a hash aggregation, while ``max_by`` on a struct
+    would sort every partition first.
+    """
+    day = (F.unix_date("purchase_date") + 1_000_000).cast("decimal(8,0)")
+    line = F.coalesce(F.lit(2**63 - 1).cast("decimal(20,0)") - F.col("line_id"), F.lit(-1)) + 1
+    return (day * F.lit(Decimal(10**20)) + line.cast("decimal(20,0)")).cast("decimal(29,0)")
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, tiebreak: str, columns: list[str] | None = None) -> DataFrame:
@@ -92,19 +99,44 @@ def latest_per_key(df: DataFrame, key: str, order: str, tiebreak: str, columns:
     )
 
 
-def latest_per_member(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def newest_keys(df: DataFrame) -> DataFrame:
+    """``member_id``, ``date`` text and ``line_id`` of each member's newest row."""
+    newest = strict_dated(df).groupBy("member_id").agg(F.max(_newest_first_key()).alias("key"))
+    day = F.floor(F.col("key") / F.lit(Decimal(10**20))).cast("int") - 1_000_000
+    line = F.col("key") % F.lit(Decimal(10**20))
+    return newest.select(
+        "member_id",
+        F.date_from_unix_date(day).cast("string").alias("date"),
+        F.when(line > 0, F.lit(Decimal(2**63)) - line).cast("bigint").alias("line_id"),
+    )
+
+
+def latest_per_member(
+    df: DataFrame, columns: list[str] | None = None, newest: DataFrame | None = None
+) -> DataFrame:
     """Each member's newest row: greatest strict date, ties to the lowest ``line_id``.
 
-    Written as ``max_by`` in a ``groupBy`` so Spark keeps one candidate per
-    member on every executor before the shuffle; a member with a huge share
-    of the rows costs no more than any other.
+    A hash aggregation finds each member's newest date and line, and only rows
+    that match them go on to ``max_by``, which sorts whole rows and settles
+    repeated line ids.  A member with a huge share of the rows costs no more
+    than any other.
+
+    ``newest`` is the result of :func:`newest_keys`, if it is stored already.
+    Spark then knows its size and need not shuffle the rows when it is small.
     """
     columns = columns or [c for c in df.columns]
-    dated = strict_dated(df)
+    newest = newest_keys(df) if newest is None else newest
+    same_row = (
+        (F.col("row.member_id") == F.col("newest.member_id"))
+        & (F.col("row.date") == F.col("newest.date"))
+        & F.col("row.line_id").eqNullSafe(F.col("newest.line_id"))
+    )
     payload = F.struct(*[F.col(c) for c in columns])
     return (
-        dated.groupBy("member_id")
-        .agg(F.max_by(payload, _newest_first_key()).alias("latest"))
+        df.alias("row")
+        .join(newest.alias("newest"), same_row, "left_semi")
+        .groupBy("member_id")
+        .agg(F.max_by(payload, F.col("date")).alias("latest"))
         .select(*[F.col("latest")[c].alias(c) for c in columns])
     )
 
@@ -112,15 +144,10 @@ def latest_per_member(df: DataFrame, columns: list[str] | None = None) -> DataFr
 def _latest_is_vip() -> Column:
     """Whether a member's newest row has ``vip`` exactly ``true``, as an aggregate.
 
-    Date, line and VIP flag are packed into the digits of one number, greatest for the
-    newest row.  Spark takes the greatest number in a hash aggregation, while ``max_by``
-    on a struct would sort every partition first.
+    The VIP flag is the last digit of the number that orders the rows.
     """
-    day = (F.unix_date("purchase_date") + 1_000_000).cast("decimal(8,0)")
-    line = F.coalesce(F.lit(2**63 - 1).cast("decimal(20,0)") - F.col("line_id"), F.lit(-1)) + 1
     vip = F.coalesce(F.col("vip") == "true", F.lit(False)).cast("int")
-    packed = day * F.lit(Decimal(10**21)) + line.cast("decimal(20,0)") * 10 + vip
-    return F.max(packed.cast("decimal(38,0)")) % 10 == 1
+    return F.max((_newest_first_key() * 10 + vip).cast("decimal(38,0)")) % 10 == 1
 
 
 def count_current_vips(df: DataFrame) -> DataFrame:

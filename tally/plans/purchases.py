@@ -133,7 +133,9 @@ def latest_purchase_per_member(spark: SparkSession, data_dir: str, output: str |
 
     A table that an earlier run stored in ``output`` is replaced.
     """
-    latest = ops.latest_per_member(purchase_rows(spark, data_dir))
+    rows = purchase_rows(spark, data_dir)
+    keys = store_output(spark, "newest_keys", None, ops.newest_keys(rows).write.parquet)
+    latest = ops.latest_per_member(rows, newest=spark.read.parquet(keys))
     return spark.read.parquet(store_output(spark, "current_members", output, latest.write.parquet))
 
 

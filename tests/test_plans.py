@@ -73,3 +73,10 @@ def test_repeated_rows_are_grouped_by_one_short_value(spark, data_root):
     plan = plan_text(purchases.duplicate_purchase_groups(spark, f"{data_root}/sf0.001"))
     assert set(re.findall(r"Keys \[(\d+)\]", plan)) == {"1"}
     assert "repartition" in plan.lower()
+
+
+def test_only_newest_rows_are_sorted_for_the_member_table(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", "purchase_rows")
+    plan = plan_text(purchase_ops.latest_per_member(rows))
+    assert plan.index("partial_max_by") > plan.index("LeftSemi") > 0
+    assert "partial_max(" in plan

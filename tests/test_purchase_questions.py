@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tally.operators import purchases
@@ -186,3 +187,22 @@ def test_repeated_rows_compare_whole_fields(spark):
         ],
     )
     assert sorted(tuple(r) for r in purchases.repeated_rows(df, list(PURCHASE_FIELDS)).collect()) == [(0, 2), (3, 3)]
+
+
+def test_latest_row_is_one_per_member_even_if_lines_repeat_or_are_missing(spark):
+    df = table(
+        spark,
+        [
+            {"member_id": "A", "date": "2012-05-05", "vip": "true"},
+            {"member_id": "A", "date": "2012-05-04", "vip": "false"},
+            {"member_id": "B", "date": "0001-01-01"},
+            {"member_id": "C", "date": "9999-12-31"},
+            {"member_id": "D", "date": "0000-02-01"},
+            {"member_id": None, "date": "2012-05-05"},
+        ],
+    )
+    twice = df.union(df).union(df.withColumn("line_id", F.lit(None).cast("bigint")))
+    latest = sorted((r.member_id, r.line_id, r.date) for r in purchases.latest_per_member(twice).collect())
+    assert latest == [("A", 0, "2012-05-05"), ("B", 2, "0001-01-01"), ("C", 3, "9999-12-31"), ("D", 4, "0000-02-01")]
+    unnumbered = purchases.latest_per_member(twice.where("line_id IS NULL")).collect()
+    assert sorted((r.member_id, r.date) for r in unnumbered) == [(m, d) for m, _, d in latest]
