column_patterns: count by hash, sort only rows that give an example

Symptom: tasks of column_patterns spilled to disk, more with every row they read.
Evidence: an example text in the grouping made Spark sort all eleven cells of every row; on 2.8 million rows that stage spilled 131 MB and its largest task held 470 MB.
Fix: count patterns and find a line for each in a hash aggregation, then take example texts from these lines only. The table is read twice.
Effect: at 1 GB of input CPU 1063 -> 591 s, shuffle 0.02 -> 0.04 GB, spill 1.12 -> 0.00 GB, read 0.56 -> 1.23 GB, longest task 93 -> 44 s, peak JVM execution memory of a task 1040 -> 68 MB; at 6 GB of input CPU 5757 -> 2831 s, shuffle 0.12 -> 0.21 GB, spill 9.45 -> 0.00 GB, read 3.34 -> 7.41 GB, longest task 127 -> 63 s, peak JVM execution memory of a task 906 -> 69 MB; with hot keys, at 1 GB of input CPU 1027 -> 603 s, shuffle 0.02 -> 0.04 GB, spill 1.12 -> 0.00 GB, read 0.55 -> 1.23 GB, longest task 89 -> 46 s, peak JVM execution memory of a task 1040 -> 68 MB.

@@ -147,17 +147,38 @@ def revenue_cube(raw: DataFrame) -> DataFrame:
     return summed.where("purchases > 0").select(*order, "purchases", "revenue")
 
 
-def column_patterns(raw: DataFrame) -> DataFrame:
+def _cells(raw: DataFrame) -> DataFrame:
+    """One row per purchase and column: ``line_id``, ``column_name``, ``value`` and its ``pattern``."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PURCHASE_FIELDS])
+    pattern = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Z]", "A"), "[a-z]", "a")
+    return raw.select("line_id", F.inline(cells)).withColumn("pattern", pattern)
+
+
+def pattern_counts(raw: DataFrame) -> DataFrame:
+    """``column_name``, ``pattern``, ``purchases`` with it and the lowest ``line_id`` of these."""
+    return _cells(raw).groupBy("column_name", "pattern").agg(
+        F.count(F.lit(1)).alias("purchases"), F.min("line_id").alias("line_id")
+    )
+
+
+def column_patterns(raw: DataFrame, counts: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Patterns of the values in each purchase column, how often they occur, and an example.
 
     A pattern is the value with ASCII digits written as ``9``, capitals as ``A`` and small
-    letters as ``a``; a missing value has a missing pattern.  Equal values are counted on
-    every executor before rows are shuffled.
+    letters as ``a``; a missing value has a missing pattern.  A hash aggregation counts the
+    patterns and finds a line for each.  Examples are taken from these lines only, because
+    Spark sorts all rows of a grouping that keeps a text.
+
+    ``counts`` is the result of :func:`pattern_counts` and ``lines`` its ``line_id`` column, if
+    they are stored already.  Spark then knows that the lines are few and need not shuffle the rows.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in PURCHASE_FIELDS])
-    pattern = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Z]", "A"), "[a-z]", "a")
+    counts = pattern_counts(raw) if counts is None else counts
+    lines = counts.select("line_id") if lines is None else lines
+    same_line = F.col("row.line_id").eqNullSafe(F.col("line.line_id"))
+    examples = _cells(raw.alias("row").join(lines.alias("line"), same_line, "left_semi"))
     return (
-        raw.select(F.inline(cells))
-        .groupBy("column_name", pattern.alias("pattern"))
-        .agg(F.count(F.lit(1)).alias("purchases"), F.any_value("value").alias("example"))
+        counts.select("column_name", "pattern", "purchases", F.lit(None).cast("string").alias("value"))
+        .union(examples.select("column_name", "pattern", F.lit(0).cast("bigint"), "value"))
+        .groupBy("column_name", "pattern")
+        .agg(F.sum("purchases").alias("purchases"), F.any_value("value", ignoreNulls=True).alias("example"))
     )

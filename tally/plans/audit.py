@@ -318,4 +318,7 @@ FROM started GROUP BY ALL
 
 def column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patterns of the values in each purchase column, to find format rules and odd values."""
-    return audit.column_patterns(purchase_rows(spark, data_dir))
+    rows = purchase_rows(spark, data_dir)
+    counts = spark.read.parquet(store_output(spark, "pattern_counts", None, audit.pattern_counts(rows).write.parquet))
+    lines = store_output(spark, "pattern_lines", None, counts.select("line_id").write.parquet)
+    return audit.column_patterns(rows, counts, spark.read.parquet(lines))

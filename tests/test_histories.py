@@ -79,6 +79,18 @@ def test_column_patterns_cover_every_row(spark):
     assert sum(r.purchases for r in found) == 11 * len(rows)
 
 
+def test_column_patterns_with_missing_and_repeated_line_ids(spark):
+    rows = [purchase(1), purchase(1, zone="ZONE2", vip=None), purchase(1, zone="7"), purchase(None, zone="8-8", vip=""),
+            purchase(None, zone="x"), purchase(None, zone="y"), purchase(2, zone="9"), purchase(2, zone="9")]
+    found = audit.column_patterns(spark.createDataFrame(rows, EXPORT)).collect()
+    assert len({(r.column_name, r.pattern) for r in found}) == len(found)
+    zones = {r.pattern: (r.purchases, r.example) for r in found if r.column_name == "zone"}
+    assert zones.pop("a") in [(2, "x"), (2, "y")] and zones.pop("9") in [(3, "7"), (3, "9")]
+    assert zones == {"aaaa9": (1, "zone1"), "AAAA9": (1, "ZONE2"), "9-9": (1, "8-8")}
+    assert {(r.pattern, r.purchases, r.example) for r in found if r.column_name == "vip"} == {("aaaa", 6, "true"), (None, 1, None), ("", 1, "")}
+    assert audit.column_patterns(spark.createDataFrame([], EXPORT)).collect() == []
+
+
 def test_snapshots_continue_shorter_ones_only(spark):
     # Made-up chat turns.
     a, b, c = ("user", "Hi"), ("assistant", None), (None, "Hi")

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tally.operators import audit as audit_ops
 from tally.operators import logs as log_ops
 from tally.operators import purchases as purchase_ops
 from tally.operators import summaries
@@ -80,3 +81,11 @@ def test_only_newest_rows_are_sorted_for_the_member_table(spark, data_root):
     plan = plan_text(purchase_ops.latest_per_member(rows))
     assert plan.index("partial_max_by") > plan.index("LeftSemi") > 0
     assert "partial_max(" in plan
+
+
+def test_only_lines_with_an_example_are_sorted_for_column_patterns(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", "purchase_rows")
+    counts = plan_text(audit_ops.pattern_counts(rows))
+    assert "HashAggregate" in counts and "Sort" not in counts
+    plan = plan_text(audit.column_patterns(spark, f"{data_root}/sf0.001"))
+    assert plan.index("partial_first") > plan.index("BroadcastHashJoin LeftSemi") > 0
